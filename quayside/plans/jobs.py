@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import dimensions, ports, positions, reports, voyages
+from quayside.operators import dimensions, network, ports, positions, priors, reports, voyages
 from quayside.plans.conformed import Conformed
-from quayside.sources import Tables
+from quayside.plans.routes import Routes
+from quayside.sources import Tables, store
 
 POSITION_COLUMNS = list(positions.POSITION_COLUMNS)
 
@@ -161,3 +162,136 @@ def port_dwell_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def port_series_job(spark: SparkSession, root: str, unlocode: str | None = None) -> DataFrame:
     return reports.port_series(Conformed(spark, root).dwell_trend, unlocode)
+
+
+# Route network -------------------------------------------------------------
+def lane_network_job(spark: SparkSession, root: str) -> DataFrame:
+    return network.lane_network(Conformed(spark, root).fences)
+
+
+def lane_chokepoints_job(spark: SparkSession, root: str) -> DataFrame:
+    return Routes(spark, root).lane_cp
+
+
+def route_edges_job(spark: SparkSession, root: str) -> DataFrame:
+    return Routes(spark, root).edges
+
+
+def graph_vertices_job(spark: SparkSession, root: str) -> DataFrame:
+    r = Routes(spark, root)
+    c = r.conformed
+    return network.graph_vertices(c.fences, c.vessel_dimension, c.carrier_dimension, r.lanes, r.src.chokepoints)
+
+
+def calls_at_edges_job(spark: SparkSession, root: str) -> DataFrame:
+    return network.calls_at_edges(Conformed(spark, root).calls)
+
+
+def operates_edges_job(spark: SparkSession, root: str) -> DataFrame:
+    return network.operates_edges(Conformed(spark, root).operators)
+
+
+def chokepoint_share_job(spark: SparkSession, root: str) -> DataFrame:
+    r = Routes(spark, root)
+    return network.chokepoint_share(r.lanes, r.lane_cp)
+
+
+def closed_lanes_job(spark: SparkSession, root: str) -> DataFrame:
+    return Routes(spark, root).closed_lanes
+
+
+def shortest_path_job(spark: SparkSession, root: str, origin=None, dest=None, closed: str = "none") -> DataFrame:
+    return Routes(spark, root).shortest_path(origin, dest, closed)
+
+
+def k_shortest_paths_job(spark: SparkSession, root: str, origin=None, dest=None, closed: str = "none", k: int = 200) -> DataFrame:
+    return Routes(spark, root).k_shortest_paths(origin, dest, closed, k)
+
+
+def path_timeline_job(spark: SparkSession, root: str, origin=None, dest=None, closed: str = "none", k: int = 200) -> DataFrame:
+    return Routes(spark, root).path_timeline(origin, dest, closed, k)
+
+
+def reachability_job(spark: SparkSession, root: str) -> DataFrame:
+    return Routes(spark, root).reachability
+
+
+def reroute_impact_job(spark: SparkSession, root: str, origin=None, dest=None, closed: str | None = None) -> DataFrame:
+    return Routes(spark, root).reroute_impact(origin, dest, closed)
+
+
+def closure_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    return Routes(spark, root).closure_matrix()
+
+
+def betweenness_job(spark: SparkSession, root: str) -> DataFrame:
+    return Routes(spark, root).betweenness
+
+
+def chokepoint_criticality_job(spark: SparkSession, root: str) -> DataFrame:
+    return Routes(spark, root).chokepoint_criticality()
+
+
+def connected_components_job(spark: SparkSession, root: str) -> DataFrame:
+    return Routes(spark, root).connected_components()
+
+
+def most_critical_job(spark: SparkSession, root: str, band: float = 0.15) -> DataFrame:
+    return network.most_critical(Routes(spark, root).chokepoint_criticality(), band)
+
+
+def rank_chokepoints_job(spark: SparkSession, root: str) -> DataFrame:
+    r = Routes(spark, root)
+    return network.rank_chokepoints(network.chokepoint_share(r.lanes, r.lane_cp), r.chokepoint_criticality())
+
+
+def enrich_coordinates_job(spark: SparkSession, root: str) -> DataFrame:
+    r = Routes(spark, root)
+    reach = r.reachability.where(F.col("closed") == "none")
+    keys = (
+        r.closure_matrix().select(F.col("chokepoint").alias("key"))
+        .unionByName(reach.select(F.col("origin").alias("key")))
+        .unionByName(reach.select(F.explode("reachable").alias("key")))
+    )
+    return network.enrich_coordinates(keys, r.src.chokepoints, r.conformed.fences)
+
+
+def affected_ports_job(spark: SparkSession, root: str) -> DataFrame:
+    r = Routes(spark, root)
+    return network.affected_ports(r.closed_lanes, r.edges, r.default_endpoints, r.conformed.fences)
+
+
+def write_criticality_scores_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    r = Routes(spark, root)
+    target = target or store.job_folder(spark, root, "chokepoint_vertices")
+    return network.write_criticality_scores(r.src.chokepoints, r.chokepoint_criticality(), target)
+
+
+# Country priors ------------------------------------------------------------
+def country_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    return priors.country_scores(Tables(spark, root).prior_payloads)
+
+
+def latest_connectivity_job(spark: SparkSession, root: str) -> DataFrame:
+    return priors.latest_connectivity(Tables(spark, root).prior_payloads)
+
+
+def trade_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return priors.trade_matrix(t.prior_payloads, t.countries)
+
+
+def lane_weights_job(spark: SparkSession, root: str) -> DataFrame:
+    r = Routes(spark, root)
+    t = r.src
+    return priors.lane_weights(
+        r.lanes, priors.latest_connectivity(t.prior_payloads), priors.trade_matrix(t.prior_payloads, t.countries)
+    )
+
+
+def delay_baseline_job(spark: SparkSession, root: str) -> DataFrame:
+    return priors.delay_baseline(priors.country_scores(Tables(spark, root).prior_payloads))
+
+
+def check_payloads_job(spark: SparkSession, root: str) -> DataFrame:
+    return priors.check_payloads(Tables(spark, root).prior_payloads)
