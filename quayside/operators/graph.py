@@ -61,6 +61,8 @@ def shortest_paths(edges: DataFrame, requests: DataFrame) -> DataFrame:
     ``path`` lists ports and ``legs`` the cost of each hop (0 first); requests
     without a path are absent.
     """
+    edges = checkpoint(edges.select("closed", "src", "dst", "cost"))
+    requests = checkpoint(requests.select("closed", "origin", "dest"))
     if edges.where(F.col("cost") < 0).limit(1).count():
         raise ValueError("negative edge weights are not supported")
     sources = requests.select("closed", "origin").distinct()
@@ -123,7 +125,8 @@ def reachability(edges: DataFrame, origins: DataFrame) -> DataFrame:
     nothing get an empty list.
     """
     rounds = _Rounds()
-    e = edges.select("closed", F.col("src").alias("vertex"), "dst").distinct()
+    e = checkpoint(edges.select("closed", F.col("src").alias("vertex"), "dst").distinct())
+    origins = checkpoint(origins.select("closed", "origin"))
     visited = rounds.keep(origins.select("closed", "origin", F.col("origin").alias("vertex")))
     frontier = visited
     while True:
@@ -161,7 +164,7 @@ def distances_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     ``targets``: ``closed, dest``. Returns ``closed, dest, vertex, dist``.
     """
     rounds = _Rounds()
-    rev = edges.select("closed", F.col("dst").alias("vertex"), F.col("src").alias("prev"), "cost")
+    rev = checkpoint(edges.select("closed", F.col("dst").alias("vertex"), F.col("src").alias("prev"), "cost"))
     best = rounds.keep(targets.select("closed", "dest", F.col("dest").alias("vertex"), F.lit(0).cast("long").alias("dist")))
     frontier = best
     while True:
@@ -197,6 +200,8 @@ def k_shortest_paths(edges: DataFrame, requests: DataFrame, k: int = 200) -> Dat
     until ``k`` complete paths fit or nothing was pruned, so the result is
     exact. Returns ``closed, origin, dest, rank, cost, hops, path, legs``.
     """
+    edges = checkpoint(edges.select("closed", "src", "dst", "cost"))
+    requests = checkpoint(requests.select("closed", "origin", "dest"))
     h = distances_to(edges, requests.select("closed", "dest").distinct())
     reqs = requests.join(
         h.withColumnRenamed("vertex", "origin").withColumnRenamed("dist", "_d0"), ["closed", "dest", "origin"]
@@ -316,7 +321,7 @@ def betweenness(edges: DataFrame) -> DataFrame:
     are divided by (n-1)(n-2) over the n vertices that have an edge.
     Returns ``port, score``.
     """
-    adj = undirected_pairs(edges.select("src", "dst")).persist()
+    adj = checkpoint(undirected_pairs(edges.select("src", "dst")))
     vertices = adj.select(F.col("src").alias("v")).distinct()
     n = vertices.count()
     rounds = _Rounds()
@@ -373,7 +378,6 @@ def betweenness(edges: DataFrame) -> DataFrame:
     result = totals.select("port", (F.col("raw") / F.lit(float(norm)) if n > 2 else F.lit(0.0)).alias("score"))
     result = checkpoint(result)
     rounds.release()
-    adj.unpersist()
     return result
 
 
@@ -384,7 +388,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes the least label among itself and its neighbours until nothing
     changes. Returns ``closed, vertex, component``.
     """
-    adj = undirected_pairs(edges.select("closed", "src", "dst")).persist()
+    adj = checkpoint(undirected_pairs(edges.select("closed", "src", "dst")))
     rounds = _Rounds()
     labels = rounds.keep(
         adj.select("closed", F.col("src").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
@@ -410,5 +414,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         changed = improved
     result = checkpoint(labels)
     rounds.release()
-    adj.unpersist()
     return result

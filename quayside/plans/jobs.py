@@ -11,10 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import dimensions, network, ports, positions, priors, reports, voyages
+from quayside.operators import (
+    dimensions,
+    ingest,
+    network,
+    ports,
+    positions,
+    priors,
+    quality,
+    reports,
+    voyages,
+)
 from quayside.plans.conformed import Conformed
 from quayside.plans.routes import Routes
-from quayside.sources import Tables, store
+from quayside.sources import Tables, scan_positions, store, table_path
+from quayside.streaming import thinning
 
 POSITION_COLUMNS = list(positions.POSITION_COLUMNS)
 
@@ -295,3 +306,136 @@ def delay_baseline_job(spark: SparkSession, root: str) -> DataFrame:
 
 def check_payloads_job(spark: SparkSession, root: str) -> DataFrame:
     return priors.check_payloads(Tables(spark, root).prior_payloads)
+
+
+# Landing and ingestion -----------------------------------------------------
+def land_position_slice_job(
+    spark: SparkSession, root: str, start: str | None = None, end: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Land the monitored-port slice by day; a rerun lands no day already present."""
+    target = target or store.job_folder(spark, root, "position_slice")
+    fixes = scan_positions(spark, table_path(root, "ais_positions"), start, end)
+    boxes = ports.port_boxes(Tables(spark, root).port_index)
+    store.land_once(positions.landing_slice(fixes, boxes), target)
+    return spark.read.parquet(target)
+
+
+def land_position_slice_report(
+    spark: SparkSession, root: str, start: str | None = None, end: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Like ``land_position_slice_job`` but returns landed and skipped day counts."""
+    target = target or store.job_folder(spark, root, "position_slice")
+    fixes = scan_positions(spark, table_path(root, "ais_positions"), start, end)
+    boxes = ports.port_boxes(Tables(spark, root).port_index)
+    return store.land_once(positions.landing_slice(fixes, boxes), target)
+
+
+def ingest_bookings_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Land typed bookings by booking date; rejects go to a quarantine table."""
+    target = target or store.job_folder(spark, root, "bookings")
+    good, bad = ingest.clean_bookings(Tables(spark, root).bookings)
+    store.land_once(good, f"{target}/landed")
+    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/landed")
+
+
+def ingest_container_events_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Land typed container events by event date; rejects and reason counts are kept."""
+    target = target or store.job_folder(spark, root, "container_events")
+    t = Tables(spark, root)
+    good, bad = ingest.clean_container_events(t.container_events, t.bookings)
+    store.land_once(good, f"{target}/landed")
+    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
+    ingest.reason_counts(spark.read.parquet(f"{target}/quarantine")).write.mode("overwrite").parquet(
+        f"{target}/reasons"
+    )
+    return spark.read.parquet(f"{target}/landed")
+
+
+def stream_thin_positions_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Thin position reports read as a stream; resumable from its checkpoint."""
+    target = target or store.job_folder(spark, root, "stream_thin_positions")
+    thinning.run_stream_thinning(spark, table_path(root, "ais_positions"), target)
+    return thinning.read_thinned(spark, target)
+
+
+# Quality -------------------------------------------------------------------
+def check_provenance_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.check_provenance(
+        {"schedules": t.schedules, "bookings": t.bookings, "container_events": t.container_events, "carriers": t.carriers}
+    )
+
+
+def check_key_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.check_key_coverage(t.vessel_snapshots, t.port_index, t.chokepoints, t.chokepoint_rules)
+
+
+def check_orphans_job(spark: SparkSession, root: str) -> DataFrame:
+    c = Conformed(spark, root)
+    t = c.src
+    return quality.check_orphans(t.container_events, t.bookings, t.schedules, c.fences, t.carriers)
+
+
+def table_fingerprint_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    names = ["ais_positions", "vessel_snapshots", "port_index", "schedules", "bookings", "container_events"]
+    return quality.table_fingerprint({n: getattr(t, n) for n in names})
+
+
+def reconcile_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    r = Routes(spark, root)
+    c = r.conformed
+    vertices = network.graph_vertices(c.fences, c.vessel_dimension, c.carrier_dimension, r.lanes, r.src.chokepoints)
+    boxed = c.fences.where("has_box").select(F.col("unlocode").alias("id"))
+    return quality.reconcile_counts(
+        [
+            ("vessel", c.vessel_dimension.where("is_current"), vertices.where(F.col("kind") == "vessel")),
+            ("carrier", c.carrier_dimension.where("is_current"), vertices.where(F.col("kind") == "carrier")),
+            ("port", c.dim_port.where(F.col("provenance") == "real"),
+             vertices.where(F.col("kind") == "port").join(boxed, "id", "left_semi")),
+            ("chokepoint", r.src.chokepoints, vertices.where(F.col("kind") == "chokepoint")),
+        ]
+    )
+
+
+def reconcile_transits_job(spark: SparkSession, root: str) -> DataFrame:
+    r = Routes(spark, root)
+    return quality.reconcile_transits(r.src.chokepoints, r.lane_cp, r.edges, r.conformed.dim_lane)
+
+
+def check_results_job(spark: SparkSession, root: str) -> DataFrame:
+    r = Routes(spark, root)
+    c = r.conformed
+    return quality.check_results(
+        c.eta_reliability, c.dwell_trend, r.reroute_impact(), r.closure_matrix(), r.closed_lanes
+    )
+
+
+def profile_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    r = Routes(spark, root)
+    c = r.conformed
+    t = c.src
+    events_ts = ingest.parse_event_time(F.col("event_ts"))
+    parts = [
+        quality.profile("ais_positions", t.ais_positions, F.to_date("base_date_time"), quality.storage_files(t.ais_positions)),
+        quality.profile("container_events", t.container_events, F.to_date(events_ts), quality.storage_files(t.container_events)),
+        quality.profile("bookings", t.bookings, ingest.parse_iso_date(F.col("booking_date")), quality.storage_files(t.bookings)),
+        quality.profile("port_index", t.port_index, None, quality.storage_files(t.port_index)),
+        quality.profile("schedules", t.schedules, None, quality.storage_files(t.schedules)),
+        quality.profile("fact_port_call", c.fact_port_call, F.col("dt")),
+        quality.profile("voyage_legs", c.legs, F.col("dt")),
+        quality.profile("route_edges", r.edges, None),
+    ]
+    legs = c.legs.agg(
+        F.lit("voyage_legs").alias("table_name"),
+        F.count_if(F.col("distance_nm") == 0).alias("zero_distance"),
+        F.count_if(F.col("schedule_delta").isNotNull()).alias("with_delta"),
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.join(legs, "table_name", "left").select(
+        "table_name", "rows", "days", "files", "bytes", "zero_distance", "with_delta", (F.col("rows") > 0).alias("ok")
+    )

@@ -35,19 +35,21 @@ class Routes:
     @cached_property
     def lanes(self) -> DataFrame:
         c = self.conformed
-        return network.route_lanes(c.proforma, c.fences, self.src.countries)
+        return store.checkpoint(network.route_lanes(c.proforma, c.fences, self.src.countries))
 
     @cached_property
     def lane_cp(self) -> DataFrame:
-        return network.lane_chokepoints(self.lanes, self.src.chokepoint_rules, self.src.chokepoints)
+        return store.checkpoint(
+            network.lane_chokepoints(self.lanes, self.src.chokepoint_rules, self.src.chokepoints)
+        )
 
     @cached_property
     def edges(self) -> DataFrame:
-        return network.route_edges(self.lanes, self.lane_cp)
+        return store.checkpoint(network.route_edges(self.lanes, self.lane_cp))
 
     @cached_property
     def scenarios(self) -> DataFrame:
-        return network.scenarios(self.src.chokepoints)
+        return store.checkpoint(network.scenarios(self.src.chokepoints))
 
     @cached_property
     def open_edges(self) -> DataFrame:
@@ -71,7 +73,7 @@ class Routes:
             .select("dest")
         )
         # Two single-row results placed side by side.
-        return origin.crossJoin(dest)
+        return store.checkpoint(origin.crossJoin(dest))
 
     def endpoints(self, origin: str | None, dest: str | None) -> DataFrame:
         if origin is not None and dest is not None:
@@ -94,7 +96,7 @@ class Routes:
     @cached_property
     def most_disabling(self) -> DataFrame:
         """The chokepoint that disables most lanes, ties to the smallest key (one row)."""
-        return (
+        return store.checkpoint(
             self.lane_cp.join(self.edges.select("lane_key"), "lane_key", "left_semi")
             .groupBy(F.col("chokepoint_key").alias("closed"))
             .agg(F.count("*").alias("_n"))
@@ -105,7 +107,7 @@ class Routes:
 
     @cached_property
     def closed_lanes(self) -> DataFrame:
-        return network.closed_lanes(self.edges, self.lane_cp)
+        return store.checkpoint(network.closed_lanes(self.edges, self.lane_cp))
 
     # Answers ---------------------------------------------------------------
     def shortest_path(self, origin=None, dest=None, closed: str = OPEN) -> DataFrame:
