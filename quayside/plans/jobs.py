@@ -23,6 +23,7 @@ from quayside.operators import (
     voyages,
 )
 from quayside.plans.conformed import Conformed
+from quayside.plans import warehouse
 from quayside.plans.routes import Routes
 from quayside.sources import Tables, scan_positions, store, table_path
 from quayside.streaming import thinning
@@ -105,8 +106,18 @@ def detect_port_calls_job(spark: SparkSession, root: str) -> DataFrame:
     return Conformed(spark, root).calls
 
 
-def fact_port_call_job(spark: SparkSession, root: str) -> DataFrame:
-    return Conformed(spark, root).fact_port_call
+FACT_PORT_CALL_COLUMNS = ["vessel_imo", "unlocode", "arrival_ts", "departure_ts", "lat", "lon", "dt", "provenance"]
+VOYAGE_LEG_COLUMNS = [
+    "vessel_imo", "origin_unlocode", "dest_unlocode", "departure_ts", "transit_hours",
+    "distance_nm", "schedule_delta", "dt", "provenance",
+]
+
+
+def fact_port_call_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the port-call fact by arrival day, sorted by port and vessel; replace only new days."""
+    target = target or store.job_folder(spark, root, "fact_port_call")
+    store.overwrite_days(Conformed(spark, root).fact_port_call, target, ["unlocode", "vessel_imo"])
+    return spark.read.parquet(target).select(*FACT_PORT_CALL_COLUMNS)
 
 
 def lane_proforma_job(spark: SparkSession, root: str) -> DataFrame:
@@ -120,25 +131,49 @@ def lane_distances_job(spark: SparkSession, root: str) -> DataFrame:
     return voyages.lane_distances(c.proforma, c.fences)
 
 
-def voyage_legs_job(spark: SparkSession, root: str) -> DataFrame:
-    return Conformed(spark, root).legs
+def voyage_legs_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the voyage-leg fact by departure day, sorted by lane and vessel; replace only new days."""
+    target = target or store.job_folder(spark, root, "fact_voyage_leg")
+    store.overwrite_days(Conformed(spark, root).legs, target, ["origin_unlocode", "dest_unlocode", "vessel_imo"])
+    return spark.read.parquet(target).select(*VOYAGE_LEG_COLUMNS)
 
 
 # Dimensions ----------------------------------------------------------------
-def dim_port_job(spark: SparkSession, root: str) -> DataFrame:
-    return Conformed(spark, root).dim_port
+def _overwrite(df: DataFrame, target: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.parquet(target).select(*df.columns)
+
 
+def dim_port_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Overwrite the stored port dimension."""
+    return _overwrite(Conformed(spark, root).dim_port, target or store.job_folder(spark, root, "dim_port"))
 
-def dim_lane_job(spark: SparkSession, root: str) -> DataFrame:
-    return Conformed(spark, root).dim_lane
 
+def dim_lane_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Overwrite the stored lane dimension."""
+    return _overwrite(Conformed(spark, root).dim_lane, target or store.job_folder(spark, root, "dim_lane"))
 
-def vessel_dimension_job(spark: SparkSession, root: str) -> DataFrame:
-    return Conformed(spark, root).vessel_dimension
 
+def vessel_dimension_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Apply every registry snapshot, write a new version if anything changed, switch to it."""
+    target = target or store.job_folder(spark, root, "dim_vessel")
+    snaps = Tables(spark, root).vessel_snapshots
+    existing = store.read_current(spark, f"{target}/table")
+    _, rejected = dimensions.clean_vessel_snapshots(snaps)
+    version = store.write_version(dimensions.vessel_dimension(snaps, existing), f"{target}/table")
+    rejected.write.mode("overwrite").parquet(f"{target}/rejected")
+    return spark.read.parquet(f"{target}/table/version-{version:06d}").select(*dimensions.VESSEL_COLUMNS)
 
-def carrier_dimension_job(spark: SparkSession, root: str) -> DataFrame:
-    return Conformed(spark, root).carrier_dimension
+
+def carrier_dimension_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Apply every carrier-list snapshot, write a new version if anything changed, switch to it."""
+    target = target or store.job_folder(spark, root, "dim_carrier")
+    carriers = Tables(spark, root).carriers
+    existing = store.read_current(spark, f"{target}/table")
+    _, rejected = dimensions.clean_carrier_snapshots(carriers)
+    version = store.write_version(dimensions.carrier_dimension(carriers, existing), f"{target}/table")
+    rejected.write.mode("overwrite").parquet(f"{target}/rejected")
+    return spark.read.parquet(f"{target}/table/version-{version:06d}").select(*dimensions.CARRIER_COLUMNS)
 
 
 def assign_operators_job(spark: SparkSession, root: str) -> DataFrame:
@@ -439,3 +474,37 @@ def profile_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return out.join(legs, "table_name", "left").select(
         "table_name", "rows", "days", "files", "bytes", "zero_distance", "with_delta", (F.col("rows") > 0).alias("ok")
     )
+
+
+# Warehouse loads -----------------------------------------------------------
+def build_conformed_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return warehouse.build_conformed(spark, root, target or store.job_folder(spark, root, "conformed"))
+
+
+def load_star_and_graph_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return warehouse.load_star_and_graph(spark, root, target or store.job_folder(spark, root, "warehouse"))
+
+
+def check_layout_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store both facts, then confirm their day partitioning and in-file key order."""
+    target = target or store.job_folder(spark, root, "layout")
+    c = Conformed(spark, root)
+    calls = store.checkpoint(c.calls)
+    facts = {
+        "fact_port_call": (voyages.fact_port_call(calls, c.fences), ["unlocode", "vessel_imo"]),
+        "fact_voyage_leg": (voyages.voyage_legs(calls, c.fences, c.proforma), ["origin_unlocode", "dest_unlocode", "vessel_imo"]),
+    }
+    out = None
+    for name, (df, keys) in facts.items():
+        store.overwrite_days(df, f"{target}/{name}", keys)
+        part = warehouse.check_layout(spark, f"{target}/{name}", keys).select(F.lit(name).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def publish_snapshot_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the port dwell trend once its checks pass; unchanged content keeps its time."""
+    target = target or store.job_folder(spark, root, "published_dwell_trend")
+    trend = Conformed(spark, root).dwell_trend
+    checks = trend.agg((F.count_distinct("call_date") >= 2).alias("passed"))
+    return warehouse.publish_snapshot(trend, checks, target, ["unlocode", "call_date"])
