@@ -255,3 +255,23 @@ def assign_operators(vessels: DataFrame, carriers: DataFrame, seed: int = OPERAT
         .join(F.broadcast(numbered), "_slot")
         .select("vessel_imo", F.col("scac").alias("carrier_scac"), F.lit("synthetic").alias("provenance"))
     )
+
+
+def _dimension_sql() -> tuple[str, str]:
+    from quayside.operators.ports import PORT_CENTRES_SQL
+    from quayside.operators.voyages import LANE_PROFORMA_ROWS_SQL
+
+    port = f"""
+SELECT row_number() OVER (ORDER BY unlocode) AS surrogate_key, unlocode, lat, lon,
+       CASE WHEN has_box THEN 'real' ELSE 'synthetic' END AS provenance
+FROM ({PORT_CENTRES_SQL})
+"""
+    lane = f"""
+SELECT row_number() OVER (ORDER BY lane_key) AS surrogate_key, lane_key, origin_unlocode, dest_unlocode, provenance
+FROM ({LANE_PROFORMA_ROWS_SQL})
+"""
+    return port, lane
+
+
+# Reference SQL (DuckDB, source tables as views) for the overwritten dimensions.
+PORT_DIMENSION_SQL, LANE_DIMENSION_SQL = _dimension_sql()

@@ -327,3 +327,31 @@ def write_criticality_scores(chokepoints: DataFrame, criticality: DataFrame, tar
     )
     version = store.write_version(updated, target)
     return spark.read.parquet(f"{target}/version-{version:06d}")
+
+
+def _lane_chokepoints_sql() -> str:
+    from quayside.operators.ports import PORT_CENTRES_SQL
+    from quayside.operators.voyages import LANE_PROFORMA_ROWS_SQL
+
+    return f"""
+WITH ends AS (
+  SELECT p.unlocode, c.region FROM ({PORT_CENTRES_SQL}) p LEFT JOIN countries c ON c.iso2 = p.country_iso2
+),
+lanes AS (
+  SELECT l.lane_key, l.origin_unlocode, l.dest_unlocode, o.region AS o_region, d.region AS d_region
+  FROM ({LANE_PROFORMA_ROWS_SQL}) l
+  JOIN ends o ON o.unlocode = l.origin_unlocode
+  JOIN ends d ON d.unlocode = l.dest_unlocode
+),
+rules AS (
+  SELECT DISTINCT region_a, region_b, chokepoint_key FROM chokepoint_rules
+  WHERE chokepoint_key IN (SELECT chokepoint_key FROM chokepoints)
+)
+SELECT DISTINCT l.lane_key, l.origin_unlocode, l.dest_unlocode, r.chokepoint_key
+FROM lanes l JOIN rules r
+  ON (l.o_region = r.region_a AND l.d_region = r.region_b) OR (l.o_region = r.region_b AND l.d_region = r.region_a)
+"""
+
+
+# Reference SQL (DuckDB, source tables as views) for chokepoint assignment.
+LANE_CHOKEPOINTS_SQL = _lane_chokepoints_sql()

@@ -93,3 +93,47 @@ def check_centroids(port_index: DataFrame) -> DataFrame:
         )
         .select("unlocode", "lat", "lon", "lon_min", "lon_max", "lat_min", "lat_max")
     )
+
+
+# Reference SQL (DuckDB, source tables as views): the latest gazetteer record per code.
+LATEST_PORT_RECORDS_SQL = """
+SELECT * FROM (
+  SELECT * EXCLUDE (unlocode), regexp_replace(unlocode, '\\s', '', 'g') AS unlocode,
+         row_number() OVER (PARTITION BY regexp_replace(unlocode, '\\s', '', 'g') ORDER BY record_no DESC) AS rn
+  FROM port_index
+) WHERE rn = 1
+"""
+
+_BOX_PRESENT_SQL = (
+    "(lon_min IS NOT NULL AND lon_max IS NOT NULL AND lat_min IS NOT NULL AND lat_max IS NOT NULL"
+    " AND NOT isnan(lon_min) AND NOT isnan(lon_max) AND NOT isnan(lat_min) AND NOT isnan(lat_max))"
+)
+
+PORT_CENTRES_SQL = f"""
+WITH c AS (
+  SELECT unlocode, country_iso2, fence_priority, lat_min, lat_max, lon_min, lon_max,
+         {_BOX_PRESENT_SQL} AS has_box,
+         TRY_CAST(trim(latitude) AS DOUBLE) AS plat, TRY_CAST(trim(longitude) AS DOUBLE) AS plon
+  FROM ({LATEST_PORT_RECORDS_SQL})
+),
+p AS (
+  SELECT unlocode, country_iso2,
+    CASE WHEN has_box THEN (lat_min + lat_max) / 2 WHEN NOT isnan(plat) AND abs(plat) <= 90 THEN plat END AS lat,
+    CASE WHEN has_box THEN (lon_min + lon_max) / 2 WHEN NOT isnan(plon) AND abs(plon) <= 180 THEN plon END AS lon,
+    fence_priority, has_box
+  FROM c
+)
+SELECT * FROM p WHERE lat IS NOT NULL AND lon IS NOT NULL
+"""
+
+CENTRES_OUTSIDE_BOX_SQL = f"""
+WITH c AS (
+  SELECT unlocode, lat_min, lat_max, lon_min, lon_max,
+         TRY_CAST(trim(latitude) AS DOUBLE) AS lat, TRY_CAST(trim(longitude) AS DOUBLE) AS lon
+  FROM ({LATEST_PORT_RECORDS_SQL})
+  WHERE {_BOX_PRESENT_SQL}
+)
+SELECT unlocode, lat, lon, lon_min, lon_max, lat_min, lat_max FROM c
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+  AND (lat NOT BETWEEN lat_min AND lat_max OR lon NOT BETWEEN lon_min AND lon_max)
+"""

@@ -338,3 +338,62 @@ def landing_slice(
             F.to_date("r.base_date_time").alias("dt"),
         )
     )
+
+
+# Reference SQL (DuckDB, source tables as views) for the row-level operators above.
+CARGO_AND_TANKER_REPORTS_SQL = """
+SELECT mmsi, base_date_time, imo, vessel_type, cargo, sog, geometry, msg_id
+FROM ais_positions
+WHERE vessel_type BETWEEN 70 AND 89
+"""
+
+FIRST_REPORT_PER_BUCKET_SQL = """
+WITH b AS (
+  SELECT *, COALESCE(CAST(floor(epoch(base_date_time) / 300) AS BIGINT), -1) AS bucket
+  FROM ais_positions
+)
+SELECT mmsi, base_date_time, imo, vessel_type, cargo, sog, geometry, msg_id, bucket
+FROM (SELECT *, row_number() OVER (PARTITION BY mmsi, bucket ORDER BY msg_id) AS rn FROM b)
+WHERE rn = 1
+"""
+
+_CLEAN_IDS_SQL = """
+SELECT msg_id, mmsi, imo, base_date_time, imo_clean,
+  COALESCE(
+    regexp_full_match(imo_clean, '[0-9]{7}') AND imo_clean <> '0000000'
+    AND (TRY_CAST(substr(imo_clean, 1, 1) AS INT) * 7 + TRY_CAST(substr(imo_clean, 2, 1) AS INT) * 6
+       + TRY_CAST(substr(imo_clean, 3, 1) AS INT) * 5 + TRY_CAST(substr(imo_clean, 4, 1) AS INT) * 4
+       + TRY_CAST(substr(imo_clean, 5, 1) AS INT) * 3 + TRY_CAST(substr(imo_clean, 6, 1) AS INT) * 2) % 10
+       = TRY_CAST(substr(imo_clean, 7, 1) AS INT),
+    false) AS imo_valid,
+  COALESCE(mmsi <> 0, false) AS mmsi_real
+FROM (
+  SELECT *, NULLIF(regexp_replace(regexp_replace(imo, '^\\s+|\\s+$', '', 'g'), '^[iI][mM][oO]\\s*', ''), '') AS imo_clean
+  FROM ais_positions
+)
+"""
+
+CLEANED_VESSEL_IDS_SQL = f"""
+SELECT msg_id, mmsi, imo, imo_clean, imo_valid, mmsi_real FROM ({_CLEAN_IDS_SQL})
+"""
+
+RESOLVED_IDENTITY_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT ON (msg_id) msg_id, mmsi, imo_clean AS imo, base_date_time
+  FROM ({_CLEAN_IDS_SQL})
+  WHERE mmsi_real AND imo_valid AND base_date_time IS NOT NULL
+),
+per AS (
+  SELECT mmsi, imo, count(*) AS fixes, max(base_date_time) AS last_ts, min(msg_id) AS first_msg
+  FROM d GROUP BY mmsi, imo
+)
+SELECT mmsi, imo, fixes, candidates FROM (
+  SELECT *, row_number() OVER (PARTITION BY mmsi ORDER BY fixes DESC, last_ts DESC, first_msg ASC) AS rn,
+         count(*) OVER (PARTITION BY mmsi) AS candidates
+  FROM per
+) WHERE rn = 1
+"""
+
+LATEST_REPORT_DATE_SQL = """
+SELECT CAST(max(base_date_time) AS DATE) AS run_date FROM ais_positions
+"""

@@ -211,3 +211,13 @@ def require(check: DataFrame, column: str = "passed") -> None:
     failed = check.where(~F.coalesce(F.col(column), F.lit(False))).limit(5).collect()
     if failed:
         raise AssertionError(f"check failed: {failed}")
+
+
+# Reference SQL (DuckDB, source tables as views) for the provenance check.
+PROVENANCE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS rows,
+       count(*) FILTER (WHERE provenance IS NULL OR provenance NOT IN ('real', 'synthetic')) AS bad,
+       count(*) FILTER (WHERE provenance IS NULL OR provenance NOT IN ('real', 'synthetic')) = 0 AS passed
+FROM {t}"""
+    for t in ("schedules", "bookings", "container_events", "carriers")
+)

@@ -194,3 +194,45 @@ def voyage_legs(calls: DataFrame, fences: DataFrame, proforma: DataFrame) -> Dat
             F.lit("real").alias("provenance"),
         )
     )
+
+
+# Reference SQL (DuckDB, source tables as views).
+LANE_PROFORMA_ROWS_SQL = """
+SELECT o || '__' || d AS lane_key, o AS origin_unlocode, d AS dest_unlocode,
+       transit_days, service_frequency, provenance
+FROM (
+  SELECT regexp_replace(origin_unlocode, '\\s', '', 'g') AS o, regexp_replace(dest_unlocode, '\\s', '', 'g') AS d,
+         transit_days, service_frequency, provenance,
+         row_number() OVER (PARTITION BY regexp_replace(origin_unlocode, '\\s', '', 'g'),
+                                         regexp_replace(dest_unlocode, '\\s', '', 'g')
+                            ORDER BY record_no DESC) AS rn
+  FROM schedules
+) WHERE rn = 1
+"""
+
+LANE_PROFORMA_SQL = f"""
+SELECT lane_key, origin_unlocode, dest_unlocode, transit_days, service_frequency FROM ({LANE_PROFORMA_ROWS_SQL})
+"""
+
+
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    a = (
+        f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
+        f" * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
+    )
+    return f"2 * 3440.065 * asin(sqrt(least(greatest({a}, 0.0), 1.0)))"
+
+
+def _lane_distances_sql() -> str:
+    from quayside.operators.ports import PORT_CENTRES_SQL
+
+    return f"""
+SELECT l.lane_key, l.origin_unlocode, l.dest_unlocode,
+       {_haversine_sql("o.lat", "o.lon", "d.lat", "d.lon")} AS distance_nm
+FROM ({LANE_PROFORMA_ROWS_SQL}) l
+LEFT JOIN ({PORT_CENTRES_SQL}) o ON o.unlocode = l.origin_unlocode
+LEFT JOIN ({PORT_CENTRES_SQL}) d ON d.unlocode = l.dest_unlocode
+"""
+
+
+LANE_DISTANCES_SQL = _lane_distances_sql()
