@@ -54,28 +54,36 @@ def wkb_point_usable(geometry: Column) -> Column:
     return F.coalesce(shaped & finite(5) & finite(13), F.lit(False))
 
 
-def with_lon_lat(df: DataFrame, geometry: str = "geometry") -> DataFrame:
+def with_lon_lat(df: DataFrame, geometry: str = "geometry", screened: bool = False) -> DataFrame:
     """Add ``lon, lat`` decoded from a WKB point column; null when unusable.
 
     Byte 0 is the byte order (1 little-endian, 0 big-endian); longitude is the
     double in bytes 5-12 and latitude in bytes 13-20. The geometry type field
     is not checked. Null, short (< 21 bytes), unknown byte order and
     non-finite coordinates all give null. The decoding runs in stages of
-    narrow projections so each step stays small enough for code generation;
-    filter with ``wkb_point_usable`` rather than on the decoded values.
+    narrow projections so each step stays small enough for code generation.
+
+    With ``screened=True`` the rows are known to pass ``wkb_point_usable``;
+    the coordinates are then declared non-null, so the optimizer does not
+    infer null checks on them and copy the decoding into pushed-down filters.
     """
     g = F.col(geometry)
-    staged = df.withColumn("_wkb_hex", F.hex(F.substring(g, 1, 21))).withColumn(
-        "_wkb_ok", wkb_point_usable(g)
-    )
+    staged = df.withColumn("_wkb_hex", F.hex(F.substring(g, 1, 21)))
     le = F.substring(F.col("_wkb_hex"), 1, 2) == "01"
     staged = staged.withColumn(
         "_wkb_lon_bits", F.conv(_ordered_hex(F.col("_wkb_hex"), 5, le), 16, -10).cast("long")
     ).withColumn("_wkb_lat_bits", F.conv(_ordered_hex(F.col("_wkb_hex"), 13, le), 16, -10).cast("long"))
+    lon = _double_from_bits(F.col("_wkb_lon_bits"))
+    lat = _double_from_bits(F.col("_wkb_lat_bits"))
+    if screened:
+        lon, lat = F.coalesce(lon, F.lit(float("nan"))), F.coalesce(lat, F.lit(float("nan")))
+    else:
+        ok = wkb_point_usable(g)
+        lon, lat = F.when(ok, lon), F.when(ok, lat)
     return (
-        staged.withColumn("lon", F.when(F.col("_wkb_ok"), _double_from_bits(F.col("_wkb_lon_bits"))))
-        .withColumn("lat", F.when(F.col("_wkb_ok"), _double_from_bits(F.col("_wkb_lat_bits"))))
-        .drop("_wkb_hex", "_wkb_ok", "_wkb_lon_bits", "_wkb_lat_bits")
+        staged.withColumn("lon", lon)
+        .withColumn("lat", lat)
+        .drop("_wkb_hex", "_wkb_lon_bits", "_wkb_lat_bits")
     )
 
 

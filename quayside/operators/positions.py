@@ -54,7 +54,7 @@ def time_bucket(ts: F.Column, width_seconds: int = 300) -> F.Column:
 
 def decode_positions(positions: DataFrame) -> DataFrame:
     """Add ``lon, lat`` decoded from WKB; drop rows whose geometry is unusable."""
-    return with_lon_lat(positions.where(wkb_point_usable(F.col("geometry"))))
+    return with_lon_lat(positions.where(wkb_point_usable(F.col("geometry"))), screened=True)
 
 
 def filter_vessel_type(positions: DataFrame, low: int = 70, high: int = 89) -> DataFrame:
@@ -239,7 +239,9 @@ def point_cell(lat: F.Column, lon: F.Column, cell_deg: float) -> F.Column:
     n_lon = int(math.ceil(360.0 / cell_deg))
     ci = F.floor((lat + 90.0) / cell_deg)
     cj = F.pmod(F.floor((lon + 180.0) / cell_deg), F.lit(n_lon))
-    return (ci * n_lon + cj).cast("long")
+    # Never null, so joins on the cell infer no null check that would copy
+    # the coordinate decoding into pushed-down filters.
+    return F.coalesce((ci * n_lon + cj).cast("long"), F.lit(-1).cast("long"))
 
 
 def assign_geofence(

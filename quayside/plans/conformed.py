@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import dimensions, ports, positions, reports, voyages
-from quayside.sources import Tables
+from quayside.sources import Tables, store
 
 
 class Conformed:
@@ -42,7 +42,9 @@ class Conformed:
 
     @cached_property
     def identity(self) -> DataFrame:
-        return positions.resolve_identity(self.positions)
+        # One row per radio id: small, and read by re-keying, the operator
+        # bridge and the quality counts, so it is materialized once.
+        return store.checkpoint(positions.resolve_identity(self.positions))
 
     @cached_property
     def rekeyed(self) -> DataFrame:
@@ -54,7 +56,8 @@ class Conformed:
 
     @cached_property
     def calls(self) -> DataFrame:
-        return voyages.detect_port_calls(self.tagged)
+        # Both facts and every report read the calls; materialize them once.
+        return store.checkpoint(voyages.detect_port_calls(self.tagged))
 
     @cached_property
     def fact_port_call(self) -> DataFrame:
