@@ -23,30 +23,82 @@ def _seconds_between(start: F.Column, end: F.Column) -> F.Column:
     return F.timestamp_diff("SECOND", start, end)
 
 
-def detect_stays(tagged: DataFrame, debounce: int = 2) -> DataFrame:
+# Time span of one chunk of a vessel's track for the chunked scans below.
+DEFAULT_CHUNK_SECONDS = 86_400
+
+
+def detect_stays(tagged: DataFrame, debounce: int = 2, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Maximal runs of inside fixes in one fence, per vessel.
 
     Fixes are numbered per vessel by (time, msg_id), outside fixes included.
     A new stay starts at an inside fix whose fence differs from the previous
     inside fix or whose number is more than ``debounce`` ahead of it.
-    Output: ``vessel_imo, stay, unlocode, arrival_ts, departure_ts``.
+    Output: ``vessel_imo, stay, unlocode, arrival_ts, departure_ts`` where
+    ``stay`` is the number of the stay's first fix.
+
+    The scan is segmented: windows run per (vessel, time chunk), so no task
+    holds a whole track, however many fixes one vessel has. Per-chunk
+    summaries (fix counts, last inside fix, last stay start) are prefix-
+    scanned per vessel in a small table and joined back to carry numbering
+    and state across chunk boundaries.
     """
-    order = ["base_date_time", "msg_id"]
-    by_vessel = Window.partitionBy("vessel_imo").orderBy(*order)
+    key = ["vessel_imo", "_chunk"]
+    chunk = F.floor(
+        F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("base_date_time"))
+        / F.lit(chunk_seconds)
+    ).cast("long")
+    local = Window.partitionBy(*key).orderBy("base_date_time", "msg_id")
     numbered = tagged.select(
-        "vessel_imo", "base_date_time", "msg_id", "unlocode",
-        F.row_number().over(by_vessel).alias("n"),
-    )
-    inside = numbered.where(F.col("unlocode").isNotNull())
-    prev_n = F.lag("n").over(by_vessel)
-    prev_fence = F.lag("unlocode").over(by_vessel)
-    starts = inside.withColumn(
-        "_start",
-        (prev_n.isNull() | (prev_fence != F.col("unlocode")) | ((F.col("n") - prev_n) > debounce)).cast("int"),
-    ).withColumn(
-        "stay", F.sum("_start").over(by_vessel.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return starts.groupBy("vessel_imo", "stay").agg(
+        "vessel_imo", "base_date_time", "msg_id", "unlocode", chunk.alias("_chunk")
+    ).withColumn("_ln", F.row_number().over(local))
+    inside = numbered.where(F.col("unlocode").isNotNull()).select(
+        *key, "base_date_time", "msg_id", "unlocode", "_ln",
+        F.lag("_ln").over(local).alias("_prev_ln"),
+        F.lag("unlocode").over(local).alias("_prev_fence"),
+    )
+    per_chunk = numbered.groupBy(*key).agg(
+        F.count("*").alias("_n"),
+        F.max_by(
+            F.when(F.col("unlocode").isNotNull(), F.struct(F.col("_ln").alias("ln"), F.col("unlocode").alias("fence"))),
+            F.when(F.col("unlocode").isNotNull(), F.col("_ln")),
+        ).alias("_last_in"),
+    )
+    before = Window.partitionBy("vessel_imo").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_chunk.select(
+        *key,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+    ).join(per_chunk, key).select(
+        *key,
+        "_off",
+        F.when(
+            F.col("_last_in").isNotNull(),
+            F.struct((F.col("_off") + F.col("_last_in.ln")).alias("n"), F.col("_last_in.fence").alias("fence")),
+        ).alias("_last_in_global"),
+    )
+    carried = offsets.select(
+        *key, "_off", F.last("_last_in_global", ignorenulls=True).over(before).alias("_carry")
+    )
+    with_prev = inside.join(carried, key).select(
+        *key, "base_date_time", "msg_id", "unlocode",
+        (F.col("_off") + F.col("_ln")).alias("n"),
+        F.when(F.col("_prev_ln").isNotNull(), F.col("_off") + F.col("_prev_ln")).otherwise(F.col("_carry.n")).alias("_pn"),
+        F.when(F.col("_prev_ln").isNotNull(), F.col("_prev_fence")).otherwise(F.col("_carry.fence")).alias("_pf"),
+    )
+    starts = with_prev.withColumn(
+        "_start_n",
+        F.when(
+            F.col("_pn").isNull() | (F.col("_pf") != F.col("unlocode")) | ((F.col("n") - F.col("_pn")) > debounce),
+            F.col("n"),
+        ),
+    )
+    run = Window.partitionBy(*key).orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local_stay = starts.withColumn("_local_stay", F.max("_start_n").over(run))
+    last_start = local_stay.groupBy(*key).agg(F.max("_start_n").alias("_last_start"))
+    carry_start = last_start.select(*key, F.max("_last_start").over(before).alias("_carry_start"))
+    stays = local_stay.join(carry_start, key).withColumn(
+        "stay", F.coalesce(F.col("_local_stay"), F.col("_carry_start"))
+    )
+    return stays.groupBy("vessel_imo", "stay").agg(
         F.first("unlocode").alias("unlocode"),
         F.min("base_date_time").alias("arrival_ts"),
         F.max("base_date_time").alias("departure_ts"),
@@ -90,9 +142,10 @@ def detect_port_calls(
     debounce: int = 2,
     min_dwell_hours: float = 1.0,
     reentry_gap_hours: float = 12.0,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """Port calls from fence-tagged fixes (``vessel_imo, base_date_time, msg_id, unlocode``)."""
-    return chain_stays(detect_stays(tagged, debounce), min_dwell_hours, reentry_gap_hours)
+    return chain_stays(detect_stays(tagged, debounce, chunk_seconds), min_dwell_hours, reentry_gap_hours)
 
 
 def fact_port_call(calls: DataFrame, fences: DataFrame) -> DataFrame:

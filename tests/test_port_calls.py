@@ -18,8 +18,8 @@ def track(spark, fixes, vessel="9074729"):
     return spark.createDataFrame(rows, "msg_id long, vessel_imo string, base_date_time timestamp_ntz, unlocode string")
 
 
-def calls(spark, fixes):
-    out = detect_port_calls(track(spark, fixes)).orderBy("arrival_ts").collect()
+def calls(spark, fixes, chunk_seconds=86_400):
+    out = detect_port_calls(track(spark, fixes), chunk_seconds=chunk_seconds).orderBy("arrival_ts").collect()
     return [
         (r.unlocode, (r.arrival_ts - T0).total_seconds() / 3600, (r.departure_ts - T0).total_seconds() / 3600)
         for r in out
@@ -55,7 +55,10 @@ CASES = [
 
 def test_fifteen_reference_tracks(spark):
     for text, expected in CASES:
-        assert calls(spark, parse(text)) == [(f, float(a), float(d)) for f, a, d in expected], text
+        want = [(f, float(a), float(d)) for f, a, d in expected]
+        assert calls(spark, parse(text)) == want, text
+        # Chunks of one hour split every track across many chunk boundaries.
+        assert calls(spark, parse(text), chunk_seconds=3600) == want, text
 
 
 def sequential_calls(fixes, debounce=2, min_dwell=1.0, gap=12.0):
@@ -103,4 +106,4 @@ def test_matches_sequential_model(spark, steps):
     for fence, step in steps:
         h += step
         fixes.append((fence, h))
-    assert calls(spark, fixes) == sequential_calls(fixes)
+    assert calls(spark, fixes, chunk_seconds=1800) == sequential_calls(fixes)
