@@ -317,14 +317,8 @@ def write_criticality_scores(chokepoints: DataFrame, criticality: DataFrame, tar
         current = chokepoints.select(
             "chokepoint_key", "chokepoint_name", "lat", "lon", F.lit(None).cast("double").alias("criticality")
         )
-    scores = criticality.select(F.col("chokepoint").alias("chokepoint_key"), F.col("criticality").alias("_new"))
-    updated = current.join(scores, "chokepoint_key", "left").select(
-        "chokepoint_key",
-        "chokepoint_name",
-        "lat",
-        "lon",
-        F.when(F.col("_new").isNotNull(), F.col("_new")).otherwise(F.col("criticality")).alias("criticality"),
-    )
+    scores = criticality.select(F.col("chokepoint").alias("chokepoint_key"), "criticality")
+    updated = store.upsert_by_key(current, scores, "chokepoint_key", update_only=True)
     version = store.write_version(updated, target)
     return spark.read.parquet(f"{target}/version-{version:06d}")
 

@@ -160,3 +160,102 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_typed_parquet(df: DataFrame, schema: str, path: str, mode: str = "errorifexists") -> None:
+    """Select, order and cast ``df`` to a declared schema, then write it.
+
+    A column missing from ``df`` is an error rather than a silent null.
+    """
+    struct = df.sparkSession.createDataFrame([], schema).schema
+    missing = [f.name for f in struct.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"missing columns for {path}: {missing}")
+    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in struct.fields]).write.mode(mode).parquet(path)
+
+
+def write_jsonl(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
+    """UTF-8 JSON lines in a fixed column order, nulls written out."""
+    out = df.select(*(columns or df.columns))
+    out.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
+
+
+def partition_by_event_date(df: DataFrame, date_field: str, anchor=None, column: str = "dt") -> DataFrame:
+    """Add the ``dt`` partition of each record from its own date field.
+
+    Undated tables (``date_field=None``) take the ``anchor`` date; a record
+    whose date is missing fails the job.
+    """
+    if date_field is None:
+        return df.withColumn(column, F.lit(anchor).cast("date"))
+    day = F.to_date(F.col(date_field))
+    return df.withColumn(
+        column,
+        F.when(day.isNull(), F.raise_error(F.concat(F.lit("record without a date in "), F.lit(date_field)))).otherwise(day),
+    )
+
+
+STAR_TABLES = {
+    "fact_voyage_leg": (
+        "vessel_imo string, origin_unlocode string, dest_unlocode string, departure_ts timestamp_ntz, "
+        "transit_hours double, distance_nm double, schedule_delta double, provenance string, dt date",
+        "dt",
+    ),
+    "fact_port_call": (
+        "vessel_imo string, unlocode string, arrival_ts timestamp_ntz, departure_ts timestamp_ntz, "
+        "lat double, lon double, provenance string, dt date",
+        "dt",
+    ),
+    "dim_vessel": (
+        "surrogate_key bigint, imo string, vessel_name string, effective_from date, effective_to date, "
+        "is_current boolean, row_hash string, provenance string",
+        None,
+    ),
+    "dim_carrier": (
+        "surrogate_key bigint, scac string, carrier_name string, effective_from date, effective_to date, "
+        "is_current boolean, row_hash string, provenance string",
+        None,
+    ),
+    "dim_port": ("surrogate_key bigint, unlocode string, lat double, lon double, provenance string", None),
+    "dim_lane": (
+        "surrogate_key bigint, lane_key string, origin_unlocode string, dest_unlocode string, provenance string",
+        None,
+    ),
+    "operated_by": ("vessel_imo string, carrier_scac string, provenance string", None),
+}
+
+
+def create_star(spark: SparkSession, database: str, location: str) -> list[str]:
+    """Create the star's database and tables if absent, as Parquet at ``location``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    made = []
+    for name, (schema, part) in STAR_TABLES.items():
+        partition = f" PARTITIONED BY ({part})" if part else ""
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({schema}) USING parquet{partition} "
+            f"LOCATION '{location}/{name}'"
+        )
+        made.append(f"{database}.{name}")
+    return made
+
+
+def upsert_by_key(current: DataFrame, updates: DataFrame, key: str, update_only: bool = False) -> DataFrame:
+    """Merge ``updates`` into ``current`` by ``key``.
+
+    Matched rows take every column the update supplies, a supplied null
+    included; columns the update lacks survive; nothing is deleted. Unmatched
+    update rows are inserted unless ``update_only``.
+    """
+    supplied = [c for c in updates.columns if c != key]
+    u = updates.select(key, *[F.col(c).alias(f"_u_{c}") for c in supplied], F.lit(True).alias("_matched"))
+    how = "left" if update_only else "full_outer"
+    merged = current.join(u, key, how)
+    cols = []
+    for c in current.columns:
+        if c == key:
+            cols.append(F.col(key))
+        elif c in supplied:
+            cols.append(F.when(F.col("_matched"), F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return merged.select(*cols)

@@ -50,3 +50,22 @@ def test_write_version_is_idempotent(spark, scratch):
     v3 = store.write_version(df.where("x = 1"), f"{scratch}/v")
     assert (v1, v2, v3) == (1, 1, 2)
     assert store.read_current(spark, f"{scratch}/v").count() == 1
+
+
+def test_upsert_keeps_unsupplied_columns_and_supplied_nulls(spark):
+    current = spark.createDataFrame([("A", "x", 1.0), ("B", "y", 2.0)], "k string, name string, score double")
+    updates = spark.createDataFrame([("A", None), ("C", 3.0)], "k string, score double")
+    merged = {r.k: (r.name, r.score) for r in store.upsert_by_key(current, updates, "k").collect()}
+    assert merged == {"A": ("x", None), "B": ("y", 2.0), "C": (None, 3.0)}
+    only = {r.k for r in store.upsert_by_key(current, updates, "k", update_only=True).collect()}
+    assert only == {"A", "B"}
+
+
+def test_typed_parquet_rejects_missing_columns(spark, scratch):
+    import pytest
+
+    df = spark.createDataFrame([(1, "2")], "a int, b string")
+    store.write_typed_parquet(df, "b int, a long", f"{scratch}/ok")
+    assert spark.read.parquet(f"{scratch}/ok").dtypes == [("b", "int"), ("a", "bigint")]
+    with pytest.raises(ValueError):
+        store.write_typed_parquet(df, "a int, c int", f"{scratch}/bad")
