@@ -106,7 +106,10 @@ def detect_stays(tagged: DataFrame, debounce: int = 2, chunk_seconds: int = DEFA
 
 
 def chain_stays(
-    stays: DataFrame, min_dwell_hours: float = 1.0, reentry_gap_hours: float = 12.0
+    stays: DataFrame,
+    min_dwell_hours: float = 1.0,
+    reentry_gap_hours: float = 12.0,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """Merge stays into calls.
 
@@ -114,14 +117,45 @@ def chain_stays(
     ``reentry_gap_hours`` form a chain; short stays take part. A chain with a
     stay of at least ``min_dwell_hours`` is one call, arriving with its first
     such stay and departing with its last stay.
+
+    Like ``detect_stays`` the scan is segmented by (vessel, time chunk of
+    arrival): the previous stay and the last chain start are carried across
+    chunk boundaries through a small per-chunk table, so a vessel with very
+    many stays is not scanned by one task.
     """
-    w = Window.partitionBy("vessel_imo").orderBy("arrival_ts", "stay")
-    prev_dep = F.lag("departure_ts").over(w)
-    prev_fence = F.lag("unlocode").over(w)
+    key = ["vessel_imo", "_chunk"]
+    chunk = F.floor(
+        F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("arrival_ts"))
+        / F.lit(chunk_seconds)
+    ).cast("long")
+    keyed = stays.withColumn("_chunk", chunk)
+    local = Window.partitionBy(*key).orderBy("arrival_ts", "stay")
+    last_of_chunk = keyed.groupBy(*key).agg(
+        F.max_by(F.struct("departure_ts", "unlocode"), F.struct("arrival_ts", "stay")).alias("_last")
+    )
+    previous_chunk = Window.partitionBy("vessel_imo").orderBy("_chunk")
+    carry = last_of_chunk.select(*key, F.lag("_last").over(previous_chunk).alias("_carry"))
+    with_prev = keyed.select(
+        "*",
+        F.lag("departure_ts").over(local).alias("_ld"),
+        F.lag("unlocode").over(local).alias("_lf"),
+        F.row_number().over(local).alias("_pos"),
+    ).join(carry, key)
+    prev_dep = F.when(F.col("_pos") > 1, F.col("_ld")).otherwise(F.col("_carry.departure_ts"))
+    prev_fence = F.when(F.col("_pos") > 1, F.col("_lf")).otherwise(F.col("_carry.unlocode"))
     gap_ok = _seconds_between(prev_dep, F.col("arrival_ts")) <= F.lit(reentry_gap_hours * 3600)
-    chained = stays.withColumn(
-        "_new", (prev_dep.isNull() | (prev_fence != F.col("unlocode")) | ~gap_ok).cast("int")
-    ).withColumn("chain", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    starts = with_prev.withColumn(
+        "_chain_start",
+        F.when(prev_dep.isNull() | (prev_fence != F.col("unlocode")) | ~gap_ok, F.col("stay")),
+    )
+    run = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local_chain = starts.withColumn("_local_chain", F.max("_chain_start").over(run))
+    before = previous_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    last_start = local_chain.groupBy(*key).agg(F.max("_chain_start").alias("_last_start"))
+    carry_start = last_start.select(*key, F.max("_last_start").over(before).alias("_carry_start"))
+    chained = local_chain.join(carry_start, key).withColumn(
+        "chain", F.coalesce(F.col("_local_chain"), F.col("_carry_start"))
+    )
     long_enough = _seconds_between(F.col("arrival_ts"), F.col("departure_ts")) >= F.lit(
         min_dwell_hours * 3600
     )
@@ -145,7 +179,9 @@ def detect_port_calls(
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """Port calls from fence-tagged fixes (``vessel_imo, base_date_time, msg_id, unlocode``)."""
-    return chain_stays(detect_stays(tagged, debounce, chunk_seconds), min_dwell_hours, reentry_gap_hours)
+    return chain_stays(
+        detect_stays(tagged, debounce, chunk_seconds), min_dwell_hours, reentry_gap_hours, chunk_seconds
+    )
 
 
 def fact_port_call(calls: DataFrame, fences: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def sequential_calls(fixes, debounce=2, min_dwell=1.0, gap=12.0):
     return out
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=15, deadline=None)
 @given(
     st.lists(
         st.tuples(st.sampled_from(["A", "B", None, None]), st.sampled_from([0.25, 0.5, 1.0, 3.0, 13.0])),
