@@ -349,3 +349,59 @@ FROM lanes l JOIN rules r
 
 # Reference SQL (DuckDB, source tables as views) for chokepoint assignment.
 LANE_CHOKEPOINTS_SQL = _lane_chokepoints_sql()
+
+
+def _network_sql() -> dict[str, str]:
+    from quayside.operators.ports import PORT_CENTRES_SQL
+    from quayside.operators.voyages import LANE_PROFORMA_ROWS_SQL, _haversine_sql
+
+    lanes = f"""
+SELECT l.*, o.country_iso2 AS o_country, d.country_iso2 AS d_country,
+       o.lat AS o_lat, o.lon AS o_lon, d.lat AS d_lat, d.lon AS d_lon
+FROM ({LANE_PROFORMA_ROWS_SQL}) l
+JOIN ({PORT_CENTRES_SQL}) o ON o.unlocode = l.origin_unlocode
+JOIN ({PORT_CENTRES_SQL}) d ON d.unlocode = l.dest_unlocode
+"""
+    share = f"""
+WITH intl AS (SELECT lane_key FROM ({lanes}) WHERE o_country <> d_country),
+cp AS ({LANE_CHOKEPOINTS_SQL}),
+total AS (SELECT count(*) AS total_lanes FROM intl)
+SELECT chokepoint_key AS chokepoint, count(*) AS transiting_lanes, any_value(total_lanes) AS total_lanes,
+       round(1000.0 * count(*) / any_value(total_lanes)) / 10 AS transit_share_pct
+FROM cp JOIN intl USING (lane_key), total
+GROUP BY chokepoint_key
+"""
+    closed = f"""
+WITH cp AS ({LANE_CHOKEPOINTS_SQL}), total AS (SELECT count(*) AS n FROM ({lanes}))
+SELECT chokepoint_key AS closed, lane_key,
+       count(*) OVER (PARTITION BY chokepoint_key) AS disabled_count,
+       (SELECT n FROM total) - count(*) OVER (PARTITION BY chokepoint_key) AS open_count
+FROM cp
+"""
+    distance = f"round({_haversine_sql('o_lat', 'o_lon', 'd_lat', 'd_lon')}, 2)"
+    edges = f"""
+WITH cp AS ({LANE_CHOKEPOINTS_SQL}),
+cps AS (SELECT lane_key, list_sort(list(DISTINCT chokepoint_key)) AS chokepoints FROM cp GROUP BY lane_key)
+SELECT l.lane_key, l.origin_unlocode AS src, l.dest_unlocode AS dst,
+       COALESCE(cps.chokepoints, []::VARCHAR[]) AS chokepoints,
+       round({distance} / 18.0, 2) AS transit_time_hours, {distance} AS distance_nm,
+       CAST(l.service_frequency AS DOUBLE) AS service_frequency,
+       CAST(NULL AS DOUBLE) AS reliability_score, CAST(NULL AS DOUBLE) AS expected_delay,
+       'estimated' AS weight_provenance
+FROM ({lanes}) l LEFT JOIN cps USING (lane_key)
+"""
+    candidates = f"""
+WITH p AS ({PORT_CENTRES_SQL})
+SELECT a.unlocode || '__' || b.unlocode AS lane_key, a.unlocode AS origin_unlocode, b.unlocode AS dest_unlocode,
+       a.has_box AND b.has_box AS domestic
+FROM p a JOIN p b ON a.unlocode <> b.unlocode AND (a.has_box OR b.has_box)
+"""
+    return {"share": share, "closed": closed, "edges": edges, "candidates": candidates}
+
+
+_NETWORK_SQL = _network_sql()
+# Reference SQL (DuckDB, source tables as views) for the route network.
+CHOKEPOINT_SHARE_SQL = _NETWORK_SQL["share"]
+CLOSED_LANES_SQL = _NETWORK_SQL["closed"]
+ROUTE_EDGES_SQL = _NETWORK_SQL["edges"]
+LANE_NETWORK_SQL = _NETWORK_SQL["candidates"]

@@ -199,3 +199,66 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
         )
     )
     return flagged.select("source", "page", "pulled_at", "items", problem.alias("problem"))
+
+
+# Reference SQL (DuckDB, source tables as views) for the payload flatteners.
+def _items_sql(source: str, path: str) -> str:
+    return f"""
+SELECT page, pulled_at, i AS pos, json_extract(payload, '{path}[' || i || ']') AS item
+FROM (SELECT * FROM prior_payloads WHERE source = '{source}' AND json_valid(payload)) p,
+     range(CAST(COALESCE(json_array_length(json_extract(payload, '{path}')), 0) AS BIGINT)) t(i)
+"""
+
+
+COUNTRY_SCORES_SQL = f"""
+WITH items AS (
+  SELECT page, pulled_at, pos,
+         trim(json_extract_string(item, '$.countryiso3code')) AS iso3,
+         json_extract_string(item, '$.country.value') AS country_name,
+         TRY_CAST(json_extract(item, '$.value') AS DOUBLE) AS lpi,
+         json_extract_string(item, '$.date') AS year
+  FROM ({_items_sql("lpi", "$[1]")})
+)
+SELECT iso3, country_name, lpi, year FROM (
+  SELECT *, row_number() OVER (PARTITION BY iso3 ORDER BY page DESC, pulled_at DESC, pos DESC) AS rn
+  FROM items WHERE iso3 <> '' AND lpi IS NOT NULL AND isfinite(lpi)
+) WHERE rn = 1
+"""
+
+LATEST_CONNECTIVITY_SQL = f"""
+WITH items AS (
+  SELECT page, pulled_at, pos,
+         json_extract_string(item, '$.REF_AREA') AS iso3,
+         json_extract_string(item, '$.TIME_PERIOD') AS period,
+         TRY_CAST(trim(json_extract_string(item, '$.OBS_VALUE')) AS DOUBLE) AS lsci
+  FROM ({_items_sql("lsci", "$.value")})
+)
+SELECT iso3, period, lsci FROM (
+  SELECT *, row_number() OVER (PARTITION BY iso3 ORDER BY period DESC, page DESC, pulled_at DESC, pos DESC) AS rn
+  FROM items WHERE iso3 IS NOT NULL AND lsci IS NOT NULL AND isfinite(lsci)
+) WHERE rn = 1
+"""
+
+TRADE_MATRIX_SQL = f"""
+WITH items AS (
+  SELECT TRY_CAST(json_extract(item, '$.reporterCode') AS INT) AS a,
+         TRY_CAST(json_extract(item, '$.partnerCode') AS INT) AS b,
+         TRY_CAST(json_extract(item, '$.primaryValue') AS DOUBLE) AS value
+  FROM ({_items_sql("trade", "$.data")})
+),
+named AS (
+  SELECT ca.iso3 AS ia, cb.iso3 AS ib, value FROM items
+  JOIN countries ca ON ca.m49 = items.a JOIN countries cb ON cb.m49 = items.b
+  WHERE ca.iso3 <> cb.iso3 AND value > 0 AND NOT isnan(value)
+),
+pairs AS (SELECT least(ia, ib) AS x, greatest(ia, ib) AS y, max(value) AS v FROM named GROUP BY 1, 2)
+SELECT x AS origin_iso3, y AS dest_iso3, v AS trade_value FROM pairs
+UNION ALL
+SELECT y, x, v FROM pairs
+"""
+
+DELAY_BASELINE_SQL = f"""
+WITH s AS ({COUNTRY_SCORES_SQL}), m AS (SELECT max(lpi) AS hi, min(lpi) AS lo FROM s)
+SELECT iso3, CASE WHEN hi = lo THEN 36.0 ELSE 72.0 * (hi - lpi) / (hi - lo) END AS median_delay_hours, CAST(0.5 AS DOUBLE) AS sigma
+FROM s, m
+"""

@@ -8,7 +8,7 @@ import math
 import pytest
 
 from conftest import duck_views
-from quayside.operators import dimensions, network, ports, positions, quality, voyages
+from quayside.operators import dimensions, network, ports, positions, priors, quality, voyages
 from quayside.plans import jobs
 
 CASES = {
@@ -25,6 +25,14 @@ CASES = {
     "dim_lane": (jobs.dim_lane_job, dimensions.LANE_DIMENSION_SQL),
     "check_provenance": (jobs.check_provenance_job, quality.PROVENANCE_COUNTS_SQL),
     "lane_chokepoints": (jobs.lane_chokepoints_job, network.LANE_CHOKEPOINTS_SQL),
+    "chokepoint_share": (jobs.chokepoint_share_job, network.CHOKEPOINT_SHARE_SQL),
+    "closed_lanes": (jobs.closed_lanes_job, network.CLOSED_LANES_SQL),
+    "route_edges": (jobs.route_edges_job, network.ROUTE_EDGES_SQL),
+    "lane_network": (jobs.lane_network_job, network.LANE_NETWORK_SQL),
+    "country_scores": (jobs.country_scores_job, priors.COUNTRY_SCORES_SQL),
+    "latest_connectivity": (jobs.latest_connectivity_job, priors.LATEST_CONNECTIVITY_SQL),
+    "trade_matrix": (jobs.trade_matrix_job, priors.TRADE_MATRIX_SQL),
+    "delay_baseline": (jobs.delay_baseline_job, priors.DELAY_BASELINE_SQL),
 }
 
 
@@ -35,6 +43,8 @@ def norm(v):
         return bytes(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
     return v
 
 
