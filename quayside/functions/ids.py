@@ -16,8 +16,7 @@ def clean_imo(raw: Column) -> Column:
     return F.when(stripped == "", F.lit(None).cast("string")).otherwise(stripped)
 
 
-def imo_is_valid(imo: Column) -> Column:
-    """True for seven digits, not all zero, whose check digit matches; never null."""
+def _check_digit_matches(imo: Column) -> Column:
     digits = [F.substring(imo, i + 1, 1).cast("int") for i in range(7)]
     weighted = sum(d * w for d, w in zip(digits[:6], IMO_WEIGHTS))
     shaped = imo.rlike(r"^[0-9]{7}$") & (imo != "0000000")
@@ -25,6 +24,18 @@ def imo_is_valid(imo: Column) -> Column:
     return F.coalesce(shaped & check, F.lit(False))
 
 
+def imo_is_valid(imo: Column) -> Column:
+    """True for seven digits, not all zero, whose check digit matches; never null.
+
+    The check reads its argument about twenty times. When ``imo`` is a
+    cleaning expression and the test sits in a filter, Catalyst inlines that
+    expression at every reference (filters get no common-subexpression
+    elimination), so the value is bound once as the element of a one-item
+    array and the check reads the lambda variable instead.
+    """
+    return F.element_at(F.transform(F.array(imo), _check_digit_matches), 1)
+
+
 def mmsi_is_real(mmsi: Column) -> Column:
     """A radio id is real unless it is null or zero."""
     return F.coalesce(mmsi != 0, F.lit(False))

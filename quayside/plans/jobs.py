@@ -489,7 +489,7 @@ def check_layout_job(spark: SparkSession, root: str, target: str | None = None)
     """Store both facts, then confirm their day partitioning and in-file key order."""
     target = target or store.job_folder(spark, root, "layout")
     c = Conformed(spark, root)
-    calls = store.checkpoint(c.calls)
+    calls = c.calls
     facts = {
         "fact_port_call": (voyages.fact_port_call(calls, c.fences), ["unlocode", "vessel_imo"]),
         "fact_voyage_leg": (voyages.voyage_legs(calls, c.fences, c.proforma), ["origin_unlocode", "dest_unlocode", "vessel_imo"]),

@@ -37,10 +37,10 @@ def _store_versioned(df: DataFrame, root: str) -> str:
 def build_conformed(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Raw reports to conformed dimensions, bridge, facts and quality counts.
 
-    Port calls are checkpointed once because both facts read them.
+    Port calls are checkpointed once (by ``Conformed``) because both facts read them.
     """
     c = Conformed(spark, root)
-    calls = store.checkpoint(c.calls)
+    calls = c.calls
     vessels = dimensions.vessel_dimension(c.src.vessel_snapshots, store.read_current(spark, f"{target}/dim_vessel"))
     carriers = dimensions.carrier_dimension(c.src.carriers, store.read_current(spark, f"{target}/dim_carrier"))
     stored = {

@@ -16,6 +16,7 @@ import hashlib
 import re
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,9 +158,18 @@ def write_version(df: DataFrame, root: str, unchanged_if_equal: bool = True) ->
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
+    """Cut lineage with a reliable checkpoint in the shared folder.
+
+    The frame is persisted while it is written: an eager checkpoint runs one
+    job to compute the rows and a second to write them, and without the
+    cache the second would compute them again from the source.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def write_typed_parquet(df: DataFrame, schema: str, path: str, mode: str = "errorifexists") -> None:
