@@ -23,11 +23,54 @@ def _seconds_between(start: F.Column, end: F.Column) -> F.Column:
     return F.timestamp_diff("SECOND", start, end)
 
 
-# Time span of one chunk of a vessel's track for the chunked scans below.
+# Widest time chunk of a vessel's track for the chunked scans below.
 DEFAULT_CHUNK_SECONDS = 86_400
+# Rows one chunk should hold at most on average; busier tracks get narrower chunks.
+DEFAULT_CHUNK_ROWS = 1_000_000
+# Narrowest chunk: report times have minute resolution.
+MIN_CHUNK_SECONDS = 60
 
 
-def detect_stays(tagged: DataFrame, debounce: int = 2, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def _epoch_seconds(ts: F.Column) -> F.Column:
+    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
+def with_track_chunks(df: DataFrame, ts: str, chunk_seconds: int, chunk_rows: int) -> DataFrame:
+    """Add ``_chunk``, the time chunk of each row within its vessel's track.
+
+    A vessel's chunk width is ``chunk_seconds``, narrowed (down to one
+    minute) so that the vessel's rows per chunk average at most
+    ``chunk_rows``. A vessel holding a large share of all rows is then spread
+    over many window partitions, while a quiet vessel keeps few chunks. The
+    scans carry their state across chunk boundaries, so the width changes the
+    partitioning only, never the result. The per-vessel widths are one row
+    per vessel, broadcast after a size check.
+    """
+    epoch = _epoch_seconds(F.col(ts))
+    stats = df.groupBy("vessel_imo").agg(
+        F.count("*").alias("_rows"), (F.max(epoch) - F.min(epoch)).alias("_span")
+    )
+    width = F.least(
+        F.lit(chunk_seconds),
+        F.greatest(
+            F.lit(MIN_CHUNK_SECONDS),
+            F.floor(F.lit(float(chunk_rows)) * (F.col("_span") + F.lit(MIN_CHUNK_SECONDS)) / F.col("_rows")),
+        ),
+    ).cast("long")
+    widths = _small(stats.select("vessel_imo", width.alias("_width")))
+    return (
+        df.join(widths, "vessel_imo")
+        .withColumn("_chunk", F.floor(epoch / F.col("_width")).cast("long"))
+        .drop("_width")
+    )
+
+
+def detect_stays(
+    tagged: DataFrame,
+    debounce: int = 2,
+    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
     """Maximal runs of inside fixes in one fence, per vessel.
 
     Fixes are numbered per vessel by (time, msg_id), outside fixes included.
@@ -36,20 +79,17 @@ def detect_stays(tagged: DataFrame, debounce: int = 2, chunk_seconds: int = DEFA
     Output: ``vessel_imo, stay, unlocode, arrival_ts, departure_ts`` where
     ``stay`` is the number of the stay's first fix.
 
-    The scan is segmented: windows run per (vessel, time chunk), so no task
-    holds a whole track, however many fixes one vessel has. Per-chunk
+    The scan is segmented: windows run per (vessel, time chunk), with chunks
+    narrowed for busy tracks (``with_track_chunks``), so no task holds a
+    whole track, however many fixes one vessel has. Per-chunk
     summaries (fix counts, last inside fix, last stay start) are prefix-
     scanned per vessel in a small table and joined back to carry numbering
     and state across chunk boundaries.
     """
     key = ["vessel_imo", "_chunk"]
-    chunk = F.floor(
-        F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("base_date_time"))
-        / F.lit(chunk_seconds)
-    ).cast("long")
     local = Window.partitionBy(*key).orderBy("base_date_time", "msg_id")
-    numbered = tagged.select(
-        "vessel_imo", "base_date_time", "msg_id", "unlocode", chunk.alias("_chunk")
+    numbered = with_track_chunks(
+        tagged.select("vessel_imo", "base_date_time", "msg_id", "unlocode"), "base_date_time", chunk_seconds, chunk_rows
     ).withColumn("_ln", F.row_number().over(local))
     inside = numbered.where(F.col("unlocode").isNotNull()).select(
         *key, "base_date_time", "msg_id", "unlocode", "_ln",
@@ -110,6 +150,7 @@ def chain_stays(
     min_dwell_hours: float = 1.0,
     reentry_gap_hours: float = 12.0,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Merge stays into calls.
 
@@ -124,11 +165,7 @@ def chain_stays(
     many stays is not scanned by one task.
     """
     key = ["vessel_imo", "_chunk"]
-    chunk = F.floor(
-        F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("arrival_ts"))
-        / F.lit(chunk_seconds)
-    ).cast("long")
-    keyed = stays.withColumn("_chunk", chunk)
+    keyed = with_track_chunks(stays, "arrival_ts", chunk_seconds, chunk_rows)
     local = Window.partitionBy(*key).orderBy("arrival_ts", "stay")
     last_of_chunk = keyed.groupBy(*key).agg(
         F.max_by(F.struct("departure_ts", "unlocode"), F.struct("arrival_ts", "stay")).alias("_last")
@@ -177,10 +214,15 @@ def detect_port_calls(
     min_dwell_hours: float = 1.0,
     reentry_gap_hours: float = 12.0,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Port calls from fence-tagged fixes (``vessel_imo, base_date_time, msg_id, unlocode``)."""
     return chain_stays(
-        detect_stays(tagged, debounce, chunk_seconds), min_dwell_hours, reentry_gap_hours, chunk_seconds
+        detect_stays(tagged, debounce, chunk_seconds, chunk_rows),
+        min_dwell_hours,
+        reentry_gap_hours,
+        chunk_seconds,
+        chunk_rows,
     )
 
 

@@ -18,8 +18,12 @@ def track(spark, fixes, vessel="9074729"):
     return spark.createDataFrame(rows, "msg_id long, vessel_imo string, base_date_time timestamp_ntz, unlocode string")
 
 
-def calls(spark, fixes, chunk_seconds=86_400):
-    out = detect_port_calls(track(spark, fixes), chunk_seconds=chunk_seconds).orderBy("arrival_ts").collect()
+def calls(spark, fixes, chunk_seconds=86_400, chunk_rows=1_000_000):
+    out = (
+        detect_port_calls(track(spark, fixes), chunk_seconds=chunk_seconds, chunk_rows=chunk_rows)
+        .orderBy("arrival_ts")
+        .collect()
+    )
     return [
         (r.unlocode, (r.arrival_ts - T0).total_seconds() / 3600, (r.departure_ts - T0).total_seconds() / 3600)
         for r in out
@@ -107,3 +111,22 @@ def test_matches_sequential_model(spark, steps):
         h += step
         fixes.append((fence, h))
     assert calls(spark, fixes, chunk_seconds=1800) == sequential_calls(fixes)
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["A", "B", None]), st.sampled_from([0.0625, 0.25, 1.0, 3.0, 13.0])),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_narrow_chunks_for_a_busy_track_change_nothing(spark, steps):
+    # One row per chunk on average forces minute-wide chunks, so stays and
+    # chains cross many chunk boundaries.
+    fixes = []
+    h = 0.0
+    for fence, step in steps:
+        h += step
+        fixes.append((fence, h))
+    assert calls(spark, fixes, chunk_rows=1) == sequential_calls(fixes)
