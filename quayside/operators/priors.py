@@ -8,7 +8,7 @@ Items are ordered by (page, pulled_at, position).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Hours of baseline delay spread across the logistics-score range, and its spread.
@@ -113,17 +113,17 @@ def lane_weights(lanes: DataFrame, connectivity: DataFrame, trade: DataFrame) ->
     tmax = trade.agg(F.max("trade_value").alias("_tmax"))
     conn = F.broadcast(connectivity.select("iso3", "lsci"))
     base = lanes.select("lane_key", F.col("o_iso3").alias("origin_iso3"), F.col("d_iso3").alias("dest_iso3"))
-    joined = (
+    looked_up = (
         base.join(conn.select(F.col("iso3").alias("origin_iso3"), F.col("lsci").alias("_co")), "origin_iso3", "left")
         .join(conn.select(F.col("iso3").alias("dest_iso3"), F.col("lsci").alias("_cd")), "dest_iso3", "left")
         .join(trade, ["origin_iso3", "dest_iso3"], "left")
-        # Two single-row aggregates (connectivity and trade maxima).
-        .crossJoin(stats)
-        .crossJoin(tmax)
     )
-    covered = F.max((F.col("_co").isNotNull() | F.col("_cd").isNotNull()).cast("int")).over(
-        Window.partitionBy()
+    coverage = looked_up.agg(
+        F.max((F.col("_co").isNotNull() | F.col("_cd").isNotNull()).cast("int")).alias("_covered")
     )
+    # Three single-row aggregates: connectivity and trade maxima, and coverage.
+    joined = looked_up.crossJoin(stats).crossJoin(tmax).crossJoin(coverage)
+    covered = F.col("_covered")
 
     def norm(x: F.Column, top: F.Column) -> F.Column:
         return F.when(top > 0, F.greatest(x, F.lit(0.0)) / top).otherwise(F.lit(0.0))
