@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import clean_imo, imo_is_valid
+from quayside.operators.sizing import broadcast_if_small
 
 OPEN_END = _dt.date(9999, 12, 31)
 
@@ -252,7 +253,7 @@ def assign_operators(vessels: DataFrame, carriers: DataFrame, seed: int = OPERAT
         vessels.select(F.col("imo").alias("vessel_imo"))
         .distinct()
         .withColumn("_slot", slot)
-        .join(F.broadcast(numbered), "_slot")
+        .join(broadcast_if_small(numbered, rows=n), "_slot")
         .select("vessel_imo", F.col("scac").alias("carrier_scac"), F.lit("synthetic").alias("provenance"))
     )
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import haversine_nm, round_half_up
-from quayside.operators.positions import BROADCAST_ROW_LIMIT
+from quayside.operators.sizing import BROADCAST_ROW_LIMIT
+from quayside.operators.sizing import broadcast_if_small as _small
 
 # Speed used to turn great-circle distance into estimated transit hours.
 SERVICE_SPEED_KNOTS = 18.0
@@ -21,9 +22,6 @@ SERVICE_SPEED_KNOTS = 18.0
 OPEN_SCENARIO = "none"
 
 
-def _small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
-
 
 def lane_network(fences: DataFrame) -> DataFrame:
     """Candidate lanes: every ordered pair of distinct ports with a monitored end.

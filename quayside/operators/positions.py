@@ -23,12 +23,11 @@ from quayside.functions import (
     with_lon_lat,
     wkb_point_usable,
 )
+from quayside.operators.sizing import broadcast_if_small
 
 # Ship type codes of cargo ships (70-79) and tankers (80-89).
 CARGO_AND_TANKER_TYPES = (70, 89)
 
-# Largest side table (rows) this library broadcasts; bigger ones shuffle.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 POSITION_COLUMNS = (
     "mmsi",
@@ -172,11 +171,6 @@ def identity_quality(positions: DataFrame, identity: DataFrame | None = None) ->
     )
 
 
-def _broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger tables are shuffled instead."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def rekey_fixes(positions: DataFrame, identity: DataFrame | None = None) -> DataFrame:
     """Give every usable, timed, real-radio-id message its resolved hull id.
 
@@ -190,7 +184,7 @@ def rekey_fixes(positions: DataFrame, identity: DataFrame | None = None) -> Data
         )
     ).drop("geometry")
     distinct_msgs = usable.dropDuplicates(["msg_id"])
-    ids = _broadcast_if_small(identity.select("mmsi", F.col("imo").alias("vessel_imo")))
+    ids = broadcast_if_small(identity.select("mmsi", F.col("imo").alias("vessel_imo")))
     return distinct_msgs.join(ids, "mmsi").select(
         "msg_id", "vessel_imo", "mmsi", "base_date_time", "lon", "lat"
     )
@@ -258,7 +252,7 @@ def assign_geofence(
     the fixes meet them through one equi-join on the cell (broadcast when the
     cell table is small) and keep their row count.
     """
-    cells = _broadcast_if_small(_fence_cells(fences, radius_nm, cell_deg))
+    cells = broadcast_if_small(_fence_cells(fences, radius_nm, cell_deg))
     tagged = fixes.withColumn("_cell", point_cell(F.col("lat"), F.col("lon"), cell_deg)).join(
         cells, F.col("_cell") == F.col("cell"), "left"
     )
@@ -310,7 +304,7 @@ def landing_slice(
         ).alias("cj"),
     )
     n_lon = int(math.ceil(360.0 / cell_deg))
-    cell_boxes = _broadcast_if_small(
+    cell_boxes = broadcast_if_small(
         cell_boxes.select(
             (F.col("ci") * n_lon + F.pmod(F.col("cj"), F.lit(n_lon))).alias("_cell"),
             "unlocode",

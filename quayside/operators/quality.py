@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import clean_code, clean_imo, imo_is_valid
+from quayside.operators.sizing import broadcast_if_small
 
 # Provenance values a source row may carry.
 ALLOWED_PROVENANCE = ("real", "synthetic")
@@ -92,7 +93,7 @@ def check_orphans(
     events: DataFrame, bookings: DataFrame, schedules: DataFrame, fences: DataFrame, carriers: DataFrame
 ) -> DataFrame:
     """References to missing rows, one row per (kind, subject, ref)."""
-    ports = fences.select(F.col("unlocode").alias("ref"))
+    ports = broadcast_if_small(fences.select(F.col("unlocode").alias("ref")))
     event_booking = (
         events.select(F.col("event_id").alias("subject"), F.col("booking_id").alias("ref"))
         .join(bookings.select(F.col("booking_id").alias("ref")), "ref", "left_anti")
@@ -103,11 +104,11 @@ def check_orphans(
         ends = df.select(F.col(key).alias("subject"), F.col("origin_unlocode").alias("ref")).unionByName(
             df.select(F.col(key).alias("subject"), F.col("dest_unlocode").alias("ref"))
         )
-        return ends.join(F.broadcast(ports), "ref", "left_anti").select(F.lit(kind).alias("kind"), "subject", "ref")
+        return ends.join(ports, "ref", "left_anti").select(F.lit(kind).alias("kind"), "subject", "ref")
 
     booking_carrier = (
         bookings.select(F.col("booking_id").alias("subject"), F.col("carrier_scac").alias("ref"))
-        .join(F.broadcast(carriers.select(F.col("scac").alias("ref")).distinct()), "ref", "left_anti")
+        .join(broadcast_if_small(carriers.select(F.col("scac").alias("ref")).distinct()), "ref", "left_anti")
         .select(F.lit("booking_carrier").alias("kind"), "subject", "ref")
     )
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType
 
 from quayside.functions import round_half_up
+from quayside.operators.sizing import broadcast_if_small
 
 RELIABILITY_COLUMNS = [
     "carrier_scac",
@@ -35,7 +36,7 @@ def eta_reliability(
     ``on_time_low <= delta <= on_time_high``.
     """
     current_vessels = vessels.where("is_current").select(F.col("imo").alias("vessel_imo"))
-    current_carriers = F.broadcast(
+    current_carriers = broadcast_if_small(
         carriers.where("is_current").select(F.col("scac").alias("carrier_scac"), "carrier_name")
     )
     scored = (
@@ -137,7 +138,7 @@ def search_rows(df: DataFrame, term: str = "lines") -> DataFrame:
 
 def dwell_trend(calls: DataFrame, fences: DataFrame) -> DataFrame:
     """Per port and arrival day: calls, mean and maximum turnaround hours (2 dp)."""
-    known = F.broadcast(fences.select("unlocode").distinct())
+    known = broadcast_if_small(fences.select("unlocode").distinct())
     turnaround = F.timestamp_diff("SECOND", F.col("arrival_ts"), F.col("departure_ts")) / F.lit(3600.0)
     return (
         calls.join(known, "unlocode", "left_semi")

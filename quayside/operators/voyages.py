@@ -12,11 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import clean_code, haversine_nm
-from quayside.operators.positions import BROADCAST_ROW_LIMIT
-
-
-def _small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    return F.broadcast(df) if df.count() <= limit else df
+from quayside.operators.sizing import broadcast_if_small as _small
 
 
 def _seconds_between(start: F.Column, end: F.Column) -> F.Column:
@@ -35,16 +31,15 @@ def _epoch_seconds(ts: F.Column) -> F.Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def with_track_chunks(df: DataFrame, ts: str, chunk_seconds: int, chunk_rows: int) -> DataFrame:
-    """Add ``_chunk``, the time chunk of each row within its vessel's track.
+def track_chunk_widths(df: DataFrame, ts: str, chunk_seconds: int, chunk_rows: int) -> DataFrame:
+    """Chunk width in seconds per vessel (``vessel_imo, _width``) for the chunked scans.
 
-    A vessel's chunk width is ``chunk_seconds``, narrowed (down to one
-    minute) so that the vessel's rows per chunk average at most
-    ``chunk_rows``. A vessel holding a large share of all rows is then spread
-    over many window partitions, while a quiet vessel keeps few chunks. The
-    scans carry their state across chunk boundaries, so the width changes the
-    partitioning only, never the result. The per-vessel widths are one row
-    per vessel, broadcast after a size check.
+    A vessel's width is ``chunk_seconds``, narrowed (down to one minute) so
+    that the vessel's rows per chunk average at most ``chunk_rows``. A vessel
+    holding a large share of all rows is then spread over many window
+    partitions, while a quiet vessel keeps few chunks. The scans carry their
+    state across chunk boundaries, so the width changes the partitioning
+    only, never the result.
     """
     epoch = _epoch_seconds(F.col(ts))
     stats = df.groupBy("vessel_imo").agg(
@@ -57,10 +52,19 @@ def with_track_chunks(df: DataFrame, ts: str, chunk_seconds: int, chunk_rows: in
             F.floor(F.lit(float(chunk_rows)) * (F.col("_span") + F.lit(MIN_CHUNK_SECONDS)) / F.col("_rows")),
         ),
     ).cast("long")
-    widths = _small(stats.select("vessel_imo", width.alias("_width")))
+    return stats.select("vessel_imo", width.alias("_width"))
+
+
+def with_track_chunks(df: DataFrame, ts: str, widths: DataFrame) -> DataFrame:
+    """Add ``_chunk``, the time chunk of each row within its vessel's track.
+
+    ``widths`` holds one row per vessel. It is joined without a counting job
+    (which would compute the whole track once more): adaptive execution
+    measures the materialized widths and broadcasts them when they are small.
+    """
     return (
         df.join(widths, "vessel_imo")
-        .withColumn("_chunk", F.floor(epoch / F.col("_width")).cast("long"))
+        .withColumn("_chunk", F.floor(_epoch_seconds(F.col(ts)) / F.col("_width")).cast("long"))
         .drop("_width")
     )
 
@@ -70,6 +74,7 @@ def detect_stays(
     debounce: int = 2,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    widths: DataFrame | None = None,
 ) -> DataFrame:
     """Maximal runs of inside fixes in one fence, per vessel.
 
@@ -80,7 +85,7 @@ def detect_stays(
     ``stay`` is the number of the stay's first fix.
 
     The scan is segmented: windows run per (vessel, time chunk), with chunks
-    narrowed for busy tracks (``with_track_chunks``), so no task holds a
+    narrowed for busy tracks (``track_chunk_widths``), so no task holds a
     whole track, however many fixes one vessel has. Per-chunk
     summaries (fix counts, last inside fix, last stay start) are prefix-
     scanned per vessel in a small table and joined back to carry numbering
@@ -88,9 +93,10 @@ def detect_stays(
     """
     key = ["vessel_imo", "_chunk"]
     local = Window.partitionBy(*key).orderBy("base_date_time", "msg_id")
-    numbered = with_track_chunks(
-        tagged.select("vessel_imo", "base_date_time", "msg_id", "unlocode"), "base_date_time", chunk_seconds, chunk_rows
-    ).withColumn("_ln", F.row_number().over(local))
+    fixes = tagged.select("vessel_imo", "base_date_time", "msg_id", "unlocode")
+    if widths is None:
+        widths = track_chunk_widths(fixes, "base_date_time", chunk_seconds, chunk_rows)
+    numbered = with_track_chunks(fixes, "base_date_time", widths).withColumn("_ln", F.row_number().over(local))
     inside = numbered.where(F.col("unlocode").isNotNull()).select(
         *key, "base_date_time", "msg_id", "unlocode", "_ln",
         F.lag("_ln").over(local).alias("_prev_ln"),
@@ -151,6 +157,7 @@ def chain_stays(
     reentry_gap_hours: float = 12.0,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    widths: DataFrame | None = None,
 ) -> DataFrame:
     """Merge stays into calls.
 
@@ -165,7 +172,9 @@ def chain_stays(
     many stays is not scanned by one task.
     """
     key = ["vessel_imo", "_chunk"]
-    keyed = with_track_chunks(stays, "arrival_ts", chunk_seconds, chunk_rows)
+    if widths is None:
+        widths = track_chunk_widths(stays, "arrival_ts", chunk_seconds, chunk_rows)
+    keyed = with_track_chunks(stays, "arrival_ts", widths)
     local = Window.partitionBy(*key).orderBy("arrival_ts", "stay")
     last_of_chunk = keyed.groupBy(*key).agg(
         F.max_by(F.struct("departure_ts", "unlocode"), F.struct("arrival_ts", "stay")).alias("_last")
@@ -216,13 +225,19 @@ def detect_port_calls(
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
-    """Port calls from fence-tagged fixes (``vessel_imo, base_date_time, msg_id, unlocode``)."""
+    """Port calls from fence-tagged fixes (``vessel_imo, base_date_time, msg_id, unlocode``).
+
+    Both scans share the chunk widths sized on the fixes: a vessel has no
+    more stays than fixes, so a chunk of stays is never larger.
+    """
+    widths = track_chunk_widths(tagged, "base_date_time", chunk_seconds, chunk_rows)
     return chain_stays(
-        detect_stays(tagged, debounce, chunk_seconds, chunk_rows),
+        detect_stays(tagged, debounce, chunk_seconds, chunk_rows, widths),
         min_dwell_hours,
         reentry_gap_hours,
         chunk_seconds,
         chunk_rows,
+        widths,
     )
 
 
