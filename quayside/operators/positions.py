@@ -390,6 +390,16 @@ SELECT mmsi, imo, fixes, candidates FROM (
 ) WHERE rn = 1
 """
 
+IDENTITY_DEFECT_COUNTS_SQL = f"""
+WITH ids AS ({_CLEAN_IDS_SQL}),
+ident AS ({RESOLVED_IDENTITY_SQL})
+SELECT
+  (SELECT count(*) FROM ident WHERE candidates > 1) AS collisions,
+  (SELECT count(*) FROM (SELECT mmsi FROM ids WHERE mmsi_real GROUP BY mmsi HAVING NOT bool_or(imo_valid))) AS dropped,
+  (SELECT count(DISTINCT imo) FROM ident) AS resolved_vessels,
+  (SELECT count(*) FROM ids WHERE imo IS NOT NULL AND NOT imo_valid) AS invalid_imo_rows
+"""
+
 LATEST_REPORT_DATE_SQL = """
 SELECT CAST(max(base_date_time) AS DATE) AS run_date FROM ais_positions
 """

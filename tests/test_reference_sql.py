@@ -16,6 +16,7 @@ CASES = {
     "thin_positions": (jobs.thin_positions_job, positions.FIRST_REPORT_PER_BUCKET_SQL),
     "clean_vessel_ids": (jobs.clean_vessel_ids_job, positions.CLEANED_VESSEL_IDS_SQL),
     "resolve_identity": (jobs.resolve_identity_job, positions.RESOLVED_IDENTITY_SQL),
+    "identity_quality": (jobs.identity_quality_job, positions.IDENTITY_DEFECT_COUNTS_SQL),
     "run_date": (jobs.run_date_job, positions.LATEST_REPORT_DATE_SQL),
     "port_fences": (jobs.port_fences_job, ports.PORT_CENTRES_SQL),
     "check_centroids": (jobs.check_centroids_job, ports.CENTRES_OUTSIDE_BOX_SQL),
