@@ -222,3 +222,31 @@ PROVENANCE_COUNTS_SQL = "\nUNION ALL\n".join(
 FROM {t}"""
     for t in ("schedules", "bookings", "container_events", "carriers")
 )
+
+
+def _orphan_references_sql() -> str:
+    from quayside.operators.ports import PORT_CENTRES_SQL
+
+    def port_refs(table: str, key: str, kind: str) -> str:
+        return f"""
+SELECT '{kind}' AS kind, subject, ref FROM (
+  SELECT {key} AS subject, origin_unlocode AS ref FROM {table}
+  UNION ALL SELECT {key} AS subject, dest_unlocode AS ref FROM {table}
+) x WHERE NOT EXISTS (SELECT 1 FROM ports p WHERE p.unlocode = x.ref)"""
+
+    return f"""
+WITH ports AS (SELECT unlocode FROM ({PORT_CENTRES_SQL}))
+SELECT DISTINCT kind, subject, ref FROM (
+  SELECT 'event_booking' AS kind, CAST(event_id AS VARCHAR) AS subject, booking_id AS ref FROM container_events e
+  WHERE NOT EXISTS (SELECT 1 FROM bookings b WHERE b.booking_id = e.booking_id)
+  UNION ALL {port_refs("bookings", "booking_id", "booking_port")}
+  UNION ALL {port_refs("schedules", "service_id", "schedule_port")}
+  UNION ALL
+  SELECT 'booking_carrier' AS kind, booking_id AS subject, carrier_scac AS ref FROM bookings b
+  WHERE NOT EXISTS (SELECT 1 FROM carriers c WHERE c.scac = b.carrier_scac)
+)
+"""
+
+
+# Reference SQL (DuckDB, source tables as views): references to missing rows.
+ORPHAN_REFERENCES_SQL = _orphan_references_sql()

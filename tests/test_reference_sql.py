@@ -25,6 +25,7 @@ CASES = {
     "dim_port": (jobs.dim_port_job, dimensions.PORT_DIMENSION_SQL),
     "dim_lane": (jobs.dim_lane_job, dimensions.LANE_DIMENSION_SQL),
     "check_provenance": (jobs.check_provenance_job, quality.PROVENANCE_COUNTS_SQL),
+    "check_orphans": (jobs.check_orphans_job, quality.ORPHAN_REFERENCES_SQL),
     "lane_chokepoints": (jobs.lane_chokepoints_job, network.LANE_CHOKEPOINTS_SQL),
     "chokepoint_share": (jobs.chokepoint_share_job, network.CHOKEPOINT_SHARE_SQL),
     "closed_lanes": (jobs.closed_lanes_job, network.CLOSED_LANES_SQL),
