@@ -262,3 +262,40 @@ WITH s AS ({COUNTRY_SCORES_SQL}), m AS (SELECT max(lpi) AS hi, min(lpi) AS lo FR
 SELECT iso3, CASE WHEN hi = lo THEN 36.0 ELSE 72.0 * (hi - lpi) / (hi - lo) END AS median_delay_hours, CAST(0.5 AS DOUBLE) AS sigma
 FROM s, m
 """
+
+
+def _lane_weights_sql() -> str:
+    from quayside.operators.ports import PORT_CENTRES_SQL
+    from quayside.operators.voyages import LANE_PROFORMA_ROWS_SQL
+
+    return f"""
+WITH ends AS (
+  SELECT p.unlocode, c.iso3 FROM ({PORT_CENTRES_SQL}) p LEFT JOIN countries c ON c.iso2 = p.country_iso2
+),
+lanes AS (
+  SELECT l.lane_key, o.iso3 AS origin_iso3, d.iso3 AS dest_iso3
+  FROM ({LANE_PROFORMA_ROWS_SQL}) l
+  JOIN ends o ON o.unlocode = l.origin_unlocode
+  JOIN ends d ON d.unlocode = l.dest_unlocode
+),
+conn AS ({LATEST_CONNECTIVITY_SQL}),
+trade AS ({TRADE_MATRIX_SQL}),
+cstats AS (SELECT max(lsci) AS cmax, avg(lsci) AS cmean FROM conn),
+tstats AS (SELECT max(trade_value) AS tmax FROM trade),
+j AS (
+  SELECT l.lane_key, l.origin_iso3, l.dest_iso3, co.lsci AS co, cd.lsci AS cd, t.trade_value
+  FROM lanes l
+  LEFT JOIN conn co ON co.iso3 = l.origin_iso3
+  LEFT JOIN conn cd ON cd.iso3 = l.dest_iso3
+  LEFT JOIN trade t ON t.origin_iso3 = l.origin_iso3 AND t.dest_iso3 = l.dest_iso3
+)
+SELECT lane_key, origin_iso3, dest_iso3,
+  (CASE WHEN cmax > 0 THEN greatest(coalesce(co, cmean), 0) / cmax ELSE 0 END)
+  * (CASE WHEN cmax > 0 THEN greatest(coalesce(cd, cmean), 0) / cmax ELSE 0 END)
+  * (CASE WHEN tmax > 0 THEN greatest(coalesce(trade_value, 0), 0) / tmax ELSE 0 END) AS weight
+FROM j, cstats, tstats
+"""
+
+
+# Reference SQL (DuckDB, source tables as views): lane weights from connectivity and trade.
+LANE_WEIGHTS_SQL = _lane_weights_sql()

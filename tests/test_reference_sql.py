@@ -35,6 +35,7 @@ CASES = {
     "latest_connectivity": (jobs.latest_connectivity_job, priors.LATEST_CONNECTIVITY_SQL),
     "trade_matrix": (jobs.trade_matrix_job, priors.TRADE_MATRIX_SQL),
     "delay_baseline": (jobs.delay_baseline_job, priors.DELAY_BASELINE_SQL),
+    "lane_weights": (jobs.lane_weights_job, priors.LANE_WEIGHTS_SQL),
 }
 
 
