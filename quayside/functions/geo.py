@@ -88,11 +88,12 @@ def with_lon_lat(df: DataFrame, geometry: str = "geometry", screened: bool = Fal
 
 
 def haversine_nm(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in nautical miles between two points in degrees."""
+    """Great-circle distance in nautical miles between two points in degrees; null if a coordinate is."""
     dlat = F.radians(lat2 - lat1)
     dlon = F.radians(lon2 - lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(
         F.sin(dlon / 2), 2
     )
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    # least and greatest skip nulls, so an unknown coordinate is kept apart.
+    a = F.when(a.isNotNull(), F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0)))
     return F.lit(2 * EARTH_RADIUS_NM) * F.asin(F.sqrt(a))

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from quayside.functions import clean_imo, imo_is_valid
 from quayside.operators.sizing import broadcast_if_small
+from quayside.sources.store import checkpoint
 
 OPEN_END = _dt.date(9999, 12, 31)
 
 # Seed of the operator draw: a vessel's carrier is a hash of this seed and its IMO.
-OPERATOR_SEED = 20240614
+OPERATOR_SEED = 7_393_913
 
 
 def _trim(c: F.Column) -> F.Column:
@@ -31,12 +32,12 @@ def _trim(c: F.Column) -> F.Column:
 def assign_surrogate(df: DataFrame, order_cols: list[str], name: str = "surrogate_key", start: int = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_cols`` order, with no gaps.
 
-    Rows are range-partitioned and sorted on the keys; each row's id within
-    its partition comes from ``monotonically_increasing_id`` and the
-    partitions' row counts are prefix-summed in a tiny side table, so no
-    single task sees every row.
+    Rows are range-partitioned and sorted on the keys, and each gets its id
+    within its partition. That result is stored once: partition counts and
+    final numbers must come from one and the same cut of the table. The counts
+    are prefix-summed in a tiny side table, so no single task sees every row.
     """
-    ranged = (
+    ranged = checkpoint(
         df.repartitionByRange(*order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -113,7 +114,7 @@ def clean_carrier_snapshots(carriers: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected_empty.unionByName(conflicting)
 
 
-def scd2_history(rows: DataFrame, key: str, attr: str, provenance: F.Column | None = None) -> DataFrame:
+def scd2_history(rows: DataFrame, key: str, attr: str) -> DataFrame:
     """Closed-form versioned dimension from snapshot rows (one per key and date).
 
     Equivalent to applying the snapshots in date order: a key opens a version
@@ -125,13 +126,12 @@ def scd2_history(rows: DataFrame, key: str, attr: str, provenance: F.Column | No
     prev = F.lag("row_hash").over(w)
     starts = hashed.withColumn("_start", prev.isNull() | (prev != F.col("row_hash"))).where("_start")
     wv = Window.partitionBy(key).orderBy("effective_from")
-    prov = provenance if provenance is not None else F.col("provenance")
     versions = starts.select(
         key,
         attr,
         F.col("snapshot_date").alias("effective_from"),
         "row_hash",
-        prov.alias("provenance"),
+        "provenance",
     ).withColumn("_next", F.lead("effective_from").over(wv))
     return versions.select(
         key,
@@ -144,20 +144,25 @@ def scd2_history(rows: DataFrame, key: str, attr: str, provenance: F.Column | No
     )
 
 
-def with_stable_surrogates(history: DataFrame, key: str, existing: DataFrame | None) -> DataFrame:
-    """Give versions surrogate keys, reusing those of versions already stored.
+def maintained_history(
+    snapshots: DataFrame, key: str, attr: str, existing: DataFrame | None
+) -> DataFrame:
+    """Bring a stored versioned dimension up to date with ``snapshots`` (``key, attr, snapshot_date, provenance``).
 
-    New versions are numbered after the stored maximum in (key, effective_from)
-    order, so keys stay unique across reruns and new snapshots.
+    Without a stored table the whole history is built at once. Otherwise only
+    snapshots later than its newest version are applied, in date order: stored
+    versions and their surrogate keys stay, whether or not their snapshots are
+    still in the input. A snapshot that was applied before without a change
+    changes nothing now either.
     """
-    if existing is None:
-        return assign_surrogate(history, [key, "effective_from"])
-    known = existing.select(key, "effective_from", F.col("surrogate_key").alias("_old"))
-    joined = history.join(known, [key, "effective_from"], "left")
-    top = existing.agg(F.max("surrogate_key")).first()[0] or 0
-    kept = joined.where(F.col("_old").isNotNull()).withColumn("surrogate_key", F.col("_old")).drop("_old")
-    fresh = assign_surrogate(joined.where(F.col("_old").isNull()).drop("_old"), [key, "effective_from"], start=top + 1)
-    return kept.unionByName(fresh)
+    newest = existing.agg(F.max("effective_from")).first()[0] if existing is not None else None
+    if newest is None:
+        return assign_surrogate(scd2_history(snapshots, key, attr), [key, "effective_from"])
+    new = snapshots.where(F.col("snapshot_date") > F.lit(newest))
+    for row in new.select("snapshot_date").distinct().orderBy("snapshot_date").collect():
+        day = new.where(F.col("snapshot_date") == F.lit(row["snapshot_date"]))
+        existing = checkpoint(scd2_apply(existing, day, key, attr, row["snapshot_date"]))
+    return existing
 
 
 def scd2_apply(existing: DataFrame, snapshot: DataFrame, key: str, attr: str, run_date) -> DataFrame:
@@ -205,17 +210,16 @@ CARRIER_COLUMNS = ["scac", "carrier_name", "surrogate_key", "effective_from", "e
 
 
 def vessel_dimension(snapshots: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Versioned vessel dimension from all registry snapshots, in date order."""
+    """Versioned vessel dimension: registry snapshots applied to the stored table, if any, in date order."""
     accepted, _ = clean_vessel_snapshots(snapshots)
-    history = scd2_history(accepted, "imo", "vessel_name", F.lit("real"))
-    return with_stable_surrogates(history, "imo", existing).select(*VESSEL_COLUMNS)
+    registered = accepted.withColumn("provenance", F.lit("real"))
+    return maintained_history(registered, "imo", "vessel_name", existing).select(*VESSEL_COLUMNS)
 
 
 def carrier_dimension(carriers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Versioned carrier dimension from all carrier-list snapshots, in date order."""
+    """Versioned carrier dimension: carrier-list snapshots applied to the stored table, if any, in date order."""
     accepted, _ = clean_carrier_snapshots(carriers)
-    history = scd2_history(accepted, "scac", "carrier_name")
-    return with_stable_surrogates(history, "scac", existing).select(*CARRIER_COLUMNS)
+    return maintained_history(accepted, "scac", "carrier_name", existing).select(*CARRIER_COLUMNS)
 
 
 def dim_port(fences: DataFrame) -> DataFrame:

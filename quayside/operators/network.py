@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import haversine_nm, round_half_up
-from quayside.operators.sizing import BROADCAST_ROW_LIMIT
+from quayside.operators.sizing import broadcast_if_small
 from quayside.operators.sizing import broadcast_if_small as _small
 
 # Speed used to turn great-circle distance into estimated transit hours.
@@ -155,15 +155,12 @@ def scenarios(chokepoints: DataFrame) -> DataFrame:
 def scenario_edges(edges: DataFrame, lane_cp: DataFrame, scenario_keys: DataFrame) -> DataFrame:
     """Open edges per scenario: every edge except those its closure disables.
 
-    The scenario list is one row per chokepoint plus the open network; it is
-    counted and broadcast, and each edge is repeated once per scenario.
+    Each edge is repeated once per scenario. A key that no lane passes, known
+    or not, disables nothing.
     """
-    n = scenario_keys.count()
-    if n > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"too many closure scenarios to run together: {n}")
     disabled = lane_cp.select(F.col("chokepoint_key").alias("closed"), "lane_key")
     return (
-        edges.crossJoin(F.broadcast(scenario_keys))
+        edges.crossJoin(broadcast_if_small(scenario_keys))
         .join(disabled, ["closed", "lane_key"], "left_anti")
     )
 

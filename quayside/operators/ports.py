@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,8 +84,8 @@ def bbox_centroids(port_index: DataFrame) -> DataFrame:
 def check_centroids(port_index: DataFrame) -> DataFrame:
     """Ports whose listed coordinates fall outside their own monitoring box."""
     latest = latest_port_records(port_index).where(_box_present())
-    lat = _parse_coordinate(F.col("latitude"), float("inf"))
-    lon = _parse_coordinate(F.col("longitude"), float("inf"))
+    lat = _parse_coordinate(F.col("latitude"), sys.float_info.max)
+    lon = _parse_coordinate(F.col("longitude"), sys.float_info.max)
     return (
         latest.select("unlocode", lat.alias("lat"), lon.alias("lon"), *_BOX)
         .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())

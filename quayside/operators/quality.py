@@ -85,10 +85,6 @@ def check_key_coverage(
     return vessel.unionByName(ports).unionByName(unknown).unionByName(unused)
 
 
-def check_centroid_violations(violations: DataFrame) -> DataFrame:
-    return violations
-
-
 def check_orphans(
     events: DataFrame, bookings: DataFrame, schedules: DataFrame, fences: DataFrame, carriers: DataFrame
 ) -> DataFrame:

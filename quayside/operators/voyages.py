@@ -366,7 +366,7 @@ def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2}))"
         f" * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
     )
-    return f"2 * 3440.065 * asin(sqrt(least(greatest({a}, 0.0), 1.0)))"
+    return f"CASE WHEN {a} IS NOT NULL THEN 2 * 3440.065 * asin(sqrt(least(greatest({a}, 0.0), 1.0))) END"
 
 
 def _lane_distances_sql() -> str:

@@ -293,18 +293,16 @@ def rank_chokepoints_job(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_coordinates_job(spark: SparkSession, root: str) -> DataFrame:
     r = Routes(spark, root)
-    reach = r.reachability.where(F.col("closed") == "none")
-    keys = (
-        r.closure_matrix().select(F.col("chokepoint").alias("key"))
-        .unionByName(reach.select(F.col("origin").alias("key")))
-        .unionByName(reach.select(F.explode("reachable").alias("key")))
-    )
+    # Every port is an origin of the open network, so no graph search is needed to list them.
+    keys = r.lane_cp.select(F.col("chokepoint_key").alias("key")).unionByName(
+        r.conformed.fences.select(F.col("unlocode").alias("key"))
+    ).distinct()
     return network.enrich_coordinates(keys, r.src.chokepoints, r.conformed.fences)
 
 
 def affected_ports_job(spark: SparkSession, root: str) -> DataFrame:
     r = Routes(spark, root)
-    return network.affected_ports(r.closed_lanes, r.edges, r.default_endpoints, r.conformed.fences)
+    return network.affected_ports(r.closed_lanes, r.edges, r.endpoints(), r.conformed.fences)
 
 
 def write_criticality_scores_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -351,8 +349,9 @@ def land_position_slice_job(
     target = target or store.job_folder(spark, root, "position_slice")
     fixes = scan_positions(spark, table_path(root, "ais_positions"), start, end)
     boxes = ports.port_boxes(Tables(spark, root).port_index)
-    store.land_once(positions.landing_slice(fixes, boxes), target)
-    return spark.read.parquet(target)
+    landed = positions.landing_slice(fixes, boxes)
+    store.land_once(landed, target)
+    return store.read_landed(spark, target, landed.schema)
 
 
 def land_position_slice_report(
@@ -371,7 +370,7 @@ def ingest_bookings_job(spark: SparkSession, root: str, target: str | None = Non
     good, bad = ingest.clean_bookings(Tables(spark, root).bookings)
     store.land_once(good, f"{target}/landed")
     bad.write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/landed")
+    return store.read_landed(spark, f"{target}/landed", good.schema)
 
 
 def ingest_container_events_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -384,7 +383,7 @@ def ingest_container_events_job(spark: SparkSession, root: str, target: str | No
     ingest.reason_counts(spark.read.parquet(f"{target}/quarantine")).write.mode("overwrite").parquet(
         f"{target}/reasons"
     )
-    return spark.read.parquet(f"{target}/landed")
+    return store.read_landed(spark, f"{target}/landed", good.schema)
 
 
 def stream_thin_positions_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

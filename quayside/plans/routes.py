@@ -51,39 +51,31 @@ class Routes:
     def scenarios(self) -> DataFrame:
         return store.checkpoint(network.scenarios(self.src.chokepoints))
 
+    @cached_property
+    def weighted_edges(self) -> DataFrame:
+        return self.edges.select("lane_key", "src", "dst", to_cents(F.col("transit_time_hours")).alias("cost"))
+
     @cached_property
     def open_edges(self) -> DataFrame:
         """Weighted open edges per scenario: ``closed, lane_key, src, dst, cost``."""
-        weighted = self.edges.select("lane_key", "src", "dst", to_cents(F.col("transit_time_hours")).alias("cost"))
-        return store.checkpoint(network.scenario_edges(weighted, self.lane_cp, self.scenarios))
+        return store.checkpoint(network.scenario_edges(self.weighted_edges, self.lane_cp, self.scenarios))
 
     def edges_for(self, closed: DataFrame) -> DataFrame:
-        return self.open_edges.join(F.broadcast(closed.select("closed").distinct()), "closed", "left_semi")
-
-    @cached_property
-    def default_endpoints(self) -> DataFrame:
-        """One row ``origin, dest``: most outgoing edges, then other port with most incoming."""
-        out_deg = self.edges.groupBy(F.col("src").alias("origin")).agg(F.count("*").alias("_n"))
-        origin = out_deg.orderBy(F.col("_n").desc(), F.col("origin").asc()).limit(1).select("origin")
-        in_deg = self.edges.groupBy(F.col("dst").alias("dest")).agg(F.count("*").alias("_n"))
-        dest = (
-            in_deg.join(F.broadcast(origin), F.col("dest") == F.col("origin"), "left_anti")
-            .orderBy(F.col("_n").desc(), F.col("dest").asc())
-            .limit(1)
-            .select("dest")
-        )
-        # Two single-row results placed side by side.
-        return store.checkpoint(origin.crossJoin(dest))
-
-    def endpoints(self, origin: str | None, dest: str | None) -> DataFrame:
-        if origin is not None and dest is not None:
-            return self.spark.createDataFrame([(origin, dest)], "origin string, dest string")
-        d = self.default_endpoints
-        if origin is not None:
-            d = d.withColumn("origin", F.lit(origin))
-        if dest is not None:
-            d = d.withColumn("dest", F.lit(dest))
-        return d
+        """Open edges under each requested closure; an unknown key closes nothing."""
+        return network.scenario_edges(self.weighted_edges, self.lane_cp, closed.select("closed").distinct())
+
+    def busiest_port(self, side: str, other: str | None = None) -> str | None:
+        """The port with most edges at ``side`` (``src`` or ``dst``), ties to the smallest code, never ``other``."""
+        ends = self.edges if other is None else self.edges.where(F.col(side) != F.lit(other))
+        row = ends.groupBy(side).count().orderBy(F.col("count").desc(), side).first()
+        return row[side] if row else None
+
+    def endpoints(self, origin: str | None = None, dest: str | None = None) -> DataFrame:
+        """One row ``origin, dest``. Defaults: most outgoing edges, then another port with most incoming."""
+        origin = self.busiest_port("src", dest) if origin is None else origin
+        dest = self.busiest_port("dst", origin) if dest is None else dest
+        ends = [] if origin is None or dest is None else [(origin, dest)]
+        return self.spark.createDataFrame(ends, "origin string, dest string")
 
     def requests(self, closed: DataFrame, origin: str | None = None, dest: str | None = None) -> DataFrame:
         """Path requests: every scenario in ``closed`` with the chosen endpoints."""

@@ -12,13 +12,16 @@ Tables are plain Parquet folders. Three write disciplines cover every job:
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import re
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -42,8 +45,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, root: str, name: str) -> str:
-    """Output folder of job ``name`` over input tables at ``root``, per application."""
+    """Output folder of job ``name`` over input tables at ``root``.
+
+    Below the folder named by ``spark.quayside.tables`` tables outlive the
+    session, and later sessions continue them. Without that setting each
+    application works in a folder of its own under the shared folder.
+    """
     digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    lasting = spark.conf.get("spark.quayside.tables", None)
+    if lasting:
+        return f"{lasting.rstrip('/')}/{digest}/{name}"
     app = re.sub(r"[^A-Za-z0-9_-]", "_", spark.sparkContext.applicationId)
     return f"{shared_dir(spark)}/quayside/{app}/{digest}/{name}"
 
@@ -72,27 +83,54 @@ def existing_partitions(spark: SparkSession, path: str, column: str = "dt") -> l
     return sorted(n[len(prefix):] for n in list_children(spark, path) if n.startswith(prefix))
 
 
+def _days_seen(bitmap: bytes | None) -> set[str]:
+    """ISO dates of the set positions of a bitmap over days since 1970-01-01."""
+    start = datetime.date(1970, 1, 1)
+    return {
+        (start + datetime.timedelta(days=8 * i + bit)).isoformat()
+        for i, byte in enumerate(bitmap or b"")
+        for bit in range(8)
+        if byte >> bit & 1
+    }
+
+
 def land_once(df: DataFrame, path: str, column: str = "dt") -> DataFrame:
-    """Append the ``column`` partitions of ``df`` that ``path`` does not hold yet.
+    """Add the days of ``df`` (date column ``column``) that ``path`` does not hold yet.
 
-    Returns one row with ``landed`` and ``skipped`` partition counts. A rerun
-    over the same input lands nothing.
+    New days are written to a side folder, grouped by day, and moved in one by
+    one when complete, so a failed run leaves no half-written day behind. The
+    input is computed once; its days are noted while it is written (a run that
+    finds nothing new reads the days again). Returns one
+    row with ``landed`` and ``skipped`` day counts. A rerun lands nothing.
     """
     spark = df.sparkSession
-    present = existing_partitions(spark, path, column)
-    present_df = spark.createDataFrame([(v,) for v in present], f"{column} string")
-    days = df.select(F.col(column).cast("string").alias(column)).distinct()
-    new_days = days.join(F.broadcast(present_df), column, "left_anti")
-    to_write = df.join(
-        F.broadcast(present_df).withColumnRenamed(column, "_present"),
-        F.col(column).cast("string") == F.col("_present"),
-        "left_anti",
-    )
-    n_new = new_days.count()
-    if n_new:
-        to_write.write.mode("append").partitionBy(column).parquet(path)
-    total = days.count()
-    return spark.createDataFrame([(n_new, total - n_new)], "landed bigint, skipped bigint")
+    present = set(existing_partitions(spark, path, column))
+    seen = Observation()
+    # A bitmap holds 32,768 days, up to the year 2059.
+    noted = df.observe(seen, F.bitmap_construct_agg(F.unix_date(column).cast("long")).alias("days"))
+    new = noted.where(~F.col(column).cast("string").isin(sorted(present))) if present else noted
+    incoming = f"{path}/_incoming-{uuid.uuid4().hex}"
+    new.where(F.col(column).isNotNull()).hint("rebalance", column).write.partitionBy(column).parquet(incoming)
+    fs, side = _fs(spark, incoming)
+    landed = existing_partitions(spark, incoming, column)
+    for day in landed:
+        moved = fs.rename(_fs(spark, f"{incoming}/{column}={day}")[1], _fs(spark, f"{path}/{column}={day}")[1])
+        if not moved:
+            raise OSError(f"could not move {column}={day} to {path}")
+    fs.delete(side, True)
+    if landed:
+        skipped = len(_days_seen(seen.get["days"]) - set(landed))
+    else:
+        # Spark drops the notes of a query that turns out empty; then every day was there already.
+        skipped = df.where(F.col(column).isNotNull()).select(column).distinct().count()
+    return spark.createDataFrame([(len(landed), skipped)], "landed bigint, skipped bigint")
+
+
+def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The days landed at ``path``; an empty table of ``schema`` if there are none."""
+    if not existing_partitions(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
 
 
 def overwrite_days(

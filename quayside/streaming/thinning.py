@@ -1,12 +1,11 @@
 """Position thinning as a Structured Streaming job.
 
-Reports arrive as files. Each micro-batch updates a keyed aggregate that
-keeps, per (radio id, five-minute bucket), the report with the smallest
-msg_id; late reports count like any other, so there is no watermark and the
-state holds one row per key. Updated keys of each batch are written to a
-folder named by the batch id, replacing it on replay, so a restart from the
-checkpoint neither loses nor repeats output. The final table is the
-per-key minimum over all batch outputs.
+Reports arrive as files. Each micro-batch is thinned on its own, to the report
+with the smallest msg_id per (radio id, five-minute bucket), and written to a
+folder named by the batch id, replacing it on replay; a restart from the
+checkpoint neither loses nor repeats output. No state is kept between batches:
+the final table is the per-key minimum over all batch outputs, so late reports
+count like any other.
 """
 
 from __future__ import annotations
@@ -20,11 +19,11 @@ from quayside.sources.schemas import SOURCE_SCHEMAS
 THINNED_COLUMNS = ["mmsi", "bucket", *[c for c in POSITION_COLUMNS if c != "mmsi"]]
 
 
-def thinned_stream(stream: DataFrame, width_seconds: int = 300) -> DataFrame:
-    """The streaming aggregate: smallest msg_id per (mmsi, bucket), timed rows only."""
+def thinned_batch(batch: DataFrame, width_seconds: int = 300) -> DataFrame:
+    """The report with the smallest msg_id per (mmsi, bucket), timed rows only."""
     rest = [c for c in POSITION_COLUMNS if c != "mmsi"]
     return (
-        stream.where(F.col("base_date_time").isNotNull())
+        batch.where(F.col("base_date_time").isNotNull())
         .withColumn("bucket", time_bucket(F.col("base_date_time"), width_seconds))
         .groupBy("mmsi", "bucket")
         .agg(F.min_by(F.struct(*rest), F.col("msg_id")).alias("r"))
@@ -59,14 +58,12 @@ def run_stream_thinning(
     else:
         # A table stored as one file: watch its folder for that file name only.
         stream = reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
-    thinned = thinned_stream(stream, width_seconds)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id:012d}")
+        thinned_batch(batch, width_seconds).write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id:012d}")
 
     query = (
-        thinned.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()

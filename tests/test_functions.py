@@ -36,16 +36,16 @@ def test_wkb_unusable_geometry_gives_null(spark):
 @pytest.mark.parametrize(
     "raw,clean,valid",
     [
-        ("9074729", "9074729", True),
-        ("  9074729 ", "9074729", True),
-        ("IMO9074729", "9074729", True),
-        ("imo 9074729", "9074729", True),
-        ("9074720", "9074720", False),
-        ("123456", "123456", False),
-        ("ABCDEFG", "ABCDEFG", False),
-        ("0000000", "0000000", False),
-        ("", None, False),
-        ("   ", None, False),
+        # Weights 7 to 2 over the first six digits give the last one.
+        ("8123456", "8123456", True),
+        ("\t7654329  ", "7654329", True),
+        ("IMO8123456", "8123456", True),
+        ("Imo 7654329", "7654329", True),
+        ("8123457", "8123457", False),
+        ("81234", "81234", False),
+        ("HARBOUR", "HARBOUR", False),
+        ("1111111", "1111111", False),
+        (" \t ", None, False),
         (None, None, False),
     ],
 )

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import ingest
@@ -43,6 +44,35 @@ def test_land_once_lands_nothing_on_rerun(spark, scratch):
     assert spark.read.parquet(f"{scratch}/t").count() == 3
 
 
+def test_landing_nothing_gives_an_empty_table(spark, scratch):
+    none = spark.createDataFrame([], "x int, dt date")
+    assert tuple(store.land_once(none, f"{scratch}/none").first()) == (0, 0)
+    landed = store.read_landed(spark, f"{scratch}/none", none.schema)
+    assert landed.count() == 0 and landed.columns == ["x", "dt"]
+
+
+def test_a_failed_landing_leaves_no_day_behind(spark, scratch):
+    df = spark.range(100).select(
+        F.when(F.col("id") == 99, F.raise_error(F.lit("broken row"))).otherwise(F.col("id")).cast("int").alias("x"),
+        F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 3).cast("int")).alias("dt"),
+    )
+    with pytest.raises(Exception, match="broken row"):
+        store.land_once(df, f"{scratch}/t")
+    assert store.existing_partitions(spark, f"{scratch}/t") == []
+    assert store.land_once(df.where("dt < '2024-01-03'").select(F.lit(1).alias("x"), "dt"), f"{scratch}/t").first().landed == 2
+
+
+def test_named_table_folder_outlives_the_application(spark, scratch):
+    assert spark.sparkContext.applicationId in store.job_folder(spark, "/in", "t")
+    spark.conf.set("spark.quayside.tables", scratch)
+    try:
+        assert store.job_folder(spark, "/in/", "t") == store.job_folder(spark, "/in", "t")
+        assert store.job_folder(spark, "/in", "t").startswith(scratch)
+        assert spark.sparkContext.applicationId not in store.job_folder(spark, "/in", "t")
+    finally:
+        spark.conf.unset("spark.quayside.tables")
+
+
 def test_write_version_is_idempotent(spark, scratch):
     df = spark.createDataFrame([(1, "a"), (2, None)], "x int, y string")
     v1 = store.write_version(df, f"{scratch}/v")
@@ -62,8 +92,6 @@ def test_upsert_keeps_unsupplied_columns_and_supplied_nulls(spark):
 
 
 def test_typed_parquet_rejects_missing_columns(spark, scratch):
-    import pytest
-
     df = spark.createDataFrame([(1, "2")], "a int, b string")
     store.write_typed_parquet(df, "b int, a long", f"{scratch}/ok")
     assert spark.read.parquet(f"{scratch}/ok").dtypes == [("b", "int"), ("a", "bigint")]

@@ -10,7 +10,7 @@ from quayside.operators.voyages import detect_port_calls
 T0 = dt.datetime(2024, 1, 1)
 
 
-def track(spark, fixes, vessel="9074729"):
+def track(spark, fixes, vessel="8123456"):
     rows = [
         (i + 1, vessel, T0 + dt.timedelta(hours=h), fence)
         for i, (fence, h) in enumerate(fixes)
@@ -38,31 +38,31 @@ def parse(text):
     return out
 
 
-CASES = [
-    ("A0 A0.5 A1 A2 x3 x4", [("A", 0, 2)]),
-    ("x0 A1 A1.25 x2 x3", []),
-    ("A0 A0.5 x1 A1.5 A2 x3 x4", [("A", 0, 2)]),
-    ("A0 A1 x2 x3 A4 A5 x8 x9", [("A", 0, 5)]),
-    ("A0 A2 B10 B12 x20 x21", [("A", 0, 2), ("B", 10, 12)]),
-    ("A0 A1 A9 A10 x20 x21", [("A", 0, 10)]),
-    ("A0 A2 x3", [("A", 0, 2)]),
-    ("x0 x1 x2", []),
-    ("A0 A0.5 x1 x2 A3 A5", [("A", 3, 5)]),
-    ("A0 A2 x3 x4 A5", [("A", 0, 5)]),
-    ("A0 A0.5 x1 x2 A3 A3.5", []),
-    ("A0 A2 B3 A4 A6", [("A", 0, 2), ("A", 4, 6)]),
-    ("A0 A1 x2 x3 A13", [("A", 0, 13)]),
-    ("A0 A1 x2 x3 A13.5 A15", [("A", 0, 1), ("A", 13.5, 15)]),
-    ("A0 A500", [("A", 0, 500)]),
-]
-
-
-def test_fifteen_reference_tracks(spark):
-    for text, expected in CASES:
+# Letters are ports, x is open sea, numbers are hours. Worked out by hand from the
+# rules: two fixes outside end a stay, stays under an hour don't count, and a return
+# to the same port within twelve hours belongs to the same call.
+CASES = {
+    "one stay": ("x0 K2 K4.5 K7 x9 x10 x12", [("K", 2, 7)]),
+    "too short": ("K1 K1.5 x3 x4 x5", []),
+    "one stray fix": ("M0 M3 x4 M6 M9 x10 x11", [("M", 0, 9)]),
+    "back after eight hours": ("K0 K2 x3 x4 x5 K10 K14", [("K", 0, 14)]),
+    "back after exactly twelve hours": ("K0 K2 x3 x4 K14 K15", [("K", 0, 15)]),
+    "back after eighteen hours": ("K0 K2 x3 x4 K20 K24", [("K", 0, 2), ("K", 20, 24)]),
+    "another port between": ("K0 K3 M9 M15 K18 K22", [("K", 0, 3), ("M", 9, 15), ("K", 18, 22)]),
+    "a single fix": ("K5", []),
+    "short stay before a long one": ("K0 K0.75 x2 x3 K6 K9", [("K", 6, 9)]),
+    "short stay after a long one": ("K0 K4 x5 x6 K7", [("K", 0, 7)]),
+    "short stays don't add up": ("K0 K0.5 x1 x2 K4 K4.25 x5 x6", []),
+    "silent for ten days": ("M0 M240", [("M", 0, 240)]),
+}
+
+
+def test_hand_built_tracks(spark):
+    for name, (text, expected) in CASES.items():
         want = [(f, float(a), float(d)) for f, a, d in expected]
-        assert calls(spark, parse(text)) == want, text
+        assert calls(spark, parse(text)) == want, name
         # Chunks of one hour split every track across many chunk boundaries.
-        assert calls(spark, parse(text), chunk_seconds=3600) == want, text
+        assert calls(spark, parse(text), chunk_seconds=3600) == want, name
 
 
 def sequential_calls(fixes, debounce=2, min_dwell=1.0, gap=12.0):

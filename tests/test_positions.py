@@ -13,30 +13,35 @@ def reports(spark, rows):
     )
 
 
-def test_most_frequent_imo_wins_and_counts_collisions(spark):
-    rows = [(1, 0, "9074729"), (1, 1, "9074729"), (1, 2, "9074729"), (1, 3, "9000015")]
-    ident = positions.resolve_identity(reports(spark, rows)).collect()
-    assert [(r.mmsi, r.imo, r.fixes, r.candidates) for r in ident] == [(1, "9074729", 3, 2)]
-    q = positions.identity_quality(reports(spark, rows)).first()
-    assert q.collisions == 1 and q.resolved_vessels == 1
+# Hull ids made up for the tests, with valid check digits.
+HERON, PLOVER = "8123456", "7654329"
 
 
-def test_tie_goes_to_latest_seen(spark):
-    rows = [(1, 0, "9074729"), (1, 1, "9074729"), (1, 2, "9000015"), (1, 3, "9000015")]
-    assert positions.resolve_identity(reports(spark, rows)).first().imo == "9000015"
+def test_a_shared_radio_id_goes_to_the_hull_heard_most(spark):
+    heard = reports(spark, [(41, h, PLOVER if h % 3 == 2 else HERON) for h in range(8)] + [(42, 1, PLOVER)])
+    ident = sorted((r.mmsi, r.imo, r.fixes, r.candidates) for r in positions.resolve_identity(heard).collect())
+    assert ident == [(41, HERON, 6, 2), (42, PLOVER, 1, 1)]
+    q = positions.identity_quality(heard).first()
+    assert (q.collisions, q.resolved_vessels) == (1, 2)
 
 
-def test_repeated_messages_count_once(spark):
-    df = reports(spark, [(1, 0, "9074729"), (1, 1, "9000015"), (1, 2, "9000015")])
-    copies = df.where("msg_id = 1").unionByName(df.where("msg_id = 1")).unionByName(df.where("msg_id = 1"))
-    r = positions.resolve_identity(df.unionByName(copies)).first()
-    assert r.imo == "9000015"
+def test_hulls_heard_equally_often_go_by_the_last_report(spark):
+    heard = reports(spark, [(41, 5, HERON), (41, 0, PLOVER), (41, 2, HERON), (41, 6, PLOVER)])
+    assert positions.resolve_identity(heard).first().imo == PLOVER
 
 
-def test_dropped_radio_ids(spark):
-    rows = [(1, 0, "9074729"), (2, 0, "9000000"), (3, 0, "999"), (0, 0, "9074729")]
-    q = positions.identity_quality(reports(spark, rows)).first()
-    assert q.dropped == 2 and q.collisions == 0 and q.invalid_imo_rows == 2
+def test_copies_of_a_message_count_once(spark):
+    heard = reports(spark, [(41, 9, HERON), (41, 1, PLOVER), (41, 2, PLOVER)])
+    copied = heard.where("msg_id = 1")
+    for _ in range(2):
+        copied = copied.unionByName(copied)
+    assert positions.resolve_identity(heard.unionByName(copied)).first().imo == PLOVER
+
+
+def test_radio_ids_without_a_valid_hull_are_counted(spark):
+    heard = reports(spark, [(51, 0, HERON), (52, 0, "8123450"), (53, 0, "BARGE"), (53, 1, None), (54, 0, None), (0, 0, PLOVER)])
+    q = positions.identity_quality(heard).first()
+    assert (q.dropped, q.collisions, q.invalid_imo_rows) == (3, 0, 2)
 
 
 def test_vessel_type_and_bucket(spark):
