@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.tables import fixed_draw
 from quayside.llm.words import split_words
 
 # Labelled documents a model is fitted on at most; a fixed draw by document id.
@@ -130,12 +131,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; null is no label).
     """
-    chosen = (
-        labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
-        .select("doc_id", F.col("quality").cast("int").alias("quality"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
-        .limit(rows)
-    )
+    known = labels.where(
+        F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id"))
+    ).select("doc_id", F.col("quality").cast("int").alias("quality"))
+    chosen = fixed_draw(known, "doc_id", rows)
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -31,3 +31,15 @@ def small_side(df: DataFrame) -> DataFrame:
     A larger one is joined by shuffle, where adaptive execution splits hot keys.
     """
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def fixed_draw(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows, drawn by a hash of ``key``; the same ones in every run.
+
+    The hash first thins the table to about twice the number wanted, so what
+    partitions send for the final choice doesn't grow with the table.
+    """
+    total, draw = df.count(), F.shiftrightunsigned(F.xxhash64(key), 32)
+    if total > 2 * rows:
+        df = df.where(draw < int(2 * rows / total * 2**32))
+    return df.orderBy(draw, key).limit(rows)

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import stored
+from quayside.llm.tables import fixed_draw, stored
 
 DICTIONARY_MAGIC = 0x184D2A5D
 FIRST_SKIPPABLE, LAST_SKIPPABLE = 0x184D2A50, 0x184D2A5F
@@ -160,8 +160,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     rows = pages.where(F.col("page_id").isNotNull()).select(
         "page_id", "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload")
     )
-    sample = rows.orderBy(F.xxhash64("page_id")).limit(DICTIONARY_SAMPLES)
-    sample = sample.select(F.substring("payload", 1, SAMPLE_BYTES).alias("start")).collect()
+    starts = rows.select("page_id", F.substring("payload", 1, SAMPLE_BYTES).alias("start"))
+    sample = fixed_draw(starts, "page_id", DICTIONARY_SAMPLES).collect()
     dictionary = train_dictionary([bytes(r["start"]) for r in sample if r["start"]])
 
     digests = stored(
