@@ -143,7 +143,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     known = texts.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
 
     copies = stored(known.mapInPandas(_copies_of(length), "doc_id long, copy long"), "text-copies")
-    firsts = copies.groupBy("copy").agg(F.min("doc_id").alias("first_doc"))
+    # Read from files, both sides of the next join are shuffled for it, so Spark can split a text with very many copies.
+    firsts = stored(copies.groupBy("copy").agg(F.min("doc_id").alias("first_doc")), "first-copies")
     copied = copies.join(firsts, "copy").where(F.col("first_doc") < F.col("doc_id")).select("doc_id").distinct()
 
     anchors = known.mapInPandas(_anchors_of(length), "copy long, anchor long")
