@@ -36,9 +36,13 @@ def imo_is_valid(imo: Column) -> Column:
     return F.element_at(F.transform(F.array(imo), _check_digit_matches), 1)
 
 
+# Radio ids that many unrelated hulls send when theirs was never set.
+PLACEHOLDER_MMSIS = (0, 111111111, 123456789, 999999999)
+
+
 def mmsi_is_real(mmsi: Column) -> Column:
-    """A radio id is real unless it is null or zero."""
-    return F.coalesce(mmsi != 0, F.lit(False))
+    """A radio id is real unless it is null or a placeholder."""
+    return F.coalesce(~mmsi.isin(*PLACEHOLDER_MMSIS), F.lit(False))
 
 
 def clean_code(raw: Column) -> Column:

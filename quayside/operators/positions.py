@@ -362,7 +362,7 @@ SELECT msg_id, mmsi, imo, base_date_time, imo_clean,
        + TRY_CAST(substr(imo_clean, 5, 1) AS INT) * 3 + TRY_CAST(substr(imo_clean, 6, 1) AS INT) * 2) % 10
        = TRY_CAST(substr(imo_clean, 7, 1) AS INT),
     false) AS imo_valid,
-  COALESCE(mmsi <> 0, false) AS mmsi_real
+  COALESCE(mmsi NOT IN (0, 111111111, 123456789, 999999999), false) AS mmsi_real
 FROM (
   SELECT *, NULLIF(regexp_replace(regexp_replace(imo, '^\\s+|\\s+$', '', 'g'), '^[iI][mM][oO]\\s*', ''), '') AS imo_clean
   FROM ais_positions

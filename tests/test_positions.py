@@ -44,6 +44,12 @@ def test_radio_ids_without_a_valid_hull_are_counted(spark):
     assert (q.dropped, q.collisions, q.invalid_imo_rows) == (3, 0, 2)
 
 
+def test_placeholder_radio_ids_tie_no_hulls_together(spark):
+    heard = reports(spark, [(m, 0, HERON) for m in (0, 111111111, 123456789, 999999999, None)] + [(41, 0, PLOVER)])
+    assert [r.mmsi for r in positions.resolve_identity(heard).collect()] == [41]
+    assert [r.mmsi for r in positions.clean_vessel_ids(heard).where("mmsi_real").collect()] == [41]
+
+
 def test_vessel_type_and_bucket(spark):
     df = spark.createDataFrame(
         [(1, T, None, t, None, 1.0, None, i) for i, t in enumerate([70, 89, 69, 90, 80, None])], SCHEMA
