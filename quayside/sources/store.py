@@ -12,14 +12,13 @@ Tables are plain Parquet folders. Three write disciplines cover every job:
 
 from __future__ import annotations
 
-import datetime
 import hashlib
 import re
 import tempfile
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,46 +82,28 @@ def existing_partitions(spark: SparkSession, path: str, column: str = "dt") -> l
     return sorted(n[len(prefix):] for n in list_children(spark, path) if n.startswith(prefix))
 
 
-def _days_seen(bitmap: bytes | None) -> set[str]:
-    """ISO dates of the set positions of a bitmap over days since 1970-01-01."""
-    start = datetime.date(1970, 1, 1)
-    return {
-        (start + datetime.timedelta(days=8 * i + bit)).isoformat()
-        for i, byte in enumerate(bitmap or b"")
-        for bit in range(8)
-        if byte >> bit & 1
-    }
-
-
 def land_once(df: DataFrame, path: str, column: str = "dt") -> DataFrame:
     """Add the days of ``df`` (date column ``column``) that ``path`` does not hold yet.
 
     New days are written to a side folder, grouped by day, and moved in one by
-    one when complete, so a failed run leaves no half-written day behind. The
-    input is computed once; its days are noted while it is written (a run that
-    finds nothing new reads the days again). Returns one
+    one when complete, so a failed run leaves no half-written day behind. A first
+    landing computes the input once; a rerun also lists its days. Returns one
     row with ``landed`` and ``skipped`` day counts. A rerun lands nothing.
     """
     spark = df.sparkSession
     present = set(existing_partitions(spark, path, column))
-    seen = Observation()
-    # A bitmap holds 32,768 days, up to the year 2059.
-    noted = df.observe(seen, F.bitmap_construct_agg(F.unix_date(column).cast("long")).alias("days"))
-    new = noted.where(~F.col(column).cast("string").isin(sorted(present))) if present else noted
+    day = F.col(column).cast("string")
+    new = df.where(~day.isin(sorted(present))) if present else df
     incoming = f"{path}/_incoming-{uuid.uuid4().hex}"
     new.where(F.col(column).isNotNull()).hint("rebalance", column).write.partitionBy(column).parquet(incoming)
     fs, side = _fs(spark, incoming)
     landed = existing_partitions(spark, incoming, column)
-    for day in landed:
-        moved = fs.rename(_fs(spark, f"{incoming}/{column}={day}")[1], _fs(spark, f"{path}/{column}={day}")[1])
+    for value in landed:
+        moved = fs.rename(_fs(spark, f"{incoming}/{column}={value}")[1], _fs(spark, f"{path}/{column}={value}")[1])
         if not moved:
-            raise OSError(f"could not move {column}={day} to {path}")
+            raise OSError(f"could not move {column}={value} to {path}")
     fs.delete(side, True)
-    if landed:
-        skipped = len(_days_seen(seen.get["days"]) - set(landed))
-    else:
-        # Spark drops the notes of a query that turns out empty; then every day was there already.
-        skipped = df.where(F.col(column).isNotNull()).select(column).distinct().count()
+    skipped = df.where(day.isin(sorted(present))).select(column).distinct().count() if present else 0
     return spark.createDataFrame([(len(landed), skipped)], "landed bigint, skipped bigint")
 
 
