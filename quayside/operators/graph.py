@@ -3,8 +3,8 @@
 Every algorithm keeps its state as a distributed table keyed by
 ``(scenario, source, vertex)`` and expands only the rows that changed in the
 last round; the driver only asks whether another round is needed. State is
-persisted each round and checkpointed to the shared folder every few rounds
-so lineage stays short and a lost executor recomputes at most a few rounds.
+checkpointed to the shared folder as it grows, so lineage stays short and a
+lost executor recomputes at most a few rounds.
 
 Edge tables have ``closed`` (scenario), ``src``, ``dst`` and, for weighted
 algorithms, ``cost`` as an exact long (hundredths of an hour).
@@ -19,24 +19,24 @@ from pyspark.sql import functions as F
 from quayside.sources.store import checkpoint
 
 CHECKPOINT_EVERY = 4
-MAX_ROUNDS = 10_000
 
 
 class _Rounds:
-    """Keeps iteration state persisted and cuts lineage every few rounds."""
+    """Keeps the growing state of an iteration persisted and cuts its lineage every few rounds.
+
+    What a single round finds is checkpointed at once instead: the next round
+    reads it several times, so its plan would double with each round.
+    """
 
     def __init__(self):
         self.round = 0
         self._held: list[DataFrame] = []
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def grown(self, df: DataFrame) -> DataFrame:
         self.round += 1
-        if self.round > MAX_ROUNDS:
-            raise RuntimeError("graph iteration did not converge")
         if self.round % CHECKPOINT_EVERY == 0:
-            df = checkpoint(df)
-        else:
-            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            return checkpoint(df)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._held.append(df)
         return df
 
@@ -50,255 +50,236 @@ def _better(a: F.Column, b: F.Column) -> F.Column:
     return b.isNull() | (a < b)
 
 
-def shortest_paths(edges: DataFrame, requests: DataFrame) -> DataFrame:
-    """Cheapest loop-free path per request, by (cost, hops, port sequence).
+def _best_labels(edges: DataFrame, start: DataFrame, backwards: bool = False) -> DataFrame:
+    """Cheapest way from each start label to every vertex (distributed Bellman-Ford).
 
-    ``edges``: ``closed, src, dst, cost``. ``requests``: ``closed, origin, dest``.
-    Distributed Bellman-Ford from each request's origin: the best label per
-    (scenario, origin, vertex) is relaxed through the edges of its scenario
-    until no label improves. Ties go to fewer hops, then the smaller port
-    sequence. Returns ``closed, origin, dest, cost, hops, path, legs`` where
-    ``path`` lists ports and ``legs`` the cost of each hop (0 first); requests
-    without a path are absent.
+    ``edges``: ``closed, vertex, next, cost``. ``start``: ``closed, seed,
+    vertex, best``, where ``best`` holds ``cost, hops, path, legs``. Ports
+    already in a start label's path are not entered again, so a start label
+    may be the beginning of a longer path. Labels are compared by (cost, hops,
+    port sequence) and only improved ones are expanded. ``backwards`` grows
+    paths at their front, for edges that are given against their direction.
     """
-    edges = checkpoint(edges.select("closed", "src", "dst", "cost"))
-    requests = checkpoint(requests.select("closed", "origin", "dest"))
-    if edges.where(F.col("cost") < 0).limit(1).count():
-        raise ValueError("negative edge weights are not supported")
-    sources = requests.select("closed", "origin").distinct()
-    label = F.struct(
-        F.lit(0).cast("long").alias("cost"),
-        F.lit(0).alias("hops"),
-        F.array(F.col("origin")).alias("path"),
-        F.array(F.lit(0).cast("long")).alias("legs"),
-    )
+
+    def grown(items: str, item: str) -> F.Column:
+        parts = [F.col(f"best.{items}"), F.array(item)]
+        return F.concat(*(reversed(parts) if backwards else parts)).alias(items)
+
+    key = ["closed", "seed", "vertex"]
     rounds = _Rounds()
-    best = rounds.keep(sources.select("closed", "origin", F.col("origin").alias("vertex"), label.alias("best")))
-    frontier = best
-    e = edges.select("closed", F.col("src").alias("vertex"), "dst", "cost")
+    best = frontier = checkpoint(start.select(*key, "best"))
     while True:
-        cand = (
-            frontier.join(e, ["closed", "vertex"])
-            .where(~F.array_contains(F.col("best.path"), F.col("dst")))
+        candidates = (
+            frontier.join(edges, ["closed", "vertex"])
+            .where(~F.array_contains("best.path", F.col("next")))
             .select(
                 "closed",
-                "origin",
-                F.col("dst").alias("vertex"),
+                "seed",
+                F.col("next").alias("vertex"),
                 F.struct(
                     (F.col("best.cost") + F.col("cost")).alias("cost"),
                     (F.col("best.hops") + 1).alias("hops"),
-                    F.concat(F.col("best.path"), F.array(F.col("dst"))).alias("path"),
-                    F.concat(F.col("best.legs"), F.array(F.col("cost"))).alias("legs"),
+                    grown("path", "next"),
+                    grown("legs", "cost"),
                 ).alias("best"),
             )
-            .groupBy("closed", "origin", "vertex")
+            .groupBy(*key)
             .agg(F.min("best").alias("cand"))
         )
-        joined = cand.join(best, ["closed", "origin", "vertex"], "left")
-        improved = rounds.keep(
-            joined.where(_better(F.col("cand"), F.col("best"))).select(
-                "closed", "origin", "vertex", F.col("cand").alias("best")
-            )
+        improved = checkpoint(
+            candidates.join(best, key, "left")
+            .where(_better(F.col("cand"), F.col("best")))
+            .select(*key, F.col("cand").alias("best"))
         )
-        if improved.limit(1).count() == 0:
+        if improved.isEmpty():
             break
-        best = rounds.keep(
-            best.join(improved.select("closed", "origin", "vertex"), ["closed", "origin", "vertex"], "left_anti")
-            .unionByName(improved)
-        )
+        best = rounds.grown(best.join(improved.select(*key), key, "left_anti").unionByName(improved))
         frontier = improved
-    result = requests.join(
-        best.withColumnRenamed("vertex", "dest"), ["closed", "origin", "dest"]
-    ).select("closed", "origin", "dest", "best.cost", "best.hops", "best.path", "best.legs")
-    result = checkpoint(result)
+    best = checkpoint(best)
     rounds.release()
-    return result
+    return best
 
 
-def reachability(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Ports reachable from each origin over directed edges, per scenario.
+def _label(port: str, *legs: F.Column) -> F.Column:
+    """Label of a path that has only reached ``port``."""
+    return F.struct(
+        F.lit(0).cast("long").alias("cost"),
+        F.lit(0).alias("hops"),
+        F.array(port).alias("path"),
+        F.array(*legs).cast("array<bigint>").alias("legs"),
+    )
+
+
+def _path_inputs(edges: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    edges = checkpoint(edges.select("closed", "src", "dst", "cost"))
+    if not edges.where(F.col("cost") < 0).isEmpty():
+        raise ValueError("negative edge weights are not supported")
+    return edges, checkpoint(requests.select("closed", "origin", "dest").distinct())
+
+
+def shortest_paths(edges: DataFrame, requests: DataFrame) -> DataFrame:
+    """Cheapest loop-free path per request, by (cost, hops, port sequence).
+
+    ``edges``: ``closed, src, dst, cost``. ``requests``: ``closed, origin, dest``.
+    All requests are searched together, once per (scenario, origin). Returns
+    ``closed, origin, dest, cost, hops, path, legs`` where ``path`` lists
+    ports and ``legs`` the cost of each hop (0 first); requests without a path
+    are absent.
+    """
+    edges, requests = _path_inputs(edges, requests)
+    start = requests.select("closed", F.col("origin").alias("seed")).distinct()
+    best = _best_labels(
+        edges.select("closed", F.col("src").alias("vertex"), F.col("dst").alias("next"), "cost"),
+        start.select("closed", "seed", F.col("seed").alias("vertex"), _label("seed", F.lit(0)).alias("best")),
+    )
+    return requests.join(
+        best.select("closed", F.col("seed").alias("origin"), F.col("vertex").alias("dest"), "best"),
+        ["closed", "origin", "dest"],
+    ).select("closed", "origin", "dest", "best.*")
+
+
+def reached_ports(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """One row per port that an origin reaches over directed edges, per scenario.
 
     ``edges``: ``closed, src, dst``; ``origins``: ``closed, origin``. Breadth
     first from all origins at once; each round expands only newly reached
-    (scenario, origin, vertex) rows. Returns ``closed, origin, reachable``
-    (sorted, origin excluded) and ``reachable_count``; origins reaching
-    nothing get an empty list.
+    (scenario, origin, vertex) rows. Returns ``closed, origin, vertex`` without
+    the origins themselves.
     """
     rounds = _Rounds()
     e = checkpoint(edges.select("closed", F.col("src").alias("vertex"), "dst").distinct())
-    origins = checkpoint(origins.select("closed", "origin"))
-    visited = rounds.keep(origins.select("closed", "origin", F.col("origin").alias("vertex")))
-    frontier = visited
+    visited = frontier = checkpoint(origins.select("closed", "origin", F.col("origin").alias("vertex")))
     while True:
-        nxt = (
+        reached = checkpoint(
             frontier.join(e, ["closed", "vertex"])
             .select("closed", "origin", F.col("dst").alias("vertex"))
             .distinct()
             .join(visited, ["closed", "origin", "vertex"], "left_anti")
         )
-        nxt = rounds.keep(nxt)
-        if nxt.limit(1).count() == 0:
+        if reached.isEmpty():
             break
-        visited = rounds.keep(visited.unionByName(nxt))
-        frontier = nxt
-    reached = (
-        visited.where(F.col("vertex") != F.col("origin"))
+        visited = rounds.grown(visited.unionByName(reached))
+        frontier = reached
+    result = checkpoint(visited.where(F.col("vertex") != F.col("origin")))
+    rounds.release()
+    return result
+
+
+def reachability(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """Sorted list and number of the ports each origin reaches, per scenario.
+
+    Takes the inputs of ``reached_ports``. Returns ``closed, origin,
+    reachable, reachable_count``; origins reaching nothing get an empty list.
+    """
+    origins = checkpoint(origins.select("closed", "origin"))
+    lists = (
+        reached_ports(edges, origins)
         .groupBy("closed", "origin")
         .agg(F.array_sort(F.collect_list("vertex")).alias("reachable"))
     )
-    result = checkpoint(
-        origins.join(reached, ["closed", "origin"], "left").select(
-            "origin",
-            "closed",
-            F.coalesce(F.size("reachable"), F.lit(0)).cast("long").alias("reachable_count"),
-            F.coalesce(F.col("reachable"), F.array().cast("array<string>")).alias("reachable"),
-        )
+    return origins.join(lists, ["closed", "origin"], "left").select(
+        "origin",
+        "closed",
+        F.coalesce(F.size("reachable"), F.lit(0)).cast("long").alias("reachable_count"),
+        F.coalesce(F.col("reachable"), F.array().cast("array<string>")).alias("reachable"),
     )
-    rounds.release()
-    return result
 
 
-def distances_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """Least cost from every vertex to each target, per scenario (reverse Bellman-Ford).
+REQUEST = ["closed", "origin", "dest"]
 
-    ``targets``: ``closed, dest``. Returns ``closed, dest, vertex, dist``.
-    """
-    rounds = _Rounds()
-    rev = checkpoint(edges.select("closed", F.col("dst").alias("vertex"), F.col("src").alias("prev"), "cost"))
-    best = rounds.keep(targets.select("closed", "dest", F.col("dest").alias("vertex"), F.lit(0).cast("long").alias("dist")))
-    frontier = best
-    while True:
-        cand = (
-            frontier.join(rev, ["closed", "vertex"])
-            .groupBy("closed", "dest", F.col("prev").alias("vertex"))
-            .agg(F.min(F.col("dist") + F.col("cost")).alias("cand"))
-        )
-        improved = rounds.keep(
-            cand.join(best, ["closed", "dest", "vertex"], "left")
-            .where(_better(F.col("cand"), F.col("dist")))
-            .select("closed", "dest", "vertex", F.col("cand").alias("dist"))
-        )
-        if improved.limit(1).count() == 0:
-            break
-        best = rounds.keep(
-            best.join(improved.select("closed", "dest", "vertex"), ["closed", "dest", "vertex"], "left_anti")
-            .unionByName(improved)
-        )
-        frontier = improved
-    best = checkpoint(best)
-    rounds.release()
-    return best
+
+def _first_k(options: DataFrame, k: int) -> DataFrame:
+    """Options that can still be among the first ``k``: fewer than ``k`` certain ones come before them."""
+    before = Window.partitionBy(*REQUEST).orderBy("whole").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.coalesce(F.sum(F.col("certain").cast("int")).over(before), F.lit(0))
+    return options.withColumn("_ahead", ahead).where(F.col("_ahead") < k).drop("_ahead")
 
 
 def k_shortest_paths(edges: DataFrame, requests: DataFrame, k: int = 200) -> DataFrame:
     """Up to ``k`` loop-free paths per request in increasing (cost, hops, sequence).
 
-    Paths are enumerated by extending prefixes, pruned with an exact lower
-    bound: a prefix ending at v survives only while its cost plus the least
-    cost from v to the destination stays within a budget. The budget starts
-    at the shortest cost and grows (at least to the cheapest pruned prefix)
-    until ``k`` complete paths fit or nothing was pruned, so the result is
-    exact. Returns ``closed, origin, dest, rank, cost, hops, path, legs``.
+    The search keeps a set of options: beginnings of paths, no one the
+    beginning of another, each with its cheapest way on to the destination
+    (``whole``). A way on that visits no port twice makes a real path, so the
+    option is certain; otherwise ``whole`` is a lower bound. An option with
+    ``k`` certain ones before it can't contribute and is dropped, the others
+    are extended by one port each round. If a request has more than ``k``
+    uncertain options, their true ways on are searched. So at most ``2 * k``
+    options per request go on, also where very many routes cost the same.
+    Returns ``closed, origin, dest, rank, cost, hops, path, legs``.
     """
-    edges = checkpoint(edges.select("closed", "src", "dst", "cost"))
-    requests = checkpoint(requests.select("closed", "origin", "dest"))
-    h = distances_to(edges, requests.select("closed", "dest").distinct())
-    reqs = requests.join(
-        h.withColumnRenamed("vertex", "origin").withColumnRenamed("dist", "_d0"), ["closed", "dest", "origin"]
+    edges, requests = _path_inputs(edges, requests)
+    forward = edges.select("closed", F.col("src").alias("vertex"), F.col("dst").alias("next"), "cost")
+    targets = requests.select("closed", F.col("dest").alias("seed")).distinct()
+    ways = _best_labels(
+        edges.select("closed", F.col("dst").alias("vertex"), F.col("src").alias("next"), "cost"),
+        targets.select("closed", "seed", F.col("seed").alias("vertex"), _label("seed").alias("best")),
+        backwards=True,
+    )
+    steps = checkpoint(
+        forward.join(ways.select("closed", F.col("seed").alias("dest"), F.col("vertex").alias("next"), "best"), ["closed", "next"])
+        .withColumnRenamed("best", "way")
+    )
+    begun, way = F.col("begun"), F.col("way")
+    extended = F.struct(
+        (begun["cost"] + F.col("cost")).alias("cost"),
+        (begun["hops"] + 1).alias("hops"),
+        F.concat(begun["path"], F.array("next")).alias("path"),
+        F.concat(begun["legs"], F.array("cost")).alias("legs"),
+    )
+    whole = F.struct(
+        (begun["cost"] + way["cost"]).alias("cost"),
+        (begun["hops"] + way["hops"]).alias("hops"),
+        F.concat(begun["path"], F.slice(way["path"], F.lit(2), F.size(way["path"]))).alias("path"),
+        F.concat(begun["legs"], way["legs"]).alias("legs"),
+    )
+    columns = [*REQUEST, "vertex", "begun", "whole", "certain"]
+    unfinished = F.col("vertex") != F.col("dest")
+
+    options = checkpoint(
+        requests.withColumn("vertex", F.col("origin"))
+        .withColumn("begun", _label("origin", F.lit(0)))
+        .select("*", begun.alias("whole"), F.lit(True).alias("certain"))
     )
-    reqs = reqs.select("closed", "origin", "dest", "_d0").persist()
-    e = edges.select("closed", F.col("src").alias("last"), "dst", F.col("cost").alias("w"))
-    hh = h.select("closed", "dest", F.col("vertex").alias("dst"), F.col("dist").alias("_h"))
-    budget = reqs.select("closed", "origin", "dest", F.col("_d0").alias("budget"))
     while True:
-        complete, pruned_min = _enumerate_within(e, hh, reqs, budget)
-        counts = complete.groupBy("closed", "origin", "dest").agg(F.count("*").alias("_n"))
-        status = (
-            budget.join(counts, ["closed", "origin", "dest"], "left")
-            .join(pruned_min, ["closed", "origin", "dest"], "left")
-            .join(reqs, ["closed", "origin", "dest"])
+        # One number reaches the driver: the most uncertain options of a request, null if all paths are complete.
+        uncertain = (
+            options.where(unfinished).groupBy(*REQUEST).agg(F.count_if(~F.col("certain")).alias("n")).agg(F.max("n")).first()[0]
         )
-        unfinished = status.where((F.coalesce(F.col("_n"), F.lit(0)) < k) & F.col("_pruned").isNotNull())
-        if unfinished.limit(1).count() == 0:
+        if uncertain is None:
             break
-        grown = F.greatest(
-            F.col("_pruned"),
-            F.col("budget") + F.greatest(F.col("budget") - F.col("_d0"), F.col("_d0") / 4, F.lit(1)).cast("long"),
-        )
-        budget = checkpoint(
-            status.select(
-                "closed",
-                "origin",
-                "dest",
-                F.when((F.coalesce(F.col("_n"), F.lit(0)) < k) & F.col("_pruned").isNotNull(), grown)
-                .otherwise(F.col("budget"))
-                .cast("long")
-                .alias("budget"),
-            )
+        if uncertain > k:
+            options = checkpoint(_first_k(_with_true_ways(forward, options), k))
+        longer = (
+            options.where(unfinished)
+            .select(*REQUEST, "vertex", "begun")
+            .join(steps, ["closed", "dest", "vertex"])
+            .where(~F.array_contains("begun.path", F.col("next")))
+            .select(*REQUEST, F.col("next").alias("vertex"), extended.alias("begun"), "way")
+            .withColumn("whole", whole)
+            .withColumn("certain", F.size(F.array_distinct("whole.path")) == F.size("whole.path"))
+            .select(*columns)
         )
-    w = Window.partitionBy("closed", "origin", "dest").orderBy("cost", "hops", "path")
-    ranked = complete.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    reqs.unpersist()
-    return ranked.select("closed", "origin", "dest", F.col("rank").cast("int"), "cost", "hops", "path", "legs")
+        options = checkpoint(_first_k(options.where(~unfinished).select(*columns).unionByName(longer), k))
+    rank = F.row_number().over(Window.partitionBy(*REQUEST).orderBy("whole"))
+    return options.select(*REQUEST, rank.alias("rank"), "whole.*")
 
 
-def _enumerate_within(e: DataFrame, hh: DataFrame, reqs: DataFrame, budget: DataFrame):
-    """All loop-free paths within budget, and the cheapest bound of a pruned prefix."""
-    rounds = _Rounds()
-    frontier = rounds.keep(
-        budget.select(
-            "closed",
-            "origin",
-            "dest",
-            "budget",
-            F.col("origin").alias("last"),
-            F.lit(0).cast("long").alias("cost"),
-            F.array(F.col("origin")).alias("path"),
-            F.array(F.lit(0).cast("long")).alias("legs"),
-        )
+def _with_true_ways(forward: DataFrame, options: DataFrame) -> DataFrame:
+    """Replace the lower bound of uncertain options by their cheapest loop-free path; drop dead ends."""
+    unsure = options.where(~F.col("certain"))
+    start = unsure.select("closed", F.col("begun.path").alias("seed"), "vertex", F.col("begun").alias("best")).distinct()
+    found = _best_labels(forward, start).select(
+        "closed", F.col("seed").alias("_seed"), F.col("vertex").alias("dest"), F.col("best").alias("_found")
     )
-    complete = None
-    pruned = None
-    while True:
-        ext = (
-            frontier.where(F.col("last") != F.col("dest"))
-            .join(e, ["closed", "last"])
-            .where(~F.array_contains("path", F.col("dst")))
-            .join(hh, ["closed", "dest", "dst"])
-            .select(
-                "closed",
-                "origin",
-                "dest",
-                "budget",
-                F.col("dst").alias("last"),
-                (F.col("cost") + F.col("w")).alias("cost"),
-                F.concat("path", F.array(F.col("dst"))).alias("path"),
-                F.concat("legs", F.array(F.col("w"))).alias("legs"),
-                "_h",
-            )
-        )
-        ext = rounds.keep(ext)
-        if ext.limit(1).count() == 0:
-            break
-        over = ext.where(F.col("cost") + F.col("_h") > F.col("budget")).groupBy("closed", "origin", "dest").agg(
-            F.min(F.col("cost") + F.col("_h")).alias("_pruned")
-        )
-        pruned = over if pruned is None else pruned.unionByName(over)
-        frontier = rounds.keep(ext.where(F.col("cost") + F.col("_h") <= F.col("budget")).drop("_h"))
-        done = frontier.where(F.col("last") == F.col("dest"))
-        complete = done if complete is None else complete.unionByName(done)
-    spark = e.sparkSession
-    if complete is None:
-        complete = spark.createDataFrame([], "closed string, origin string, dest string, budget long, last string, cost long, path array<string>, legs array<long>")
-    if pruned is None:
-        pruned = spark.createDataFrame([], "closed string, origin string, dest string, _pruned long")
-    pruned = pruned.groupBy("closed", "origin", "dest").agg(F.min("_pruned").alias("_pruned"))
-    complete = complete.select(
-        "closed", "origin", "dest", "cost", (F.size("path") - 1).alias("hops"), "path", "legs"
+    true_ways = (
+        unsure.withColumn("_seed", F.col("begun.path"))
+        .join(found, ["closed", "_seed", "dest"])
+        .withColumn("whole", F.col("_found"))
+        .withColumn("certain", F.lit(True))
+        .select(*options.columns)
     )
-    complete, pruned = checkpoint(complete), checkpoint(pruned)
-    rounds.release()
-    return complete, pruned
+    return options.where("certain").unionByName(true_ways)
 
 
 def undirected_pairs(edges: DataFrame) -> DataFrame:
@@ -325,7 +306,7 @@ def betweenness(edges: DataFrame) -> DataFrame:
     vertices = adj.select(F.col("src").alias("v")).distinct()
     n = vertices.count()
     rounds = _Rounds()
-    level = rounds.keep(
+    level = checkpoint(
         vertices.select(F.col("v").alias("s"), "v", F.lit(0).alias("d"), F.lit(1.0).alias("sigma"))
     )
     levels = [level]
@@ -340,12 +321,12 @@ def betweenness(edges: DataFrame) -> DataFrame:
             .agg(F.sum("sigma").alias("sigma"))
             .withColumn("d", F.lit(depth + 1))
         )
-        nxt = rounds.keep(nxt.select("s", "v", "d", "sigma"))
-        if nxt.limit(1).count() == 0:
+        nxt = checkpoint(nxt.select("s", "v", "d", "sigma"))
+        if nxt.isEmpty():
             break
         depth += 1
         levels.append(nxt)
-        visited = rounds.keep(visited.unionByName(nxt.select("s", "v")))
+        visited = rounds.grown(visited.unionByName(nxt.select("s", "v")))
         level = nxt
     # Backward: delta(s, v) = sigma(s, v) * sum over successors w of (1 + delta(s, w)) / sigma(s, w).
     spark = edges.sparkSession
@@ -365,7 +346,7 @@ def betweenness(edges: DataFrame) -> DataFrame:
         )
         part = cur.select("s", "v", "delta")
         scores = part if scores is None else scores.unionByName(part)
-        below = rounds.keep(contrib)
+        below = checkpoint(contrib)
     norm = (n - 1) * (n - 2)
     if scores is None:
         totals = vertices.select(F.col("v").alias("port"), F.lit(0.0).alias("raw"))
@@ -390,7 +371,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     adj = checkpoint(undirected_pairs(edges.select("closed", "src", "dst")))
     rounds = _Rounds()
-    labels = rounds.keep(
+    labels = checkpoint(
         adj.select("closed", F.col("src").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
     )
     changed = labels
@@ -401,14 +382,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("closed", "vertex")
             .agg(F.min("component").alias("cand"))
         )
-        improved = rounds.keep(
+        improved = checkpoint(
             proposals.join(labels, ["closed", "vertex"])
             .where(F.col("cand") < F.col("component"))
             .select("closed", "vertex", F.col("cand").alias("component"))
         )
-        if improved.limit(1).count() == 0:
+        if improved.isEmpty():
             break
-        labels = rounds.keep(
+        labels = rounds.grown(
             labels.join(improved.select("closed", "vertex"), ["closed", "vertex"], "left_anti").unionByName(improved)
         )
         changed = improved

@@ -31,13 +31,12 @@ def _epoch_seconds(ts: F.Column) -> F.Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def track_chunk_widths(df: DataFrame, ts: str, chunk_seconds: int, chunk_rows: int) -> DataFrame:
-    """Chunk width in seconds per vessel (``vessel_imo, _width``) for the chunked scans.
+def busy_track_widths(df: DataFrame, ts: str, chunk_seconds: int, chunk_rows: int) -> DataFrame:
+    """Chunk width in seconds (``vessel_imo, _width``) of each vessel with over ``chunk_rows`` rows.
 
-    A vessel's width is ``chunk_seconds``, narrowed (down to one minute) so
-    that the vessel's rows per chunk average at most ``chunk_rows``. A vessel
-    holding a large share of all rows is then spread over many window
-    partitions, while a quiet vessel keeps few chunks. The scans carry their
+    A busy vessel's chunks are narrowed (down to one minute) so that they
+    average at most ``chunk_rows`` rows. A vessel holding a large share of all
+    rows is then spread over many window partitions. The scans carry their
     state across chunk boundaries, so the width changes the partitioning
     only, never the result.
     """
@@ -52,19 +51,23 @@ def track_chunk_widths(df: DataFrame, ts: str, chunk_seconds: int, chunk_rows: i
             F.floor(F.lit(float(chunk_rows)) * (F.col("_span") + F.lit(MIN_CHUNK_SECONDS)) / F.col("_rows")),
         ),
     ).cast("long")
-    return stats.select("vessel_imo", width.alias("_width"))
+    return stats.where(F.col("_rows") > chunk_rows).select("vessel_imo", width.alias("_width"))
 
 
-def with_track_chunks(df: DataFrame, ts: str, widths: DataFrame) -> DataFrame:
+def with_track_chunks(df: DataFrame, ts: str, widths: DataFrame, chunk_seconds: int) -> DataFrame:
     """Add ``_chunk``, the time chunk of each row within its vessel's track.
 
-    ``widths`` holds one row per vessel. It is joined without a counting job
-    (which would compute the whole track once more): adaptive execution
-    measures the materialized widths and broadcasts them when they are small.
+    ``widths`` lists busy vessels only. Each has over ``chunk_rows`` rows, so
+    there are at most (all rows / ``chunk_rows``) of them: one for every
+    million rows by default. That is safe to broadcast, and no row is shuffled
+    on its vessel alone.
     """
     return (
-        df.join(widths, "vessel_imo")
-        .withColumn("_chunk", F.floor(_epoch_seconds(F.col(ts)) / F.col("_width")).cast("long"))
+        df.join(F.broadcast(widths), "vessel_imo", "left")
+        .withColumn(
+            "_chunk",
+            F.floor(_epoch_seconds(F.col(ts)) / F.coalesce(F.col("_width"), F.lit(chunk_seconds))).cast("long"),
+        )
         .drop("_width")
     )
 
@@ -85,7 +88,7 @@ def detect_stays(
     ``stay`` is the number of the stay's first fix.
 
     The scan is segmented: windows run per (vessel, time chunk), with chunks
-    narrowed for busy tracks (``track_chunk_widths``), so no task holds a
+    narrowed for busy tracks (``busy_track_widths``), so no task holds a
     whole track, however many fixes one vessel has. Per-chunk
     summaries (fix counts, last inside fix, last stay start) are prefix-
     scanned per vessel in a small table and joined back to carry numbering
@@ -95,8 +98,8 @@ def detect_stays(
     local = Window.partitionBy(*key).orderBy("base_date_time", "msg_id")
     fixes = tagged.select("vessel_imo", "base_date_time", "msg_id", "unlocode")
     if widths is None:
-        widths = track_chunk_widths(fixes, "base_date_time", chunk_seconds, chunk_rows)
-    numbered = with_track_chunks(fixes, "base_date_time", widths).withColumn("_ln", F.row_number().over(local))
+        widths = busy_track_widths(fixes, "base_date_time", chunk_seconds, chunk_rows)
+    numbered = with_track_chunks(fixes, "base_date_time", widths, chunk_seconds).withColumn("_ln", F.row_number().over(local))
     inside = numbered.where(F.col("unlocode").isNotNull()).select(
         *key, "base_date_time", "msg_id", "unlocode", "_ln",
         F.lag("_ln").over(local).alias("_prev_ln"),
@@ -173,8 +176,8 @@ def chain_stays(
     """
     key = ["vessel_imo", "_chunk"]
     if widths is None:
-        widths = track_chunk_widths(stays, "arrival_ts", chunk_seconds, chunk_rows)
-    keyed = with_track_chunks(stays, "arrival_ts", widths)
+        widths = busy_track_widths(stays, "arrival_ts", chunk_seconds, chunk_rows)
+    keyed = with_track_chunks(stays, "arrival_ts", widths, chunk_seconds)
     local = Window.partitionBy(*key).orderBy("arrival_ts", "stay")
     last_of_chunk = keyed.groupBy(*key).agg(
         F.max_by(F.struct("departure_ts", "unlocode"), F.struct("arrival_ts", "stay")).alias("_last")
@@ -230,7 +233,7 @@ def detect_port_calls(
     Both scans share the chunk widths sized on the fixes: a vessel has no
     more stays than fixes, so a chunk of stays is never larger.
     """
-    widths = track_chunk_widths(tagged, "base_date_time", chunk_seconds, chunk_rows)
+    widths = busy_track_widths(tagged, "base_date_time", chunk_seconds, chunk_rows)
     return chain_stays(
         detect_stays(tagged, debounce, chunk_seconds, chunk_rows, widths),
         min_dwell_hours,

@@ -56,8 +56,9 @@ class Conformed:
 
     @cached_property
     def calls(self) -> DataFrame:
-        # Both facts and every report read the calls; materialize them once.
-        return store.checkpoint(voyages.detect_port_calls(self.tagged))
+        # Call detection reads the fixes several times, and both facts and every report read the calls.
+        fixes = store.checkpoint(self.tagged.select("vessel_imo", "base_date_time", "msg_id", "unlocode"))
+        return store.checkpoint(voyages.detect_port_calls(fixes))
 
     @cached_property
     def fact_port_call(self) -> DataFrame:

@@ -259,7 +259,7 @@ def path_timeline_job(spark: SparkSession, root: str, origin=None, dest=None, cl
 
 
 def reachability_job(spark: SparkSession, root: str) -> DataFrame:
-    return Routes(spark, root).reachability
+    return Routes(spark, root).reachability()
 
 
 def reroute_impact_job(spark: SparkSession, root: str, origin=None, dest=None, closed: str | None = None) -> DataFrame:

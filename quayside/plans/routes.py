@@ -144,11 +144,14 @@ class Routes:
         )
 
     @cached_property
-    def reachability(self) -> DataFrame:
+    def origins(self) -> DataFrame:
+        """Every port under every scenario."""
         ports = self.conformed.fences.select(F.col("unlocode").alias("origin"))
-        # Every port meets every scenario: the output grain is (origin, scenario).
-        origins = ports.crossJoin(F.broadcast(self.scenarios))
-        return graph.reachability(self.open_edges.select("closed", "src", "dst"), origins)
+        # The scenarios are a handful: the open network and one closure per chokepoint.
+        return ports.crossJoin(F.broadcast(self.scenarios))
+
+    def reachability(self) -> DataFrame:
+        return graph.reachability(self.open_edges.select("closed", "src", "dst"), self.origins)
 
     def reroute_impact(self, origin=None, dest=None, closed: str | None = None) -> DataFrame:
         chosen = self.closed_frame(closed) if closed is not None else self.most_disabling
@@ -188,11 +191,10 @@ class Routes:
 
     def closure_matrix(self) -> DataFrame:
         used = self.lane_cp.select(F.col("chokepoint_key").alias("closed")).distinct()
-        reach = self.reachability
-        totals = reach.groupBy("closed").agg(
-            F.sum("reachable_count").alias("total"), F.count_if(F.col("reachable_count") > 0).alias("origins")
-        )
-        open_t = totals.where(F.col("closed") == OPEN).select(
+        reached = graph.reached_ports(self.open_edges.select("closed", "src", "dst"), self.origins)
+        sums = F.count("*").alias("total"), F.count_distinct("origin").alias("origins")
+        totals = reached.groupBy("closed").agg(*sums)
+        open_t = reached.where(F.col("closed") == OPEN).agg(*sums).select(
             F.col("total").alias("open_reachable_total"), F.col("origins").alias("open_origins")
         )
         reroutes = self._reroutes(used)

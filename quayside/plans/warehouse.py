@@ -153,7 +153,7 @@ def publish_snapshot(result: DataFrame, checks: DataFrame, target: str, order: l
             for f in result.schema.fields
         ]
     )
-    version = store.write_version(rounded.orderBy(*order).coalesce(1), f"{target}/content")
+    version = store.write_version(rounded.orderBy(*order), f"{target}/content")
     if _version_of(spark, target) != version:
         stamp = spark.createDataFrame([(version,)], "version int").select(
             "version", F.current_timestamp().cast("timestamp_ntz").alias("published_at")

@@ -55,6 +55,32 @@ def test_k_shortest_paths_match_brute_force(spark):
         assert got == simple_paths(EDGES, "A", "E")[:k]
 
 
+def k_best(spark, edges, a, b, k):
+    req = spark.createDataFrame([("none", a, b)], "closed string, origin string, dest string")
+    paths = graph.k_shortest_paths(edge_df(spark, edges), req, k).orderBy("rank").collect()
+    assert [r["rank"] for r in paths] == list(range(1, len(paths) + 1))
+    assert all(sum(r.legs) == r.cost and len(r.legs) == len(r.path) for r in paths)
+    return [(r.cost, r.hops, list(r.path)) for r in paths]
+
+
+def test_k_shortest_paths_with_many_equal_routes(spark):
+    # Eight layers of four ports, all hops equal: 65,536 routes of one cost.
+    layers = [["S"], *[[f"{n}{c}" for c in "abcd"] for n in range(8)], ["T"]]
+    edges = [(u, v, 10) for one, two in itertools.pairwise(layers) for u in one for v in two]
+    tails = itertools.islice(itertools.product("abcd", repeat=8), 5)
+    want = [(90, 9, ["S", *[f"{n}{c}" for n, c in enumerate(t)], "T"]) for t in tails]
+    assert k_best(spark, edges, "S", "T", 5) == want
+
+
+def test_k_shortest_paths_past_dead_ends(spark):
+    # Free hops inside a cluster whose only way out is the origin: most beginnings lead nowhere.
+    cluster = ["A", "B", "C", "D", "E", "F"]
+    edges = [(u, v, 0) for u in cluster for v in cluster if u != v] + [("A", "X", 7), ("X", "Z", 1), ("A", "Z", 9)]
+    for k in (1, 2, 10):
+        assert k_best(spark, edges, "A", "Z", k) == simple_paths(edges, "A", "Z")[:k]
+    assert k_best(spark, edges, "Z", "A", 3) == []
+
+
 def test_reachability_and_cut_off_origin(spark):
     edges = spark.createDataFrame(
         [("none", "A", "B"), ("none", "B", "C"), ("x", "A", "B")], "closed string, src string, dst string"
