@@ -20,6 +20,7 @@ from quayside.operators import (
     priors,
     quality,
     reports,
+    shipments,
     voyages,
 )
 from quayside.plans.conformed import Conformed
@@ -206,6 +207,12 @@ def port_dwell_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.port_dwell_summary(Conformed(spark, root).dwell_trend)
 
 
+def port_occupancy_job(spark: SparkSession, root: str) -> DataFrame:
+    """How crowded each port was each day."""
+    c = Conformed(spark, root)
+    return shipments.port_occupancy(c.calls, c.fences)
+
+
 def port_series_job(spark: SparkSession, root: str, unlocode: str | None = None) -> DataFrame:
     return reports.port_series(Conformed(spark, root).dwell_trend, unlocode)
 
@@ -311,6 +318,16 @@ def write_criticality_scores_job(spark: SparkSession, root: str, target: str | N
     return network.write_criticality_scores(r.src.chokepoints, r.chokepoint_criticality(), target)
 
 
+def chokepoint_closure_components_job(spark: SparkSession, root: str) -> DataFrame:
+    """The groups of connected ports that remain when a chokepoint closes."""
+    return Routes(spark, root).closure_components()
+
+
+def observed_route_weights_job(spark: SparkSession, root: str) -> DataFrame:
+    """Route edges weighted by real voyages where there are any."""
+    return Routes(spark, root).observed_weights()
+
+
 # Country priors ------------------------------------------------------------
 def country_scores_job(spark: SparkSession, root: str) -> DataFrame:
     return priors.country_scores(Tables(spark, root).prior_payloads)
@@ -386,6 +403,34 @@ def ingest_container_events_job(spark: SparkSession, root: str, target: str | No
     return store.read_landed(spark, f"{target}/landed", good.schema)
 
 
+def fact_booking_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the booking fact by booking date; a rerun replaces the same days."""
+    target = target or store.job_folder(spark, root, "fact_booking")
+    c = Conformed(spark, root)
+    good, _ = ingest.clean_bookings(c.src.bookings)
+    fact = shipments.fact_booking(good, c.carrier_dimension)
+    store.overwrite_days(fact, target, ["booking_id"])
+    return store.read_landed(spark, target, fact.schema).select(*fact.columns)
+
+
+def fact_container_event_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the container-event fact by event date; a rerun replaces the same days."""
+    target = target or store.job_folder(spark, root, "fact_container_event")
+    t = Tables(spark, root)
+    good, _ = ingest.clean_container_events(t.container_events, t.bookings)
+    fact = shipments.fact_container_event(good)
+    store.overwrite_days(fact, target, ["booking_id", "event_sequence"])
+    return store.read_landed(spark, target, fact.schema).select(*fact.columns)
+
+
+def observed_operators_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Periods in which each carrier operated each hull; rejected notices are kept with a reason."""
+    target = target or store.job_folder(spark, root, "observed_operators")
+    usable, rejected = shipments.clean_operator_notices(Tables(spark, root).vessel_operators)
+    rejected.write.mode("overwrite").parquet(f"{target}/rejected")
+    return shipments.observed_operators(usable)
+
+
 def stream_thin_positions_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Thin position reports read as a stream; resumable from its checkpoint."""
     target = target or store.job_folder(spark, root, "stream_thin_positions")

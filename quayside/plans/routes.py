@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions import round_half_up, to_cents
-from quayside.operators import graph, network
+from quayside.operators import graph, network, priors, shipments
 from quayside.plans.conformed import Conformed
 from quayside.sources import store
 
@@ -235,8 +235,33 @@ class Routes:
             round_half_up(F.coalesce(F.col("_c"), F.lit(0.0)), 12).alias("criticality"),
         )
 
+    @cached_property
+    def component_labels(self) -> DataFrame:
+        return graph.connected_components(self.open_edges.select("closed", "src", "dst"))
+
+    def closure_components(self) -> DataFrame:
+        """The group of connected ports each port belongs to, per closure; a port cut off is its own group."""
+        labels = self.component_labels
+        ports = labels.where(F.col("closed") == OPEN).select("vertex")
+        # The scenarios are a handful: the open network and one closure per chokepoint.
+        grouped = (
+            ports.crossJoin(F.broadcast(self.scenarios))
+            .join(labels, ["closed", "vertex"], "left")
+            .select("closed", F.col("vertex").alias("port"), F.coalesce("component", "vertex").alias("component"))
+        )
+        sizes = grouped.groupBy("closed", "component").agg(F.count("*").alias("component_size"))
+        return grouped.join(sizes, ["closed", "component"]).select("closed", "port", "component", "component_size")
+
+    def observed_weights(self) -> DataFrame:
+        """Route edges with observed hours and distances where voyages were seen."""
+        delays = priors.delay_baseline(priors.country_scores(self.src.prior_payloads))
+        dest_delays = self.lanes.join(F.broadcast(delays), F.col("d_iso3") == F.col("iso3")).select(
+            "lane_key", F.col("median_delay_hours").alias("expected_delay")
+        )
+        return shipments.observed_route_weights(self.edges, self.conformed.legs, dest_delays)
+
     def connected_components(self) -> DataFrame:
-        labels = graph.connected_components(self.open_edges.select("closed", "src", "dst"))
+        labels = self.component_labels
         counts = labels.groupBy("closed").agg(
             F.count_distinct("component").alias("components"), F.count("*").alias("vertices")
         )

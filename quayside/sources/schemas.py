@@ -15,6 +15,7 @@ SOURCE_SCHEMAS: dict[str, str] = {
         "imo string, vessel_name string, mmsi bigint, flag_iso2 string, vessel_type int, "
         "gross_tonnage int, snapshot_date date"
     ),
+    "vessel_operators": "notice_no bigint, imo string, carrier_scac string, reported_on date",
     "port_index": (
         "unlocode string, port_name string, country_iso2 string, latitude string, "
         "longitude string, lon_min double, lon_max double, lat_min double, lat_max double, "
