@@ -216,6 +216,35 @@ def vessel_dimension(snapshots: DataFrame, existing: DataFrame | None = None) ->
     return maintained_history(registered, "imo", "vessel_name", existing).select(*VESSEL_COLUMNS)
 
 
+def extract_changes(extract: DataFrame, dimension: DataFrame, day) -> DataFrame:
+    """What the registry extract of ``day`` changed in the vessel dimension it was merged into.
+
+    One row per hull that the extract names or that had an open version:
+    ``imo, change, old_name, new_name``. The names come from the versions open
+    just before and after that day, so merging again reports the same.
+    """
+    date = F.lit(day).cast("date")
+    listed = (
+        extract.select(clean_imo(F.col("imo")).alias("imo"), _trim(F.col("vessel_name")).alias("_name"))
+        .where(imo_is_valid(F.col("imo")))
+        .groupBy("imo")
+        .agg((F.count_distinct("_name") > 1).alias("_conflict"))
+    )
+    around = dimension.where((F.col("effective_from") <= date) & (F.col("effective_to") >= date))
+    names = around.groupBy("imo").agg(
+        F.max(F.when(F.col("effective_from") < date, F.col("vessel_name"))).alias("old_name"),
+        F.max(F.when(F.col("effective_to") > date, F.col("vessel_name"))).alias("new_name"),
+    )
+    change = (
+        F.when(F.col("_conflict").isNull(), F.lit("absent"))
+        .when(F.col("_conflict"), F.lit("rejected"))
+        .when(F.col("old_name").isNull(), F.lit("new"))
+        .when(F.col("old_name") != F.col("new_name"), F.lit("renamed"))
+        .otherwise(F.lit("unchanged"))
+    )
+    return listed.join(names, "imo", "full_outer").select("imo", change.alias("change"), "old_name", "new_name")
+
+
 def carrier_dimension(carriers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Versioned carrier dimension: carrier-list snapshots applied to the stored table, if any, in date order."""
     accepted, _ = clean_carrier_snapshots(carriers)

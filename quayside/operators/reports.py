@@ -1,8 +1,8 @@
-"""Analytical reports: schedule reliability (UC1) and port dwell (UC2) with rollups."""
+"""Analytical reports: schedule reliability and port dwell with rollups."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, ShortType
 
@@ -179,3 +179,88 @@ def port_series(trend: DataFrame, unlocode: str | None = None) -> DataFrame:
     return chosen.select(
         "unlocode", "call_date", "calls", "avg_turnaround_hours", "max_turnaround_hours"
     ).orderBy("call_date")
+
+
+# Spreads below this many hours count as no variation.
+NO_SPREAD_HOURS = 1e-6
+
+
+def _spread(c: str) -> Column:
+    return F.max(c) - F.min(c)
+
+
+def delay_drivers(legs: DataFrame, operators: DataFrame) -> DataFrame:
+    """Share of the variation in schedule delay that goes with each driver.
+
+    Per driver, legs are grouped by its value; ``explained_pct`` is the
+    variation between group means over all variation. ``operators`` holds the
+    periods in which carriers operated hulls; legs outside of any period are
+    left out for the carrier only. Each leg is counted into its groups before
+    anything is shuffled, so a lane or hull with very many legs is no burden.
+    """
+    timed = legs.where((F.col("transit_hours") > 0) & F.col("schedule_delta").isNotNull())
+    periods = operators.select("imo", "carrier_scac", "effective_from", "effective_to")
+    operated = timed.join(
+        periods,
+        (F.col("vessel_imo") == F.col("imo")) & (F.col("effective_from") <= F.col("dt")) & (F.col("dt") < F.col("effective_to")),
+        "left",
+    )
+    drivers = {
+        "carrier": F.col("carrier_scac"),
+        "vessel": F.col("vessel_imo"),
+        "lane": F.concat_ws("__", "origin_unlocode", "dest_unlocode"),
+        "origin": F.col("origin_unlocode"),
+        "destination": F.col("dest_unlocode"),
+        "weekday": F.dayofweek("dt").cast("string"),
+    }
+    groups = (
+        operated.select(
+            F.col("schedule_delta").alias("_delay"),
+            F.inline(F.array(*[F.struct(F.lit(d).alias("driver"), v.alias("_group")) for d, v in drivers.items()])),
+        )
+        .where(F.col("_group").isNotNull())
+        .groupBy("driver", "_group")
+        .agg(
+            F.count("*").alias("_n"),
+            F.avg("_delay").alias("_mean"),
+            F.var_pop("_delay").alias("_var"),
+            F.min("_delay").alias("_low"),
+            F.max("_delay").alias("_high"),
+        )
+    )
+    overall = groups.groupBy("driver").agg((F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("_overall"))
+    between = F.sum(F.col("_n") * F.pow(F.col("_mean") - F.col("_overall"), F.lit(2.0)))
+    within = F.sum(F.col("_n") * F.col("_var"))
+    # One row per driver: six rows.
+    shares = groups.join(F.broadcast(overall), "driver").groupBy("driver").agg(
+        F.sum("_n").alias("legs"),
+        F.count("*").alias("groups"),
+        F.when(F.max("_high") - F.min("_low") >= NO_SPREAD_HOURS, 100.0 * between / (between + within)).alias("explained_pct"),
+    )
+    names = legs.sparkSession.createDataFrame([(d,) for d in drivers], "driver string")
+    return names.join(shares, "driver", "left").select(
+        "driver", F.coalesce("legs", F.lit(0)).alias("legs"), F.coalesce("groups", F.lit(0)).alias("groups"), "explained_pct"
+    )
+
+
+def congestion_ripple(calls: DataFrame) -> DataFrame:
+    """Per port: whether long stays there go with long stays at the vessels' next ports.
+
+    A call's excess is its turnaround less the mean turnaround at its port.
+    ``ripple`` is the correlation of the excess at both ends of the legs that
+    leave the port.
+    """
+    turnaround = F.timestamp_diff("SECOND", F.col("arrival_ts"), F.col("departure_ts")) / F.lit(3600.0)
+    timed = calls.select("vessel_imo", "unlocode", "arrival_ts", turnaround.alias("_h"))
+    usual = broadcast_if_small(timed.groupBy("unlocode").agg(F.avg("_h").alias("_usual")))
+    excess = timed.join(usual, "unlocode").withColumn("_excess", F.col("_h") - F.col("_usual"))
+    voyage = Window.partitionBy("vessel_imo").orderBy("arrival_ts")
+    legs = excess.select(
+        "unlocode", "_excess", F.lead("unlocode").over(voyage).alias("_next"), F.lead("_excess").over(voyage).alias("_next_excess")
+    ).where(F.col("_next") != F.col("unlocode"))
+    varied = (F.count("*") >= 3) & (_spread("_excess") >= NO_SPREAD_HOURS) & (_spread("_next_excess") >= NO_SPREAD_HOURS)
+    return legs.groupBy("unlocode").agg(
+        F.count("*").alias("legs"),
+        F.count_distinct("_next").alias("next_ports"),
+        F.when(varied, F.corr("_excess", "_next_excess")).alias("ripple"),
+    )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions import clean_code, clean_imo, imo_is_valid
+from quayside.functions import clean_code, clean_imo, imo_is_valid, round_half_up
 from quayside.operators.dimensions import OPEN_END
+from quayside.operators.network import OPEN_SCENARIO, lane_chokepoints
 from quayside.operators.sizing import broadcast_if_small
 
 # Stages that take place at the destination port; all others happen at the origin.
@@ -172,3 +173,70 @@ def observed_route_weights(edges: DataFrame, legs: DataFrame, dest_delays: DataF
             F.when(observed, F.lit("real")).otherwise(F.lit("estimated")).alias("weight_provenance"),
         )
     )
+
+
+def shipment_lanes(bookings: DataFrame, fences: DataFrame, countries: DataFrame) -> DataFrame:
+    """Shipments and TEU per pair of known ports, with the region of each end."""
+    regions = F.broadcast(countries.select(F.col("iso2").alias("country_iso2"), "region"))
+    ends = broadcast_if_small(fences.join(regions, "country_iso2", "left").select("unlocode", "region"))
+    origins = ends.select(F.col("unlocode").alias("origin_unlocode"), F.col("region").alias("o_region"))
+    dests = ends.select(F.col("unlocode").alias("dest_unlocode"), F.col("region").alias("d_region"))
+    return (
+        bookings.groupBy(
+            clean_code("origin_unlocode").alias("origin_unlocode"), clean_code("dest_unlocode").alias("dest_unlocode")
+        )
+        .agg(F.count("*").alias("shipments"), F.coalesce(F.sum("teu"), F.lit(0)).alias("teu"))
+        .join(origins, "origin_unlocode")
+        .join(dests, "dest_unlocode")
+        .withColumn("lane_key", F.concat_ws("__", "origin_unlocode", "dest_unlocode"))
+    )
+
+
+def shipment_exposure(lanes: DataFrame, rules: DataFrame, chokepoints: DataFrame, reached: DataFrame) -> DataFrame:
+    """Per chokepoint: shipments that pass it, and shipments left without any route when it closes.
+
+    ``lanes`` comes from ``shipment_lanes``. ``reached`` has one row per
+    scenario, origin and port reached from it (``closed, origin, vertex``).
+    """
+    keys = chokepoints.select("chokepoint_key").distinct()
+    amounts = lanes.select("lane_key", "shipments", "teu")
+    passing = (
+        lane_chokepoints(lanes, rules, chokepoints)
+        .join(amounts, "lane_key")
+        .groupBy("chokepoint_key")
+        .agg(F.sum("shipments").alias("_passing"), F.sum("teu").alias("_teu"))
+    )
+    ways = reached.select(
+        F.col("closed").alias("chokepoint_key"), F.col("origin").alias("origin_unlocode"), F.col("vertex").alias("dest_unlocode")
+    )
+    pair = ["origin_unlocode", "dest_unlocode"]
+    connected = lanes.join(ways.where(F.col("chokepoint_key") == OPEN_SCENARIO).select(*pair), pair, "left_semi")
+    # Lanes are repeated once per chokepoint, a short fixed list.
+    stranded = (
+        connected.crossJoin(broadcast_if_small(keys))
+        .join(ways, ["chokepoint_key", *pair], "left_anti")
+        .groupBy("chokepoint_key")
+        .agg(F.sum("shipments").alias("_stranded"), F.sum("teu").alias("_stranded_teu"))
+    )
+    total = lanes.agg(F.coalesce(F.sum("shipments"), F.lit(0)).alias("total_shipments"))
+
+    def whole(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("long")
+
+    # ``total`` is a single row.
+    return (
+        keys.join(passing, "chokepoint_key", "left")
+        .join(stranded, "chokepoint_key", "left")
+        .crossJoin(total)
+        .select(
+            "chokepoint_key",
+            "total_shipments",
+            whole("_passing").alias("shipments"),
+            F.when(F.col("total_shipments") > 0, round_half_up(100.0 * whole("_passing") / F.col("total_shipments"), 1)).alias(
+                "share_pct"
+            ),
+            whole("_teu").alias("teu"),
+            whole("_stranded").alias("stranded_shipments"),
+            whole("_stranded_teu").alias("stranded_teu"),
+        )
+    )

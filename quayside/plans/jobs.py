@@ -27,7 +27,7 @@ from quayside.plans.conformed import Conformed
 from quayside.plans import warehouse
 from quayside.plans.routes import Routes
 from quayside.sources import Tables, scan_positions, store, table_path
-from quayside.streaming import thinning
+from quayside.streaming import booking_status, thinning
 
 POSITION_COLUMNS = list(positions.POSITION_COLUMNS)
 
@@ -438,6 +438,35 @@ def stream_thin_positions_job(spark: SparkSession, root: str, target: str | None
     return thinning.read_thinned(spark, target)
 
 
+def stream_booking_status_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Latest known state of every booking, from container events read as a stream."""
+    target = target or store.job_folder(spark, root, "stream_booking_status")
+    booking_status.run_booking_status(
+        spark, table_path(root, "container_events"), Tables(spark, root).bookings, target
+    )
+    return booking_status.read_booking_status(spark, target)
+
+
+def shipment_exposure_job(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments that pass each chokepoint, and those left without a route when it closes."""
+    r = Routes(spark, root)
+    good, _ = ingest.clean_bookings(r.src.bookings)
+    return r.shipment_exposure(good)
+
+
+# Delays and congestion -----------------------------------------------------
+def delay_drivers_job(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the delay goes with carrier, vessel, lane, port or weekday."""
+    c = Conformed(spark, root)
+    notices, _ = shipments.clean_operator_notices(c.src.vessel_operators)
+    return reports.delay_drivers(c.legs, shipments.observed_operators(notices))
+
+
+def congestion_ripple_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether long stays at a port go on into long stays at the next ports."""
+    return reports.congestion_ripple(Conformed(spark, root).calls)
+
+
 # Quality -------------------------------------------------------------------
 def check_provenance_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
@@ -525,6 +554,19 @@ def build_conformed_job(spark: SparkSession, root: str, target: str | None = Non
     return warehouse.build_conformed(spark, root, target or store.job_folder(spark, root, "conformed"))
 
 
+def publish_star_schema_job(
+    spark: SparkSession, root: str, target: str | None = None, database: str = "shipping_star"
+) -> DataFrame:
+    """Publish the star as named tables and count their rows."""
+    return warehouse.publish_star(spark, root, target or store.job_folder(spark, root, "published_star"), database)
+
+
+def merge_vessel_snapshot_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the newest registry extract into the stored vessel dimension and report its changes."""
+    target = target or store.job_folder(spark, root, "merged_vessels")
+    return warehouse.merge_vessel_snapshot(Tables(spark, root).vessel_snapshots, target)
+
+
 def load_star_and_graph_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return warehouse.load_star_and_graph(spark, root, target or store.job_folder(spark, root, "warehouse"))
 

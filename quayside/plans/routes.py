@@ -216,6 +216,14 @@ class Routes:
             )
         )
 
+    def shipment_exposure(self, bookings: DataFrame) -> DataFrame:
+        """Shipments in cleaned ``bookings`` that pass each chokepoint or lose every route when it closes."""
+        lanes = store.checkpoint(shipments.shipment_lanes(bookings, self.conformed.fences, self.src.countries))
+        # A handful of scenarios beside every port that ships.
+        origins = lanes.select(F.col("origin_unlocode").alias("origin")).distinct().crossJoin(F.broadcast(self.scenarios))
+        reached = graph.reached_ports(self.open_edges, origins)
+        return shipments.shipment_exposure(lanes, self.src.chokepoint_rules, self.src.chokepoints, reached)
+
     @cached_property
     def betweenness(self) -> DataFrame:
         return graph.betweenness(self.edges.select("src", "dst"))

@@ -64,6 +64,81 @@ def build_conformed(spark: SparkSession, root: str, target: str) -> DataFrame:
     return _summary(spark, stored)
 
 
+# Sort keys of the star's facts within each day.
+FACT_KEYS = {
+    "fact_port_call": ["unlocode", "vessel_imo"],
+    "fact_voyage_leg": ["origin_unlocode", "dest_unlocode", "vessel_imo"],
+}
+STAR_TABLES = ("dim_carrier", "dim_lane", "dim_port", "dim_vessel", "fact_port_call", "fact_voyage_leg", "operated_by")
+
+
+def publish_star(spark: SparkSession, root: str, target: str, database: str) -> DataFrame:
+    """Store the star below ``target`` and let users query it as ``database.<table>``.
+
+    Each table is written as a complete new version before its name leads to
+    it; unchanged tables keep their version. Returns row counts per name.
+    """
+    c = Conformed(spark, root)
+    tables = {
+        "dim_vessel": dimensions.vessel_dimension(
+            c.src.vessel_snapshots, store.read_current(spark, f"{target}/dim_vessel")
+        ),
+        "dim_carrier": dimensions.carrier_dimension(c.src.carriers, store.read_current(spark, f"{target}/dim_carrier")),
+        "dim_port": c.dim_port,
+        "dim_lane": c.dim_lane,
+        "operated_by": c.operators,
+        "fact_port_call": c.fact_port_call,
+        "fact_voyage_leg": c.legs,
+    }
+    for name, df in tables.items():
+        store.write_version(df, f"{target}/{name}", day_keys=FACT_KEYS.get(name))
+    register_star(spark, target, database)
+    return star_counts(spark, database)
+
+
+def register_star(spark: SparkSession, target: str, database: str) -> None:
+    """Name the newest complete version of each star table stored below ``target``.
+
+    The names are views, replaced in one step each. A session whose catalog
+    does not outlive it calls this to find the stored tables again.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{target}/database'")
+    for name in STAR_TABLES:
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{_current(spark, f'{target}/{name}')}`"
+        )
+
+
+def star_counts(spark: SparkSession, database: str) -> DataFrame:
+    """Rows, and current rows where versions are kept, of each star table, read by name."""
+    out = None
+    for name in STAR_TABLES:
+        table = spark.table(f"{database}.{name}")
+        current = F.count_if("is_current") if "is_current" in table.columns else F.lit(None).cast("long")
+        part = table.agg(F.count("*").alias("row_count"), current.alias("current_rows")).select(
+            F.lit(name).alias("table_name"), "row_count", "current_rows"
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def merge_vessel_snapshot(snapshots: DataFrame, target: str) -> DataFrame:
+    """Merge the newest registry extract into the vessel dimension stored at ``target``; report its changes.
+
+    Only a first run, which finds no stored dimension, also reads the older
+    extracts. Without any extract the report is empty.
+    """
+    spark = snapshots.sparkSession
+    day = snapshots.agg(F.max("snapshot_date")).first()[0]
+    if day is None:
+        return spark.createDataFrame([], "imo string, change string, old_name string, new_name string")
+    if store.read_current(spark, target) is None:
+        store.write_version(dimensions.vessel_dimension(snapshots.where(F.col("snapshot_date") < F.lit(day))), target)
+    extract = snapshots.where(F.col("snapshot_date") == F.lit(day))
+    store.write_version(dimensions.vessel_dimension(extract, store.read_current(spark, target)), target)
+    return dimensions.extract_changes(extract, store.read_current(spark, target), day)
+
+
 def load_star_and_graph(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Store the star and the route graph, then reconcile dimension and vertex counts."""
     build_conformed(spark, root, f"{target}/star")

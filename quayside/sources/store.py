@@ -18,7 +18,7 @@ import tempfile
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -114,22 +114,15 @@ def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.parquet(path)
 
 
-def overwrite_days(
-    df: DataFrame, path: str, sort_keys: list[str], column: str = "dt"
-) -> None:
-    """Replace only the ``column`` partitions present in ``df``, sorted by keys.
+def _sorted_days(df: DataFrame, sort_keys: list[str], column: str = "dt") -> DataFrameWriter:
+    """A writer of ``df`` by day. Ranges of (day, keys) split a large day over many tasks, each file sorted."""
+    ranged = df.repartitionByRange(column, *sort_keys).sortWithinPartitions(column, *sort_keys)
+    return ranged.write.partitionBy(column)
 
-    Range partitioning on (day, keys) splits a large day over many tasks while
-    every file stays sorted on its keys; dynamic overwrite leaves other days.
-    """
-    (
-        df.repartitionByRange(column, *sort_keys)
-        .sortWithinPartitions(column, *sort_keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+
+def overwrite_days(df: DataFrame, path: str, sort_keys: list[str], column: str = "dt") -> None:
+    """Replace only the ``column`` partitions present in ``df``, sorted by keys; other days stay."""
+    _sorted_days(df, sort_keys, column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 _VERSION = re.compile(r"^version-(\d{6})$")
@@ -153,9 +146,14 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/version-{vs[-1]:06d}")
 
 
-def write_version(df: DataFrame, root: str, unchanged_if_equal: bool = True) -> int:
+def write_version(
+    df: DataFrame, root: str, unchanged_if_equal: bool = True, day_keys: list[str] | None = None
+) -> int:
     """Write ``df`` as a new version and switch readers to it.
 
+    With ``day_keys`` the version is partitioned by ``dt`` and sorted on these
+    keys within each file.
+
     When the content equals the current version (same rows as a multiset),
     nothing is written and the current version number is returned, so a
     rerun changes nothing.
@@ -172,7 +170,8 @@ def write_version(df: DataFrame, root: str, unchanged_if_equal: bool = True) ->
             if old == new:
                 return vs[-1]
     nxt = (vs[-1] + 1) if vs else 1
-    df.write.mode("errorifexists").parquet(f"{root}/version-{nxt:06d}")
+    writer = _sorted_days(df, day_keys) if day_keys else df.write
+    writer.mode("errorifexists").parquet(f"{root}/version-{nxt:06d}")
     return nxt
 
 
@@ -224,50 +223,6 @@ def partition_by_event_date(df: DataFrame, date_field: str, anchor=None, column:
     )
 
 
-STAR_TABLES = {
-    "fact_voyage_leg": (
-        "vessel_imo string, origin_unlocode string, dest_unlocode string, departure_ts timestamp_ntz, "
-        "transit_hours double, distance_nm double, schedule_delta double, provenance string, dt date",
-        "dt",
-    ),
-    "fact_port_call": (
-        "vessel_imo string, unlocode string, arrival_ts timestamp_ntz, departure_ts timestamp_ntz, "
-        "lat double, lon double, provenance string, dt date",
-        "dt",
-    ),
-    "dim_vessel": (
-        "surrogate_key bigint, imo string, vessel_name string, effective_from date, effective_to date, "
-        "is_current boolean, row_hash string, provenance string",
-        None,
-    ),
-    "dim_carrier": (
-        "surrogate_key bigint, scac string, carrier_name string, effective_from date, effective_to date, "
-        "is_current boolean, row_hash string, provenance string",
-        None,
-    ),
-    "dim_port": ("surrogate_key bigint, unlocode string, lat double, lon double, provenance string", None),
-    "dim_lane": (
-        "surrogate_key bigint, lane_key string, origin_unlocode string, dest_unlocode string, provenance string",
-        None,
-    ),
-    "operated_by": ("vessel_imo string, carrier_scac string, provenance string", None),
-}
-
-
-def create_star(spark: SparkSession, database: str, location: str) -> list[str]:
-    """Create the star's database and tables if absent, as Parquet at ``location``."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    made = []
-    for name, (schema, part) in STAR_TABLES.items():
-        partition = f" PARTITIONED BY ({part})" if part else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{name} ({schema}) USING parquet{partition} "
-            f"LOCATION '{location}/{name}'"
-        )
-        made.append(f"{database}.{name}")
-    return made
-
-
 def upsert_by_key(current: DataFrame, updates: DataFrame, key: str, update_only: bool = False) -> DataFrame:
     """Merge ``updates`` into ``current`` by ``key``.
 

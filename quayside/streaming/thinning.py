@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.positions import POSITION_COLUMNS, time_bucket
 from quayside.sources.schemas import SOURCE_SCHEMAS
+from quayside.streaming.files import follow_files
 
 THINNED_COLUMNS = ["mmsi", "bucket", *[c for c in POSITION_COLUMNS if c != "mmsi"]]
 
@@ -31,12 +32,6 @@ def thinned_batch(batch: DataFrame, width_seconds: int = 300) -> DataFrame:
     )
 
 
-def _fs_path(spark: SparkSession, source: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
 def run_stream_thinning(
     spark: SparkSession,
     source: str,
@@ -49,26 +44,14 @@ def run_stream_thinning(
     ``out_dir`` holds the checkpoint and the per-batch outputs; running again
     resumes from the checkpoint and only processes new files.
     """
-    reader = spark.readStream.schema(SOURCE_SCHEMAS["ais_positions"])
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, path = _fs_path(spark, source)
-    if fs.isDirectory(path):
-        stream = reader.parquet(source)
-    else:
-        # A table stored as one file: watch its folder for that file name only.
-        stream = reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        thinned_batch(batch, width_seconds).write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id:012d}")
-
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    follow_files(
+        spark,
+        source,
+        SOURCE_SCHEMAS["ais_positions"],
+        out_dir,
+        lambda batch: thinned_batch(batch, width_seconds),
+        max_files_per_trigger,
     )
-    query.awaitTermination()
 
 
 def read_thinned(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,33 +1,29 @@
 """Port-call detection on hand-built tracks, and against a sequential model."""
 
 import datetime as dt
+import random
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
 from quayside.operators.voyages import detect_port_calls
 
 T0 = dt.datetime(2024, 1, 1)
 
 
-def track(spark, fixes, vessel="8123456"):
+def calls(spark, tracks, chunk_seconds=86_400, chunk_rows=1_000_000):
+    """Calls found on each track, all tracks detected in one run as different vessels."""
     rows = [
-        (i + 1, vessel, T0 + dt.timedelta(hours=h), fence)
+        (i + 1, str(vessel), T0 + dt.timedelta(hours=h), fence)
+        for vessel, fixes in enumerate(tracks)
         for i, (fence, h) in enumerate(fixes)
     ]
-    return spark.createDataFrame(rows, "msg_id long, vessel_imo string, base_date_time timestamp_ntz, unlocode string")
-
-
-def calls(spark, fixes, chunk_seconds=86_400, chunk_rows=1_000_000):
-    out = (
-        detect_port_calls(track(spark, fixes), chunk_seconds=chunk_seconds, chunk_rows=chunk_rows)
-        .orderBy("arrival_ts")
-        .collect()
-    )
-    return [
-        (r.unlocode, (r.arrival_ts - T0).total_seconds() / 3600, (r.departure_ts - T0).total_seconds() / 3600)
-        for r in out
-    ]
+    fixes = spark.createDataFrame(rows, "msg_id long, vessel_imo string, base_date_time timestamp_ntz, unlocode string")
+    found = [[] for _ in tracks]
+    for r in detect_port_calls(fixes, chunk_seconds=chunk_seconds, chunk_rows=chunk_rows).orderBy("arrival_ts").collect():
+        found[int(r.vessel_imo)].append(
+            (r.unlocode, (r.arrival_ts - T0).total_seconds() / 3600, (r.departure_ts - T0).total_seconds() / 3600)
+        )
+    return found
 
 
 def parse(text):
@@ -57,12 +53,12 @@ CASES = {
 }
 
 
-def test_hand_built_tracks(spark):
-    for name, (text, expected) in CASES.items():
-        want = [(f, float(a), float(d)) for f, a, d in expected]
-        assert calls(spark, parse(text)) == want, name
-        # Chunks of one hour split every track across many chunk boundaries.
-        assert calls(spark, parse(text), chunk_seconds=3600) == want, name
+@pytest.mark.parametrize("chunk_seconds", [86_400, 3600])
+def test_hand_built_tracks(spark, chunk_seconds):
+    # Chunks of one hour split every track across many chunk boundaries.
+    got = calls(spark, [parse(text) for text, _ in CASES.values()], chunk_seconds=chunk_seconds)
+    want = [[(f, float(a), float(d)) for f, a, d in expected] for _, expected in CASES.values()]
+    assert dict(zip(CASES, got)) == dict(zip(CASES, want))
 
 
 def sequential_calls(fixes, debounce=2, min_dwell=1.0, gap=12.0):
@@ -96,37 +92,24 @@ def sequential_calls(fixes, debounce=2, min_dwell=1.0, gap=12.0):
     return out
 
 
-@settings(max_examples=15, deadline=None)
-@given(
-    st.lists(
-        st.tuples(st.sampled_from(["A", "B", None, None]), st.sampled_from([0.25, 0.5, 1.0, 3.0, 13.0])),
-        min_size=1,
-        max_size=25,
-    )
-)
-def test_matches_sequential_model(spark, steps):
-    fixes = []
-    h = 0.0
-    for fence, step in steps:
-        h += step
-        fixes.append((fence, h))
-    assert calls(spark, fixes, chunk_seconds=1800) == sequential_calls(fixes)
-
-
-@settings(max_examples=5, deadline=None)
-@given(
-    st.lists(
-        st.tuples(st.sampled_from(["A", "B", None]), st.sampled_from([0.0625, 0.25, 1.0, 3.0, 13.0])),
-        min_size=1,
-        max_size=30,
-    )
-)
-def test_narrow_chunks_for_a_busy_track_change_nothing(spark, steps):
+def random_tracks(steps, count=200, seed=11):
+    rng = random.Random(seed)
+    for _ in range(count):
+        h = 0.0
+        track = []
+        for _ in range(rng.randint(1, 30)):
+            h += rng.choice(steps)
+            track.append((rng.choice(["A", "B", None, None]), h))
+        yield track
+
+
+def test_matches_sequential_model(spark):
+    tracks = list(random_tracks([0.25, 0.5, 1.0, 3.0, 13.0]))
+    assert calls(spark, tracks, chunk_seconds=1800) == [sequential_calls(t) for t in tracks]
+
+
+def test_narrow_chunks_for_a_busy_track_change_nothing(spark):
     # One row per chunk on average forces minute-wide chunks, so stays and
     # chains cross many chunk boundaries.
-    fixes = []
-    h = 0.0
-    for fence, step in steps:
-        h += step
-        fixes.append((fence, h))
-    assert calls(spark, fixes, chunk_rows=1) == sequential_calls(fixes)
+    tracks = list(random_tracks([0.0625, 0.25, 1.0, 3.0, 13.0], seed=12))
+    assert calls(spark, tracks, chunk_rows=1) == [sequential_calls(t) for t in tracks]
