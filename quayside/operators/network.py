@@ -242,7 +242,10 @@ def most_critical(criticality: DataFrame, band: float = 0.15) -> DataFrame:
     ).select(
         F.col("top.chokepoint").alias("top_chokepoint"),
         F.col("top.criticality").alias("criticality"),
-        F.greatest(F.lit(0.0), F.col("top.criticality") - F.lit(band)).alias("band_low"),
+        # ``greatest`` skips nulls, and there is no band when nothing scored.
+        F.when(
+            F.col("top.criticality").isNotNull(), F.greatest(F.lit(0.0), F.col("top.criticality") - F.lit(band))
+        ).alias("band_low"),
         (F.col("top.criticality") + F.lit(band)).alias("band_high"),
         "total",
         "scored",

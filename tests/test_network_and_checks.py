@@ -81,8 +81,7 @@ def test_chokepoints_ranked_by_share_with_their_criticality(spark):
     scores = spark.createDataFrame([("a", 0.5), ("b", 0.1), ("d", 0.0), ("e", 0.5)], "chokepoint string, criticality double")
     assert bag(network.rank_chokepoints(share, scores)) == [(1, "b", 40.0, 0.1), (2, "c", 40.0, None), (3, "a", 10.0, 0.5)]
     assert bag(network.most_critical(scores, 0.25)) == [("a", 0.5, 0.25, 0.75, 4, 3)]
-    unscored = network.most_critical(scores.where("criticality = 0")).first()
-    assert (unscored.top_chokepoint, unscored.criticality, unscored.total, unscored.scored) == (None, None, 1, 0)
+    assert bag(network.most_critical(scores.where("criticality = 0"))) == [(None, None, None, None, 1, 0)]
 
 
 def test_result_keys_get_names_and_finite_coordinates(spark, fences, chokepoints):
