@@ -101,8 +101,6 @@ RULES = (
 # Only texts with one of these can hold a license sentence.
 _SIGNAL = r"(?i)licen[sc]e|copyright|rights\s+reserved|public\s+domain|redistribut|permission|free\s+software"
 _SENTENCE_END = r"(?<=[.!?;:])[\x20\x09]+|\n"
-# Pieces (lines or parts of lines) that one sentence may be spread over.
-MAX_PIECES = 12
 
 
 def _plain(sentence: str) -> str:
@@ -117,19 +115,35 @@ def _sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order, and how many signals none of them explains."""
     known = {_plain(s): i for i, s in SENTENCES}
     table = F.create_map(*[F.lit(v) for pair in known.items() for v in pair])
+    sentences = F.array(*map(F.lit, known))
+    # A piece has a word at least, so no sentence is wrapped over more pieces than it has words.
+    most = max(len(s.split()) for s in known)
+
+    def begins(run: Column) -> Column:
+        return F.exists(sentences, lambda s: F.startswith(s, run))
 
     def found(pieces: Column) -> Column:
-        # A sentence may be wrapped: try each run of pieces, the longest first.
+        # A sentence may be wrapped: join pieces while a known sentence begins with them, and keep the longest match.
         def at(piece: Column, i: Column) -> Column:
-            runs = F.transform(
-                F.sequence(F.lit(MAX_PIECES), F.lit(1), F.lit(-1)),
-                lambda n: F.struct(
-                    table[F.array_join(F.filter(F.slice(pieces, i + 1, n), lambda p: p != ""), " ")].alias("id"),
-                    i.alias("first"),
-                    n.alias("n"),
-                ),
+            def joined(state: Column, more: Column) -> Column:
+                return bound(
+                    F.concat_ws(" ", state["run"], more),
+                    lambda run: F.struct(
+                        F.when(begins(run), run).alias("run"),
+                        (state["tried"] + 1).alias("tried"),
+                        F.coalesce(table[run], state["id"]).alias("id"),
+                        F.when(table[run].isNotNull(), state["tried"] + 1).otherwise(state["n"]).alias("n"),
+                    ),
+                )
+
+            start = F.struct(piece.alias("run"), F.lit(1).alias("tried"), table[piece].alias("id"), F.lit(1).alias("n"))
+            longest = F.aggregate(
+                F.slice(pieces, i + 2, most - 1),
+                start,
+                lambda state, more: F.when(state["run"].isNotNull(), joined(state, more)).otherwise(state),
+                lambda state: F.when(state["id"].isNotNull(), F.struct(state["id"].alias("id"), i.alias("first"), state["n"].alias("n"))),
             )
-            return F.when(piece != "", F.get(F.filter(runs, lambda r: r["id"].isNotNull()), F.lit(0)))
+            return F.when(begins(piece), longest)
 
         return F.filter(F.transform(pieces, at), lambda r: r.isNotNull())
 
@@ -148,7 +162,8 @@ def _sentence_ids(text: Column) -> Column:
             ),
         )
 
-    return bound(F.transform(F.split(text, _SENTENCE_END), _plain_column), summary)
+    pieces = F.transform(F.split(text, _SENTENCE_END), _plain_column)
+    return bound(F.filter(pieces, lambda p: p != ""), summary)
 
 
 def _matched_licenses(ids: Column) -> Column:

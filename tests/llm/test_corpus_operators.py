@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -181,6 +182,14 @@ def test_licenses_from_notices_and_wrapped_full_texts(spark):
     assert out[6].licenses == ["all-rights-reserved"]
 
 
+@pytest.mark.parametrize(("width", "gap"), [(60, "\n\n"), (72, "\n\n"), (36, "\n"), (1, "\n \n\n")])
+def test_licenses_are_found_however_they_are_wrapped(spark, width, gap):
+    wording = dict(license_scan.SENTENCES)
+    full = gap.join(line for i in ("MitGrant", "MitNoticeKept") for line in textwrap.wrap(f"{wording[i]}.", width, break_long_words=False))
+    row = license_scan.scan_licenses(spark.createDataFrame([(1, f"Some prose.\n{full}\nThe end.")], "doc_id long, text string")).first()
+    assert (row.licenses, row.sentence_ids, row.n_unknown) == (["MIT"], ["MitGrant", "MitNoticeKept"], 0)
+
+
 def test_targets_share_excess_by_weight():
     assert source_mix.capped_targets([100, 100, 100], [5, 2, 1], 300) == [187.5, 75.0, 37.5]
     assert source_mix.capped_targets([10, 100, 100], [5, 2, 1], 210) == [30.0, 120.0, 60.0]
