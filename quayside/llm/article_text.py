@@ -5,6 +5,10 @@ share of its text inside links, its length, and its density of stop words.
 Second pass: blocks too short or too plain to judge take the label of their
 nearest decided neighbours, so a short paragraph between two good ones stays
 and a lone caption among menus goes.
+
+Class, id and role names tell furniture too, but layouts are also named after
+what stands beside the text. So no name counts that is on or around the page's
+main article, the ``article`` or ``main`` element with the most text of its own.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -44,6 +50,13 @@ _FURNITURE_NAMES = frozenset(
     "pagination popup promo promoted promotion related replies respond share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Parts that may stand before and after such words in one name, as in site-footer and comment-list. Any other part
+# makes it the name of something else, as in with-sidebar, has-comments and content-sidebar-wrap.
+_BEFORE = frozenset("article bottom entry global main page post primary secondary site top".split())
+_AFTER = frozenset(
+    "area bar block box button buttons container form inner item items link links list message overlay posts section slot "
+    "text title unit wrap wrapper".split()
+)
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -69,27 +82,62 @@ class Block:
         return " ".join("".join(self.parts).split())
 
 
-def _area(tag: str, attributes: str, around: bool | None) -> bool | None:
-    names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", next(filter(None, m.groups()), "").lower())}
-    if around is False or tag in _FURNITURE or names & _FURNITURE_NAMES and tag not in ("html", "body"):
+@dataclass
+class _Story:
+    """An ``article`` or ``main`` element: where the furniture names on and around it stand, and its own text's length."""
+
+    named: tuple[int, ...]
+    chars: int = 0
+
+
+class _Open(NamedTuple):
+    """An open element. ``named`` has the places of furniture names on and around it; None inside furniture elements."""
+
+    tag: str = ""
+    area: bool | None = None
+    silent: bool = False
+    link: bool = False
+    named: tuple[int, ...] | None = ()
+    story: _Story | None = None
+
+
+@lru_cache(maxsize=10_000)
+def _names_furniture(name: str) -> bool:
+    parts = [p for p in re.split(r"[^a-z0-9]+", name) if p]
+    while parts and parts[0] in _BEFORE:
+        del parts[0]
+    while parts and parts[-1] in _AFTER:
+        del parts[-1]
+    return bool(parts) and _FURNITURE_NAMES.issuperset(parts)
+
+
+def _has_furniture_name(attributes: str) -> bool:
+    return any(_names_furniture(n) for m in _NAMES.finditer(attributes) for n in next(filter(None, m.groups()), "").lower().split())
+
+
+def _area(tag: str, named: bool, around: bool | None) -> bool | None:
+    if around is False or tag in _FURNITURE or named:
         return False
     if tag == "header" and around is None:
         return False
     return True if tag in _ARTICLE else around
 
 
-def text_blocks(page: str) -> list[Block]:
-    """The page's non-empty text blocks in page order."""
+def _walk(page: str, ignored: frozenset[int]) -> tuple[list[Block], list[_Story]]:
+    """Text blocks and stories in page order; furniture names of the elements that start at ``ignored`` don't count."""
     blocks, now, at = [], Block(None), 0
-    # Open elements: tag, area inside it, whether its content is silent, whether it is a link.
-    open_: list[tuple[str, bool | None, bool, bool]] = [("", None, False, False)]
+    stories: list[_Story] = []
+    open_ = [_Open()]
 
     def say(raw: str) -> None:
-        _, _, silent, link = open_[-1]
-        if raw and not silent:
+        top = open_[-1]
+        if raw and not top.silent:
             text = html.unescape(raw)
             now.parts.append(text)
-            now.linked += len(text.strip()) if link else 0
+            if top.link:
+                now.linked += len(text.strip())
+            elif top.story:
+                top.story.chars += len(text.strip())
 
     def turn(area: bool | None) -> None:
         nonlocal now
@@ -97,6 +145,19 @@ def text_blocks(page: str) -> list[Block]:
             blocks.append(now)
         now = Block(area)
 
+    def opened(tag: str, attributes: str, start: int) -> _Open:
+        top = open_[-1]
+        has_name = tag not in ("html", "body") and start not in ignored and _has_furniture_name(attributes)
+        named, story = top.named, None if has_name else top.story
+        if tag in _FURNITURE or tag == "header" and not top.story:
+            named = story = None
+        elif named is not None:
+            named = (*named, start) if has_name else named
+            if tag in _ARTICLE:
+                story = _Story(named)
+                stories.append(story)
+        return _Open(tag, _area(tag, has_name, top.area), top.silent or tag in _SILENT, top.link or tag == "a", named, story)
+
     for token in _TOKEN.finditer(page):
         say(page[at : token.start()])
         at, tag = token.end(), (token["tag"] or "").lower()
@@ -106,24 +167,29 @@ def text_blocks(page: str) -> list[Block]:
             if tag in _INLINE:
                 now.parts.append(" " if tag == "br" else "")
             else:
-                turn(open_[-1][1])
+                turn(open_[-1].area)
             continue
-        depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i][0] == tag), 0)
+        depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), 0)
+        before = open_[-1].area
         if token["end"]:
-            before = open_[-1][1]
             if depth:
                 del open_[depth:]
         else:
-            before = open_[-1][1]
-            if tag in _SELF_CLOSING and depth and all(o[0] in _INLINE for o in open_[depth + 1 :]):
+            if tag in _SELF_CLOSING and depth and all(o.tag in _INLINE for o in open_[depth + 1 :]):
                 del open_[depth:]
-            _, around, silent, link = open_[-1]
-            open_.append((tag, _area(tag, token["attributes"], around), silent or tag in _SILENT, link or tag == "a"))
-        if tag not in _INLINE or open_[-1][1] != before:
-            turn(open_[-1][1])
+            open_.append(opened(tag, token["attributes"], token.start()))
+        if tag not in _INLINE or open_[-1].area != before:
+            turn(open_[-1].area)
     say(page[at:])
     turn(None)
-    return blocks
+    return blocks, stories
+
+
+def text_blocks(page: str) -> list[Block]:
+    """The page's non-empty text blocks in page order."""
+    blocks, stories = _walk(page, frozenset())
+    named = max(stories, key=lambda s: s.chars).named if stories else ()
+    return _walk(page, frozenset(named))[0] if named else blocks
 
 
 def judge_alone(block: Block) -> bool | None:

@@ -246,6 +246,20 @@ def test_articles_lose_page_furniture():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-sidebar-wrap'><article>{}</article></div>",
+    "<div class='layout with-sidebar'><main>{}</main></div>",
+    "<div class='layout sidebar'><div id=related><article>More</article></div><main class=widget>{}</main></div>",
+    "<main><article class='post has-comments'>{}</article><div class=comment-list><article>Me too</article></div></main>",
+    "<main><h1></h1><article class='post sponsored'>{}</article></main>",
+    "<div class='content-sidebar-wrap'><div class=entry>{}</div></div>",
+])
+def test_layout_names_do_not_hide_the_article(page):
+    sentence = "It was the end of the day and all of the boats were on their way to the harbour in the bay."
+    furniture = f"<div class='cookie-banner'>{sentence}</div><span class=ad>Buy</span><section id=comments><p>Reader</p></section>"
+    assert main_text(page.format(f"<p>{sentence}</p>{furniture}")) == sentence
+
+
 def test_short_blocks_follow_their_nearest_neighbours():
     sentence = "It was the end of the day and all of the boats were on their way to the harbour in the bay."
     page = f"<div><p>{sentence}</p><p>So it goes.</p><p>{sentence}</p></div><ul><li><a href=a>One</a><li>two<li><a href=b>Three</a></ul>"
