@@ -17,7 +17,7 @@ from quayside.llm.jobs import read_table
 from quayside.llm.line_spread import remove_widespread_lines
 from quayside.llm.quality_trees import accepted
 from quayside.llm.simhash_groups import one_per_group
-from quayside.llm.source_mix import mix_sources
+from quayside.llm.source_mix import mixed_documents
 from quayside.sources.store import shared_dir
 
 
@@ -43,8 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents in the mix, with the words taken from each (``taken``, repeats counted)."""
-    mix = mix_sources(docs).where(F.col("taken") > 0).distinct().withColumnRenamed("doc_id", "_mixed")
-    return docs.join(mix, F.col("doc_id") == F.col("_mixed")).drop("_mixed")
+    return mixed_documents(docs)
 
 
 STAGES = [

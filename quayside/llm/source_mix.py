@@ -13,7 +13,7 @@ import heapq
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import BROADCAST_ROWS, stored
@@ -146,36 +146,29 @@ def _thresholds(sizes: DataFrame, parts: dict[int, int]) -> dict[int, int]:
     return base
 
 
-def mix_sources(
-    docs: DataFrame,
-    sources: str = "source",
-    weights: Sequence[float] = WEIGHTS,
-    total_share: float = 1.0,
-    passes: int = MAX_PASSES,
-    seed: int = SEED,
-) -> DataFrame:
-    """One row per document: ``doc_id, size, source_size, target, taken``.
-
-    ``sources`` names a string column or, for overlapping sources, an array of
-    strings. ``size`` is the document's number of words. Sources in code-point
-    order (null last) take ``weights`` in turn and share ``total_share`` of all
-    words, at most ``passes`` times their own size each. ``source_size`` and
-    ``target`` are those of the document's (first) source. ``taken`` is the
-    number of words the mix takes from it, whole texts up to ``passes`` times.
-
-    Null or empty texts have size 0. A null or empty membership is a source of
-    its own. The draw depends on ``doc_id`` and ``seed`` only, so reruns agree
-    and repeated rows are taken together. An empty table gives an empty result.
-    """
-    spark = docs.sparkSession
+def _members(docs: DataFrame, sources: str) -> Column:
+    """The sources of a document, sorted and without repeats; a single null if it has none."""
     raw = F.col(sources)
     is_list = dict(docs.dtypes)[sources].startswith("array")
     member = F.array_sort(F.array_distinct(raw)) if is_list else F.array(raw)
-    member = F.when(raw.isNull() | (F.size(member) == 0), F.array(F.lit(None).cast("string"))).otherwise(member)
+    return F.when(raw.isNull() | (F.size(member) == 0), F.array(F.lit(None).cast("string"))).otherwise(member)
+
+
+def _size() -> Column:
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = F.size(F.array_remove(F.split(text, WHITE_SPACE), "")).cast("long")
-    sizes = stored(docs.select("doc_id", member.alias("members"), words.alias("size")), "document-sizes")
+    return F.size(F.array_remove(F.split(text, WHITE_SPACE), "")).cast("long")
+
+
+def _draw(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 64 - 2 * BIN_BITS)
+
 
+def _shares(sizes: DataFrame, weights: Sequence[float], total_share: float, passes: int, seed: int) -> DataFrame:
+    """What the mix takes of each membership pattern: ``_members, copies, below, source_size, target``.
+
+    Documents are taken ``copies`` times, and once more if their draw is under ``below``.
+    """
+    spark = sizes.sparkSession
     patterns = sizes.groupBy("members").agg(F.sum("size").alias("words")).collect()
     patterns.sort(key=lambda r: [(m is None, m or "") for m in r["members"]])
     names = sorted({m for r in patterns for m in r["members"]}, key=lambda m: (m is None, m or ""))
@@ -194,23 +187,73 @@ def mix_sources(
     for (p, _), n in flow.items():
         routed[p] += n
     copies = {p: routed[p] // capacity[p] if capacity[p] else 0 for p in members}
-    parts = {p: routed[p] - copies[p] * capacity[p] for p in members}
-    plan_of = "members array<string>, pattern long, copies long, source_size long, target double"
-    plan = spark.createDataFrame(
-        [(r["members"], i, copies[i], own[members[i][0]], targets[members[i][0]]) for i, r in enumerate(patterns)], plan_of
+    parts = {p: n for p in members if (n := routed[p] - copies[p] * capacity[p])}
+
+    def by_pattern(rows: list[tuple], columns: str) -> DataFrame:
+        # One row per membership pattern: this side has been counted on the way here.
+        table = spark.createDataFrame(rows, f"_members array<string>, {columns}")
+        return F.broadcast(table) if len(patterns) <= BROADCAST_ROWS else table
+
+    numbered = by_pattern([(r["members"], i) for i, r in enumerate(patterns)], "pattern long")
+    drawn = sizes.withColumn("draw", _draw(seed)).join(numbered, F.col("members").eqNullSafe(F.col("_members")))
+    below = _thresholds(drawn, parts) if parts else {}
+    return by_pattern(
+        [(r["members"], copies[i], below.get(i, 0), own[members[i][0]], targets[members[i][0]]) for i, r in enumerate(patterns)],
+        "copies long, below long, source_size long, target double",
     )
-    # One row per membership pattern: this side has been counted on the way here.
-    plan = F.broadcast(plan) if len(patterns) <= BROADCAST_ROWS else plan
-    drawn = sizes.withColumn(
-        "draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 64 - 2 * BIN_BITS)
-    ).join(plan.withColumnRenamed("members", "_members"), F.col("members").eqNullSafe(F.col("_members")))
-    below = _thresholds(drawn, {p: n for p, n in parts.items() if n}) if any(parts.values()) else {}
-    limits = spark.createDataFrame([(p, below.get(p, 0)) for p in members], "pattern long, below long")
-    limits = F.broadcast(limits) if len(patterns) <= BROADCAST_ROWS else limits
-    return drawn.join(limits, "pattern").select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (F.col("size") * (F.col("copies") + (F.col("draw") < F.col("below")).cast("long"))).alias("taken"),
+
+
+def _times(seed: int) -> Column:
+    return F.col("copies") + (_draw(seed) < F.col("below")).cast("long")
+
+
+def mix_sources(
+    docs: DataFrame,
+    sources: str = "source",
+    weights: Sequence[float] = WEIGHTS,
+    total_share: float = 1.0,
+    passes: int = MAX_PASSES,
+    seed: int = SEED,
+) -> DataFrame:
+    """One row per document: ``doc_id, size, source_size, target, taken``.
+
+    ``sources`` names a string column or, for overlapping sources, an array of
+    strings. ``size`` is the document's number of words. Sources in code-point
+    order (null last) take ``weights`` in turn and share ``total_share`` of all
+    words, at most ``passes`` times their own size each. ``source_size`` and
+    ``target`` are those of the document's (first) source. ``taken`` is the
+    number of words the mix takes from it, whole texts up to ``passes`` times.
+
+    Null or empty texts have size 0. A null or empty membership is a source of
+    its own. The draw depends on ``doc_id`` and ``seed`` only, so reruns agree
+    and repeated rows are taken together. An empty table gives an empty result.
+    """
+    sizes = stored(docs.select("doc_id", _members(docs, sources).alias("members"), _size().alias("size")), "document-sizes")
+    shares = _shares(sizes, weights, total_share, passes, seed)
+    return sizes.join(shares, F.col("members").eqNullSafe(F.col("_members"))).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * _times(seed)).alias("taken")
+    )
+
+
+def mixed_documents(
+    docs: DataFrame,
+    sources: str = "source",
+    weights: Sequence[float] = WEIGHTS,
+    total_share: float = 1.0,
+    passes: int = MAX_PASSES,
+    seed: int = SEED,
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`mix_sources` takes words from, with the columns of both.
+
+    Each row is judged by itself, so rows without a ``doc_id`` or with the same one are kept as they are.
+    """
+    members, size = _members(docs, sources), _size()
+    sizes = stored(docs.select("doc_id", members.alias("members"), size.alias("size")), "document-sizes")
+    shares = _shares(sizes, weights, total_share, passes, seed).select(F.struct("*").alias("_share"))
+    row = docs.select(F.struct("*").alias("_row"), "doc_id", members.alias("_of"), size.alias("size"))
+    return (
+        row.join(shares, F.col("_of").eqNullSafe(F.col("_share._members")))
+        .select("_row", "doc_id", "size", "_share.*")
+        .select("_row.*", "size", "source_size", "target", (F.col("size") * _times(seed)).alias("taken"))
+        .where(F.col("taken") > 0)
     )

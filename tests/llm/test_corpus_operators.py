@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quayside.llm import benchmark_leaks, license_scan, line_spread, quality_trees, quality_votes, repeated_passages
 from quayside.llm import simhash_groups, source_mix, web_archive
 from quayside.llm.article_text import extract_articles, main_text
@@ -235,6 +236,13 @@ def test_mix_meets_targets_and_agrees_on_reruns(spark):
     assert source_mix.mix_sources(lists).count() == 4
 
 
+def test_mixed_documents_keep_every_row_the_mix_takes(spark):
+    rows = [(None, "a b c", "x"), (None, "d e", "x"), (7, "f g h i", "x"), (7, "j", "x"), (8, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = corpus_pipeline.mix_to_weights(spark, docs, "").collect()
+    assert sorted((r.text, r.taken) for r in out) == [("a b c", 3), ("d e", 2), ("f g h i", 4), ("j", 1)]
+
+
 def test_articles_lose_page_furniture():
     page = (
         "<!DOCTYPE html><head><title>no</title><script>if (a<b) '</p>'</script></head><header>Site</header>"
