@@ -56,6 +56,11 @@ def _covered(repeated: np.ndarray, length: int, n_words: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def _digest(words: list[bytes]) -> int:
+    """Equal for texts with the same words."""
+    return xxhash.xxh64_intdigest(b" ".join(words))
+
+
 def _anchors_of(length: int):
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
@@ -64,7 +69,7 @@ def _anchors_of(length: int):
             for text in batch["text"]:
                 words = split_words(text)
                 if len(words) >= length:
-                    texts.append(xxhash.xxh64_intdigest(b" ".join(words)))
+                    texts.append(_digest(words))
                     found.append(np.unique(_window_anchors(known.of(words), length)))
             if found:
                 sizes = [len(f) for f in found]
@@ -80,7 +85,7 @@ def _copies_of(length: int):
     def copies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = [split_words(t) for t in batch["text"]]
-            digests = np.array([xxhash.xxh64_intdigest(b" ".join(w)) for w in words], np.uint64)
+            digests = np.array([_digest(w) for w in words], np.uint64)
             out = pd.DataFrame({"doc_id": batch["doc_id"], "copy": digests.view(np.int64)})
             yield out[[len(w) >= length for w in words]]
 
@@ -117,7 +122,7 @@ def _kept_text(length: int):
             for text, copied, repeated in zip(texts, copies, found):
                 words = split_words(text)
                 total = len(words)
-                if copied and total >= length:
+                if copied is not None and total >= length and np.uint64(_digest(words)) in np.asarray(copied, np.int64).view(np.uint64):
                     words = []
                 elif repeated is not None and total >= length:
                     windows = gram_hashes(known.of(words), length)
@@ -145,7 +150,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     copies = stored(known.mapInPandas(_copies_of(length), "doc_id long, copy long"), "text-copies")
     # Read from files, both sides of the next join are shuffled for it, so Spark can split a text with very many copies.
     firsts = stored(copies.groupBy("copy").agg(F.min("doc_id").alias("first_doc")), "first-copies")
-    copied = copies.join(firsts, "copy").where(F.col("first_doc") < F.col("doc_id")).select("doc_id").distinct()
+    # Rows may share a doc_id, so a document is marked with the texts that are copies.
+    copied = (
+        copies.join(firsts, "copy")
+        .where(F.col("first_doc") < F.col("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.collect_set("copy").alias("_copied"))
+    )
 
     anchors = known.mapInPandas(_anchors_of(length), "copy long, anchor long")
     shared = anchors.groupBy("anchor").agg(F.min("copy").alias("low"), F.max("copy").alias("high")).where("low < high")
@@ -173,13 +184,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
         .agg(F.collect_list("window").alias("_windows"))
     )
     marks = stored(
-        copied.withColumn("_copied", F.lit(True)).join(
+        copied.join(
             repeated.withColumnRenamed("first_doc", "doc_id"), "doc_id", "full_outer"
         ).withColumnRenamed("doc_id", "_doc"),
         "repeated-windows",
     )
     return (
         texts.join(marks, F.col("doc_id") == F.col("_doc"), "left")
-        .select("doc_id", _kept_text(length)("text", F.coalesce("_copied", F.lit(False)), "_windows").alias("kept"))
+        .select("doc_id", _kept_text(length)("text", "_copied", "_windows").alias("kept"))
         .select("doc_id", "kept.n_words", "kept.n_removed", F.col("kept.kept_text").cast("string").alias("kept_text"))
     )

@@ -59,6 +59,14 @@ def test_repeated_passages_match_a_window_scan(docs):
         assert (r.n_words, r.n_removed, r.kept_text) == expected[r.doc_id]
 
 
+def test_a_copy_does_not_remove_other_text_under_its_id(spark):
+    rng = random.Random(5)
+    old, new = prose(rng, 40), prose(rng, 40)
+    df = spark.createDataFrame([(1, old), (2, old), (2, new), (2, f"{new} {old}")], "doc_id long, text string")
+    out = sorted((r.doc_id, r.n_removed, r.kept_text) for r in repeated_passages.remove_repeated_passages(df).collect())
+    assert out == sorted([(1, 0, old), (2, 40, ""), (2, 0, new), (2, 40, new)])
+
+
 @pytest.mark.parametrize("bucket_rows", [20_000, 4])
 def test_near_duplicate_groups_match_all_pairs(docs, monkeypatch, bucket_rows):
     monkeypatch.setattr(simhash_groups, "BUCKET_ROWS", bucket_rows)
