@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import struct
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -46,13 +47,13 @@ def train_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> byte
     return zstandard.train_dictionary(size, samples).as_bytes()
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """A response record, or a revisit with the response's headers alone."""
+def record_bytes(page_id: int | str | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+    """A response record, or a revisit with the response's headers alone. Without ``page_id`` it gets a random record id."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if refers_to is None else http
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
-        ("WARC-Record-ID", f"<{_RECORD_ID}{page_id}>"),
+        ("WARC-Record-ID", f"<{uuid.uuid4().urn if page_id is None else f'{_RECORD_ID}{page_id}'}>"),
         ("WARC-Date", CRAWL_DATE),
         ("WARC-Target-URI", "".join((url or "").split())),
         ("WARC-Payload-Digest", f"sha256:{digest}"),
@@ -153,14 +154,13 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     The payload is the html in UTF-8, empty if null. Among equal payloads of
     at least 100 bytes the one with the smallest ``page_id`` is a response and
-    the others revisit it. Rows need a ``page_id``; a null url is left out of
-    the record. Rows that repeat a ``page_id`` with an equal payload are all
+    the others revisit it. A row without ``page_id`` is always a response, under
+    a random record id. A null url is left out of the record. Rows that repeat a ``page_id`` with an equal payload are all
     written alike. An empty table gives an empty folder.
     """
-    rows = pages.where(F.col("page_id").isNotNull()).select(
-        "page_id", "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload")
-    )
-    starts = rows.select("page_id", F.substring("payload", 1, SAMPLE_BYTES).alias("start"))
+    rows = pages.select("page_id", "url", F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload"))
+    # Drawn by page_id, so rows without one would all be drawn together.
+    starts = rows.where(F.col("page_id").isNotNull()).select("page_id", F.substring("payload", 1, SAMPLE_BYTES).alias("start"))
     sample = fixed_draw(starts, "page_id", DICTIONARY_SAMPLES).collect()
     dictionary = train_dictionary([bytes(r["start"]) for r in sample if r["start"]])
 
@@ -179,11 +179,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
     (
         rows.withColumn("digest", F.sha2("payload", 256))
         .join(revisits, (F.col("page_id") == F.col("_page")) & (F.col("digest") == F.col("_digest")), "left")
+        .repartition(files, F.coalesce("page_id", F.xxhash64("url", "digest")))
         .select(
-            "page_id", "url", "payload", "digest",
+            # As text, since pandas turns whole numbers with nulls among them into floats.
+            F.col("page_id").cast("string").alias("page_id"), "url", "payload", "digest",
             F.coalesce("first_page", F.lit(0)).alias("first_page"), F.col("first_page").isNotNull().alias("again"),
         )
-        .repartition(files, "page_id")
         .mapInPandas(_record_frames(dictionary), "frame binary")
         .select(F.col("frame").cast("string"))
         .write.option("lineSep", SEPARATOR.decode("ascii"))
@@ -191,22 +192,25 @@ def write_archives(pages: DataFrame, path: str) -> None:
     )
 
 
+def _page_of(record_id: str) -> str | None:
+    name = record_id.strip("<>")
+    return name.removeprefix(_RECORD_ID) if name.startswith(_RECORD_ID) else None
+
+
 def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for archive in batch["content"]:
             rows = []
             for raw in frames(archive):
                 record = parse_record(raw)
-                page, refers = (
-                    record.headers.get(name, "").strip("<>").removeprefix(_RECORD_ID) for name in ("warc-record-id", "warc-refers-to")
-                )
+                page, refers = (_page_of(record.headers.get(name, "")) for name in ("warc-record-id", "warc-refers-to"))
                 rows.append((
                     page,
                     record.headers.get("warc-target-uri"),
                     int(record.http.get("content-length", len(record.payload))),
                     record.headers.get("warc-payload-digest", "").removeprefix("sha256:"),
                     record.headers["warc-type"],
-                    refers or None,
+                    refers,
                     record.payload,
                 ))
                 if len(rows) == 500:
@@ -227,7 +231,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: ``page_id, url, payload_bytes, payload_digest, record_type,
     refers_to, payload``. Size and digest are those of the full payload, for
-    revisits too, whose own ``payload`` is empty. A damaged record fails the
+    revisits too, whose own ``payload`` is empty. ``page_id`` is null for a page
+    written without one. A damaged record fails the
     job and names the fault.
     """
     schema = "page_id string, url string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload binary"

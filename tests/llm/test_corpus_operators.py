@@ -301,6 +301,15 @@ def test_archives_round_trip(spark, scratch):
     assert web_archive.read_archives(spark, f"{scratch}/b").count() == 0
 
 
+def test_pages_without_an_id_are_archived(spark, scratch):
+    same = "<p>ü</p>" * 30
+    rows = [(None, "http://a/x", same), (None, "u", same), (2**60 + 1, "u", same), (None, None, None)]
+    web_archive.write_archives(spark.createDataFrame(rows, PAGES), f"{scratch}/a")
+    out = web_archive.read_archives(spark, f"{scratch}/a").collect()
+    assert {r.record_type for r in out} == {"response"}
+    assert Counter((r.page_id, r.url, r.payload.decode()) for r in out) == Counter((p, u, t or "") for p, u, t in rows)
+
+
 def test_damaged_records_are_refused():
     good = web_archive.record_bytes(1, "u", b"payload", hashlib.sha256(b"payload").hexdigest(), None)
     assert web_archive.parse_record(good).payload == b"payload"
