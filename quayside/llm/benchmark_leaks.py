@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.words import WordHashes, gram_hashes, majority_bits, split_words
+from quayside.llm.words import WordHashes, bound, gram_hashes, majority_bits, split_words, word_array
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -162,7 +162,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, radius: int = RADIUS) -> DataFrame:
-    """``docs`` without the rows in which :func:`find_leaks` finds an item; all columns stay."""
+    """``docs`` without the rows in which :func:`find_leaks` finds an item; all columns stay.
+
+    Items under five words, such as one-word answers, also stand in unrelated
+    texts. They remove a row only if one makes up over half of its words.
+    """
+    def leaked(longest: Column) -> Column:
+        return (longest >= SHINGLE) | (2 * longest > F.size(word_array(F.col("text"))))
+
     for leaks in _leak_columns(docs, benchmark, similarity, radius):
-        docs = docs.where(F.size(leaks) == 0)
+        longest = F.array_max(F.transform(leaks, lambda leak: leak["n_words"]))
+        docs = docs.where(~bound(F.coalesce(longest, F.lit(0)), leaked))
     return docs

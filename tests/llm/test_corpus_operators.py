@@ -191,6 +191,14 @@ def test_licenses_from_notices_and_wrapped_full_texts(spark):
     assert out[6].licenses == ["all-rights-reserved"]
 
 
+def test_short_items_do_not_remove_unrelated_documents(spark):
+    benchmark = spark.createDataFrame([(1, "Paris"), (2, "a question of six words here")], "item_id long, text string")
+    rows = [(1, "We flew to Paris in the spring."), (2, "Paris!"), (3, "In Paris: a question of six words here"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).collect()} == {(1, 1), (2, 1), (3, 1), (3, 2)}
+    assert {r.doc_id for r in benchmark_leaks.without_leaks(docs, benchmark).collect()} == {1, 4, 5}
+
+
 @pytest.mark.parametrize(("width", "gap"), [(60, "\n\n"), (72, "\n\n"), (36, "\n"), (1, "\n \n\n")])
 def test_licenses_are_found_however_they_are_wrapped(spark, width, gap):
     wording = dict(license_scan.SENTENCES)
