@@ -15,10 +15,13 @@ from quayside.llm.article_text import extract_articles
 from quayside.llm.benchmark_leaks import find_leaks
 from quayside.llm.license_scan import scan_licenses
 from quayside.llm.line_spread import remove_widespread_lines
+from quayside.llm.phrase_mining import mine_phrases
 from quayside.llm.quality_trees import score_quality
 from quayside.llm.quality_votes import judge_quality
 from quayside.llm.repeated_passages import remove_repeated_passages
+from quayside.llm.shingle_join import similar_documents
 from quayside.llm.simhash_groups import near_duplicate_groups
+from quayside.llm.source_divergence import audit_sources
 from quayside.llm.source_mix import mix_sources
 from quayside.llm.web_archive import read_archives, write_archives
 from quayside.sources.store import shared_dir
@@ -81,3 +84,18 @@ def web_archive_job(spark: SparkSession, root: str) -> DataFrame:
     path = f"{shared_dir(spark)}/archive-{uuid.uuid4().hex}"
     write_archives(read_table(spark, root, "pages"), path)
     return read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def phrases_job(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases of each language whose words mostly occur together."""
+    return mine_phrases(read_table(spark, root, "documents"))
+
+
+def similar_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their word shingles."""
+    return similar_documents(read_table(spark, root, "documents"))
+
+
+def source_divergence_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far the vocabularies of sources lie apart, and the terms each source overuses."""
+    return audit_sources(read_table(spark, root, "documents"))
