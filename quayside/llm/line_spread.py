@@ -57,19 +57,22 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return sure.unionByName(unsure.join(exact.select("key"), "key", "left_semi")).drop("sites")
 
 
-def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
+def remove_widespread_lines(
+    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source", counted_as: str | None = "n_lines_removed"
+) -> DataFrame:
     """``docs`` with lines that stand on ``min_sites`` or more distinct sites removed.
 
     The first occurrence of such a line (smallest ``doc_id``, then first in
     its text) stays, so of a document copied to many sites one copy remains
     whole. Lines are compared without outer white space; lines without a word
-    are never removed. Adds ``n_lines_removed``.
+    are never removed. Adds the number of removed lines as ``counted_as``, unless
+    that is None.
 
     Null texts stay null; a null site counts as one more site; a row without
     ``doc_id`` keeps its text. Equal rows get equal results. Other columns
-    pass through, and an existing ``n_lines_removed`` is replaced.
+    pass through, and an existing column ``counted_as`` is replaced.
     """
-    docs = docs.drop("n_lines_removed")
+    docs = docs.drop(counted_as) if counted_as else docs
     lines = (
         docs.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.xxhash64(F.col(site)).alias("site"), F.posexplode(F.transform(F.split(F.col("text"), "\n"), _line_key)).alias("place", "key"))
@@ -97,7 +100,6 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = MIN_SITES, site: s
     n_removed = F.size(F.split(F.col("text"), "\n")) - F.size("_kept")
     out = {c: F.col(f"`{c}`") for c in docs.columns}
     out["text"] = F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col("text"))
-    return cleaned.select(
-        *[c.alias(name) for name, c in out.items()],
-        F.when(F.col("_kept").isNotNull(), n_removed).otherwise(F.lit(0)).alias("n_lines_removed"),
-    )
+    if counted_as:
+        out[counted_as] = F.when(F.col("_kept").isNotNull(), n_removed).otherwise(F.lit(0))
+    return cleaned.select(*[c.alias(name) for name, c in out.items()])

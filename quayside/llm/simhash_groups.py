@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.links import smallest_reachable
-from quayside.llm.tables import stored
+from quayside.llm.tables import small_side, stored
 from quayside.llm.words import majority_bits, split_words
 
 SHINGLE = 4
@@ -213,42 +213,53 @@ def fingerprint_links(codes: DataFrame, radius: int = RADIUS) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """``doc_id, text_hash, code, component_id`` for every row; rows without ``doc_id`` have no component."""
+    codes = stored(
+        docs.select(
+            "doc_id", F.xxhash64("text").alias("text_hash"), fingerprint_column(shingle)(F.col("text").cast("binary")).alias("code")
+        ),
+        "fingerprints",
+    )
+    distinct = stored(
+        codes.where(F.col("doc_id").isNotNull()).groupBy("code").agg(F.min("doc_id").alias("doc")), "distinct-fingerprints"
+    )
+    # Fingerprints are linked, not ids: rows that share an id may hold different texts.
+    roots = smallest_reachable(fingerprint_links(distinct.select("code", F.col("code").alias("doc")), radius))
+    rooted = stored(
+        distinct.join(roots, F.col("code") == F.col("node"), "left").select("code", "doc", F.coalesce("root", "code").alias("root")),
+        "fingerprint-roots",
+    )
+    first = rooted.groupBy("root").agg(F.min("doc").alias("component_id"))
+    named = stored(rooted.join(first, "root").select(F.col("code").alias("_code"), "component_id"), "fingerprint-groups")
+    component = F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")
+    return codes.join(small_side(named), F.col("code") == F.col("_code"), "left").select("doc_id", "text_hash", "code", component)
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """One row per document: ``doc_id, fingerprint, component_id``.
 
     ``fingerprint`` is 16 lower-case hex digits; ``component_id`` the smallest
     ``doc_id`` reachable over links. Null and empty texts have fingerprint
     zero and link like any other. A row without ``doc_id`` gets a fingerprint
-    but no component. Repeated rows stay; extra columns are ignored.
+    but no component. Rows that share a ``doc_id`` are grouped by their own
+    texts. Repeated rows stay; extra columns are ignored.
     """
-    codes = stored(
-        docs.select("doc_id", fingerprint_column(shingle)(F.col("text").cast("binary")).alias("code")), "fingerprints"
-    )
-    distinct = stored(
-        codes.where(F.col("doc_id").isNotNull()).groupBy("code").agg(F.min("doc_id").alias("doc")), "distinct-fingerprints"
-    )
-    roots = smallest_reachable(fingerprint_links(distinct, radius))
-    named = stored(
-        distinct.join(roots, F.col("doc") == F.col("node"), "left").select(
-            F.col("code").alias("_code"), F.coalesce("root", "doc").alias("component_id")
-        ),
-        "fingerprint-groups",
-    )
-    return codes.join(named, F.col("code") == F.col("_code"), "left").select(
-        "doc_id",
-        F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"),
-        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
+    return _grouped(docs, shingle, radius).select(
+        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def one_per_group(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """``docs`` with the smallest ``doc_id`` of each near-duplicate group; all columns stay.
 
-    Of equal rows one stays. Rows without ``doc_id`` belong to no group and stay.
+    A row goes only for its own text, whatever other rows share its id. Of rows
+    equal in id and text one stays. Rows without ``doc_id`` belong to no group and stay.
     """
     others = (
-        near_duplicate_groups(docs, shingle, radius)
+        _grouped(docs, shingle, radius)
         .where(F.col("component_id") < F.col("doc_id"))
-        .select(F.col("doc_id").alias("_other"))
+        .select(F.col("doc_id").alias("_other"), F.col("text_hash").alias("_other_text"))
     )
-    return docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti").dropDuplicates(["doc_id", "text"])
+    same = (F.col("doc_id") == F.col("_other")) & (F.xxhash64("text") == F.col("_other_text"))
+    return docs.join(others, same, "left_anti").dropDuplicates(["doc_id", "text"])

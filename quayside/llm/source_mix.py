@@ -24,6 +24,8 @@ MAX_PASSES = 3
 SEED = 20_401
 # Bins per step of the search for the hash below which documents are taken.
 BIN_BITS = 12
+# Documents looked for to fill what the search leaves open.
+FILLERS = 4
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, most: float = MAX_PASSES) -> list[float]:
@@ -109,8 +111,8 @@ def route_words(
     return {k: v for k, v in flow.items() if v}
 
 
-def _thresholds(sizes: DataFrame, parts: dict[int, int]) -> dict[int, int]:
-    """Per pattern, the draw below which documents add up to about ``parts`` words.
+def _thresholds(sizes: DataFrame, parts: dict[int, int]) -> tuple[dict[int, int], dict[int, int]]:
+    """Per pattern, the draw below which documents add up to at most ``parts`` words, and the words still missing.
 
     Draws are 2 * BIN_BITS bits wide. Words are summed by the upper half, then
     within the one bin in which the sum passes the wanted number.
@@ -140,10 +142,41 @@ def _thresholds(sizes: DataFrame, parts: dict[int, int]) -> dict[int, int]:
                 continue
             base[p] += at[p]["bin"] * step
             left[p] -= at[p]["before"]
-            # The last bin is taken if that comes nearer to the wanted number.
-            if step == 1 and at[p]["words"] - left[p] < left[p]:
-                base[p] += 1
-    return base
+    return base, left
+
+
+def _fillers(sizes: DataFrame, below: dict[int, int], missing: dict[int, int]) -> dict[int, list[tuple[int, int]]]:
+    """Later documents that fill what is missing below the threshold: per pattern, their draws and sizes.
+
+    The document at the threshold was too long. The longest later one that
+    fits is taken instead, then the longest that fits into the rest, and so on.
+    """
+    spark, chosen = sizes.sparkSession, {p: [] for p in missing}
+    left, last = dict(missing), {p: (n + 1, 0, 0) for p, n in missing.items()}
+    for _ in range(FILLERS):
+        open_ = [(p, below[p], left[p], last[p]) for p in left if left[p] > 0]
+        if not open_:
+            break
+        wanted = spark.createDataFrame(
+            open_, "pattern long, below long, missing long, last struct<words: long, draw: long, size: long>"
+        )
+        found = (
+            sizes.join(F.broadcast(wanted) if len(open_) <= BROADCAST_ROWS else wanted, "pattern")
+            .where((F.col("draw") >= F.col("below")) & (F.col("size") > 0) & (F.col("size") <= F.col("missing")))
+            .groupBy("pattern", "missing", "last", "draw", "size")
+            .agg(F.sum("size").alias("words"))
+            .withColumn("next", F.struct("words", "draw", "size"))
+            .where((F.col("words") <= F.col("missing")) & (F.col("next") < F.col("last")))
+            .groupBy("pattern")
+            .agg(F.max("next").alias("next"))
+            .collect()
+        )
+        left = {p: left[p] for p in (row["pattern"] for row in found)}
+        for pattern, best in found:
+            last[pattern] = tuple(best)
+            left[pattern] -= best["words"]
+            chosen[pattern].append((best["draw"], best["size"]))
+    return chosen
 
 
 def _members(docs: DataFrame, sources: str) -> Column:
@@ -164,9 +197,10 @@ def _draw(seed: int) -> Column:
 
 
 def _shares(sizes: DataFrame, weights: Sequence[float], total_share: float, passes: int, seed: int) -> DataFrame:
-    """What the mix takes of each membership pattern: ``_members, copies, below, source_size, target``.
+    """What the mix takes of each membership pattern: ``_members, copies, below, fillers, source_size, target``.
 
-    Documents are taken ``copies`` times, and once more if their draw is under ``below``.
+    Documents are taken ``copies`` times, and once more if their draw is under
+    ``below`` or they are among the ``fillers``.
     """
     spark = sizes.sparkSession
     patterns = sizes.groupBy("members").agg(F.sum("size").alias("words")).collect()
@@ -196,15 +230,27 @@ def _shares(sizes: DataFrame, weights: Sequence[float], total_share: float, pass
 
     numbered = by_pattern([(r["members"], i) for i, r in enumerate(patterns)], "pattern long")
     drawn = sizes.withColumn("draw", _draw(seed)).join(numbered, F.col("members").eqNullSafe(F.col("_members")))
-    below = _thresholds(drawn, parts) if parts else {}
+    below, missing = _thresholds(drawn, parts) if parts else ({}, {})
+    fillers = _fillers(drawn, below, missing)
     return by_pattern(
-        [(r["members"], copies[i], below.get(i, 0), own[members[i][0]], targets[members[i][0]]) for i, r in enumerate(patterns)],
-        "copies long, below long, source_size long, target double",
+        [
+            (r["members"], copies[i], below.get(i, 0), fillers.get(i, []), own[members[i][0]], targets[members[i][0]])
+            for i, r in enumerate(patterns)
+        ],
+        "copies long, below long, fillers array<struct<draw: long, size: long>>, source_size long, target double",
     )
 
 
 def _times(seed: int) -> Column:
-    return F.col("copies") + (_draw(seed) < F.col("below")).cast("long")
+    fills = F.array_contains("fillers", F.struct(_draw(seed).alias("draw"), F.col("size")))
+    return F.col("copies") + ((_draw(seed) < F.col("below")) | fills).cast("long")
+
+
+def _free_name(name: str, columns: Sequence[str]) -> str:
+    """``name``, or with ``mix_`` before it while a column of that name exists."""
+    while name.lower() in {c.lower() for c in columns}:
+        name = f"mix_{name}"
+    return name
 
 
 def mix_sources(
@@ -246,6 +292,7 @@ def mixed_documents(
     """The rows of ``docs`` that :func:`mix_sources` takes words from, with the columns of both.
 
     Each row is judged by itself, so rows without a ``doc_id`` or with the same one are kept as they are.
+    All columns of ``docs`` stay; where one is named like a column of the mix, the latter gets ``mix_`` before its name.
     """
     members, size = _members(docs, sources), _size()
     sizes = stored(docs.select("doc_id", members.alias("members"), size.alias("size")), "document-sizes")
@@ -254,6 +301,7 @@ def mixed_documents(
     return (
         row.join(shares, F.col("_of").eqNullSafe(F.col("_share._members")))
         .select("_row", "doc_id", "size", "_share.*")
-        .select("_row.*", "size", "source_size", "target", (F.col("size") * _times(seed)).alias("taken"))
+        .withColumn("taken", F.col("size") * _times(seed))
         .where(F.col("taken") > 0)
+        .select("_row.*", *[F.col(c).alias(_free_name(c, docs.columns)) for c in ("size", "source_size", "target", "taken")])
     )

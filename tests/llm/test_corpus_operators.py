@@ -106,6 +106,34 @@ def test_one_document_of_each_group_stays(docs):
     assert sorted(ids) == sorted(groups)
 
 
+def test_a_copy_does_not_take_other_texts_under_its_id_along(spark):
+    rng = random.Random(8)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    rows = [(1, a), (2, a), (2, b), (2, b), (3, c), (None, a), (2, None)]
+    kept = simhash_groups.one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(kept.collect(), key=str) == sorted([(1, a), (2, b), (3, c), (None, a), (2, None)], key=str)
+
+
+def test_pipeline_keeps_clashing_columns_and_rows_with_shared_ids(spark, scratch, nothing):
+    rng = random.Random(9)
+    schema = "doc_id long, text string, lang string, source string, n_chars long, Size string, source_size int, target int, taken int, n_lines_removed int"
+    texts = [". ".join(" ".join(rng.choice(["the", "of", "and", *(f"{c}ing" for c in "bcdfghklmnprstw")]) for _ in range(12)) for _ in range(15)) for _ in range(60)]
+    texts += [texts[0], None, "", "the " * 30_000]
+    rows = [(i // 2, t, "en", None if i % 7 == 0 else f"s{i % 3}", 0, "own", 1, 2, 3, 4) for i, t in enumerate(texts)]
+    rows += [rows[4], (None, texts[5] + " more", "en", "s1", 0, "own", 1, 2, 3, 4)]
+    for folder, documents in (("full", rows), ("empty", [])):
+        root = f"{scratch}/{folder}"
+        spark.createDataFrame(documents, schema).write.parquet(f"{root}/documents.parquet")
+        labels = [(r[0], int(r[0] % 5 > 0)) for r in documents[::2] if r[0] is not None]
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{root}/labels.parquet")
+        spark.createDataFrame([(1, "one two three four five six")] if documents else [], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
+        out = corpus_pipeline.run(spark, root)
+        assert out.columns == [*schema.replace(",", "").split()[::2], "mix_size", "mix_source_size", "mix_target", "mix_taken"]
+        found = out.collect()
+        assert all((r["Size"], r.source_size, r.target, r.taken, r.n_lines_removed) == ("own", 1, 2, 3, 4) for r in found)
+        assert bool(found) == bool(documents)
+
+
 def test_widespread_lines_keep_their_first_place(spark):
     rows = [(i, f"Subscribe now \nown line {i}\n\nSubscribe now", f"site{i % 12}") for i in range(24)]
     rows += [(100, "few sites\nkept", "a"), (101, "few sites", "b"), (102, None, "c"), (103, "Subscribe now", None)]
@@ -246,7 +274,7 @@ def test_mix_meets_targets_and_agrees_on_reruns(spark):
     assert first == {r.doc_id: r for r in source_mix.mix_sources(df.repartition(5)).collect()}
     for s in "abc":
         own = [first[i] for i, _, source in rows if source == s]
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 60
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 1
         assert all(r.taken <= 3 * r.size for r in own)
     lists = spark.createDataFrame([(1, "a b", ["x", "y"]), (2, "c", ["y"]), (3, "d", []), (4, "e", None)], "doc_id long, text string, source array<string>")
     assert source_mix.mix_sources(lists).count() == 4
