@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, root)`` and returns the documents that go on.
 Its result is written as Parquet before the next stage reads it, so a failed
 run can resume from the last finished stage.
+
+Every row is judged by its own text, so rows that share a ``doc_id`` don't
+remove each other. Rows without a ``doc_id`` pass the stages that compare
+documents; null texts count as empty. All columns of the input stay, whatever
+their names. An empty table gives an empty result with the same columns.
 """
 
 from __future__ import annotations
@@ -28,7 +33,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without lines that recur on many sites."""
-    return remove_widespread_lines(docs).drop("n_lines_removed").withColumn("n_chars", F.length("text").cast("long"))
+    return remove_widespread_lines(docs, counted_as=None).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
