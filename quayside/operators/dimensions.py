@@ -6,6 +6,11 @@ and a SHA-256 ``row_hash`` of the tracked attribute. Applying snapshots in
 date order is equivalent to a closed form over all snapshots at once: per
 key, a version starts at every snapshot whose hash differs from the key's
 previous appearance; keys absent from a snapshot stay open.
+
+Each version also keeps the dates of the snapshots that show it (``seen_on``).
+So the stored table tells everything that was ever applied to it, and a
+snapshot that arrives late can be put in its place: the history of the keys it
+names is built again from these dates, and no other key is touched.
 """
 
 from __future__ import annotations
@@ -124,15 +129,19 @@ def scd2_history(rows: DataFrame, key: str, attr: str) -> DataFrame:
     hashed = rows.withColumn("row_hash", F.sha2(F.col(attr), 256))
     w = Window.partitionBy(key).orderBy("snapshot_date")
     prev = F.lag("row_hash").over(w)
-    starts = hashed.withColumn("_start", prev.isNull() | (prev != F.col("row_hash"))).where("_start")
-    wv = Window.partitionBy(key).orderBy("effective_from")
-    versions = starts.select(
-        key,
-        attr,
-        F.col("snapshot_date").alias("effective_from"),
-        "row_hash",
-        "provenance",
-    ).withColumn("_next", F.lead("effective_from").over(wv))
+    starts = hashed.withColumn("_start", F.when(prev == F.col("row_hash"), 0).otherwise(1))
+    versions = (
+        starts.withColumn("_version", F.sum("_start").over(w))
+        .groupBy(key, "_version")
+        .agg(
+            F.min_by(attr, "snapshot_date").alias(attr),
+            F.min("snapshot_date").alias("effective_from"),
+            F.min("row_hash").alias("row_hash"),
+            F.min_by("provenance", "snapshot_date").alias("provenance"),
+            F.array_sort(F.collect_list("snapshot_date")).alias("seen_on"),
+        )
+        .withColumn("_next", F.lead("effective_from").over(Window.partitionBy(key).orderBy("effective_from")))
+    )
     return versions.select(
         key,
         attr,
@@ -141,68 +150,49 @@ def scd2_history(rows: DataFrame, key: str, attr: str) -> DataFrame:
         F.col("_next").isNull().alias("is_current"),
         "row_hash",
         "provenance",
+        "seen_on",
     )
 
 
+def snapshot_rows(dimension: DataFrame, key: str, attr: str) -> DataFrame:
+    """The snapshot rows behind a stored versioned dimension: ``key, attr, provenance, snapshot_date``."""
+    # Tables stored before sightings were kept know each version from its first day only.
+    seen = F.col("seen_on") if "seen_on" in dimension.columns else F.array("effective_from")
+    return dimension.select(key, attr, "provenance", F.explode(seen).alias("snapshot_date"))
+
+
 def maintained_history(
     snapshots: DataFrame, key: str, attr: str, existing: DataFrame | None
 ) -> DataFrame:
     """Bring a stored versioned dimension up to date with ``snapshots`` (``key, attr, snapshot_date, provenance``).
 
-    Without a stored table the whole history is built at once. Otherwise only
-    snapshots later than its newest version are applied, in date order: stored
-    versions and their surrogate keys stay, whether or not their snapshots are
-    still in the input. A snapshot that was applied before without a change
-    changes nothing now either.
+    Snapshots may arrive in any order: each takes effect from its own date, so
+    the versions are those of all snapshots ever applied, whether or not they
+    are still in the input. Only keys with new rows are built again. Versions
+    that stay the same keep their surrogate keys, new ones are numbered above
+    the stored maximum. A key's row of a date applied before is not applied again.
     """
-    newest = existing.agg(F.max("effective_from")).first()[0] if existing is not None else None
-    if newest is None:
+    if existing is None:
         return assign_surrogate(scd2_history(snapshots, key, attr), [key, "effective_from"])
-    new = snapshots.where(F.col("snapshot_date") > F.lit(newest))
-    for row in new.select("snapshot_date").distinct().orderBy("snapshot_date").collect():
-        day = new.where(F.col("snapshot_date") == F.lit(row["snapshot_date"]))
-        existing = checkpoint(scd2_apply(existing, day, key, attr, row["snapshot_date"]))
-    return existing
-
-
-def scd2_apply(existing: DataFrame, snapshot: DataFrame, key: str, attr: str, run_date) -> DataFrame:
-    """Apply one snapshot (``key, attr, provenance``) to a stored versioned dimension.
-
-    Compared with current rows only: changed keys close at ``run_date`` and
-    reopen; new keys open; keys absent from the snapshot stay open. Fresh
-    surrogates follow the stored maximum; duplicate snapshot keys fail.
-    """
-    run = F.lit(run_date).cast("date")
-    snap = snapshot.select(key, attr, F.sha2(F.col(attr), 256).alias("_hash"), F.col("provenance").alias("_prov"))
-    dup = snap.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
-    if dup:
-        raise ValueError(f"snapshot repeats {key} values")
-    current = existing.where("is_current").select(key, F.col("row_hash").alias("_cur"))
-    cmp = snap.join(current, key, "left")
-    changed = cmp.where(F.col("_cur").isNull() | (F.col("_cur") != F.col("_hash")))
-    closing = changed.where(F.col("_cur").isNotNull()).select(key, F.lit(True).alias("_close"))
-    updated = existing.join(closing, key, "left").select(
-        *[
-            F.when(F.col("_close") & F.col("is_current"), run).otherwise(F.col("effective_to")).alias(c)
-            if c == "effective_to"
-            else F.when(F.col("_close") & F.col("is_current"), F.lit(False)).otherwise(F.col("is_current")).alias(c)
-            if c == "is_current"
-            else F.col(c)
-            for c in existing.columns
-        ]
+    applied = snapshot_rows(existing, key, attr)
+    new = checkpoint(snapshots.select(*applied.columns).join(applied, [key, "snapshot_date"], "left_anti"))
+    if not new.groupBy(key, "snapshot_date").count().where("count > 1").isEmpty():
+        raise ValueError(f"a snapshot repeats {key} values")
+    if "seen_on" not in existing.columns:
+        existing = existing.withColumn("seen_on", F.array("effective_from"))
+    touched = new.select(key).distinct()
+    rebuilt = scd2_history(applied.join(touched, key, "left_semi").unionByName(new), key, attr)
+    numbers = existing.select(key, "effective_from", "row_hash", "surrogate_key")
+    rebuilt = checkpoint(rebuilt.join(numbers, [key, "effective_from", "row_hash"], "left"))
+    top = existing.agg(F.max("surrogate_key")).first()[0] or 0
+    opened = assign_surrogate(
+        rebuilt.where("surrogate_key is null").drop("surrogate_key"), [key, "effective_from"], start=top + 1
     )
-    opened = changed.select(
-        key,
-        attr,
-        run.alias("effective_from"),
-        F.lit(OPEN_END).alias("effective_to"),
-        F.lit(True).alias("is_current"),
-        F.col("_hash").alias("row_hash"),
-        F.col("_prov").alias("provenance"),
+    return (
+        existing.join(touched, key, "left_anti")
+        .unionByName(rebuilt.where("surrogate_key is not null"))
+        .unionByName(opened)
     )
-    top = existing.agg(F.max("surrogate_key")).first()[0] or 0
-    opened = assign_surrogate(opened, [key], start=top + 1)
-    return updated.unionByName(opened.select(*existing.columns))
 
 
 VESSEL_COLUMNS = ["imo", "vessel_name", "surrogate_key", "effective_from", "effective_to", "is_current", "row_hash", "provenance"]
@@ -210,10 +200,10 @@ CARRIER_COLUMNS = ["scac", "carrier_name", "surrogate_key", "effective_from", "e
 
 
 def vessel_dimension(snapshots: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Versioned vessel dimension: registry snapshots applied to the stored table, if any, in date order."""
+    """Versioned vessel dimension: registry snapshots applied to the stored table, if any, each from its own date."""
     accepted, _ = clean_vessel_snapshots(snapshots)
     registered = accepted.withColumn("provenance", F.lit("real"))
-    return maintained_history(registered, "imo", "vessel_name", existing).select(*VESSEL_COLUMNS)
+    return maintained_history(registered, "imo", "vessel_name", existing).select(*VESSEL_COLUMNS, "seen_on")
 
 
 def extract_changes(extract: DataFrame, dimension: DataFrame, day) -> DataFrame:
@@ -245,10 +235,37 @@ def extract_changes(extract: DataFrame, dimension: DataFrame, day) -> DataFrame:
     return listed.join(names, "imo", "full_outer").select("imo", change.alias("change"), "old_name", "new_name")
 
 
+def version_changes(dimension: DataFrame, day) -> DataFrame:
+    """The versions that the registry extract of ``day`` added to the vessel dimension, removed or cut differently.
+
+    Rows ``imo, effective_from, change, vessel_name, old_effective_to,
+    new_effective_to``. The history without the extract follows from the dates
+    on which versions were seen, so the report is the same however often and
+    whenever the extract was merged.
+    """
+    named = dimension.where(F.array_contains("seen_on", F.lit(day).cast("date"))).select("imo")
+    after = dimension.join(named, "imo", "left_semi")
+    before = scd2_history(snapshot_rows(after, "imo", "vessel_name").where(F.col("snapshot_date") != F.lit(day)), "imo", "vessel_name")
+    both = before.select("imo", "effective_from", F.col("vessel_name").alias("_old"), F.col("effective_to").alias("old_effective_to")).join(
+        after.select("imo", "effective_from", F.col("vessel_name").alias("_new"), F.col("effective_to").alias("new_effective_to")),
+        ["imo", "effective_from"],
+        "full_outer",
+    )
+    change = (
+        F.when(F.col("old_effective_to").isNull(), F.lit("added"))
+        .when(F.col("new_effective_to").isNull(), F.lit("removed"))
+        .when(F.col("old_effective_to") != F.col("new_effective_to"), F.lit("changed"))
+    )
+    return both.select(
+        "imo", "effective_from", change.alias("change"), F.coalesce("_new", "_old").alias("vessel_name"),
+        "old_effective_to", "new_effective_to",
+    ).where("change is not null")
+
+
 def carrier_dimension(carriers: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Versioned carrier dimension: carrier-list snapshots applied to the stored table, if any, in date order."""
+    """Versioned carrier dimension: carrier-list snapshots applied to the stored table, if any, each from its own date."""
     accepted, _ = clean_carrier_snapshots(carriers)
-    return maintained_history(accepted, "scac", "carrier_name", existing).select(*CARRIER_COLUMNS)
+    return maintained_history(accepted, "scac", "carrier_name", existing).select(*CARRIER_COLUMNS, "seen_on")
 
 
 def dim_port(fences: DataFrame) -> DataFrame:

@@ -567,6 +567,12 @@ def merge_vessel_snapshot_job(spark: SparkSession, root: str, target: str | None
     return warehouse.merge_vessel_snapshot(Tables(spark, root).vessel_snapshots, target)
 
 
+def merge_late_snapshot_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge a registry extract that arrives late into the stored vessel history and report the versions it changed."""
+    target = target or store.job_folder(spark, root, "late_merged_vessels")
+    return warehouse.merge_late_snapshot(Tables(spark, root).vessel_snapshots, target)
+
+
 def load_star_and_graph_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return warehouse.load_star_and_graph(spark, root, target or store.job_folder(spark, root, "warehouse"))
 

@@ -139,6 +139,26 @@ def merge_vessel_snapshot(snapshots: DataFrame, target: str) -> DataFrame:
     return dimensions.extract_changes(extract, store.read_current(spark, target), day)
 
 
+def merge_late_snapshot(snapshots: DataFrame, target: str) -> DataFrame:
+    """Merge the second newest registry extract, which arrives after the newest, and report the versions it changed.
+
+    A first run stores the vessel dimension of all other extracts below
+    ``target``; later runs only merge. With fewer than two extracts the report
+    is empty.
+    """
+    spark = snapshots.sparkSession
+    days = [r[0] for r in snapshots.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date")).limit(2).collect()]
+    if len(days) < 2:
+        return spark.createDataFrame(
+            [], "imo string, effective_from date, change string, vessel_name string, old_effective_to date, new_effective_to date"
+        )
+    late = F.col("snapshot_date") == F.lit(days[1])
+    if store.read_current(spark, target) is None:
+        store.write_version(dimensions.vessel_dimension(snapshots.where(~late)), target)
+    store.write_version(dimensions.vessel_dimension(snapshots.where(late), store.read_current(spark, target)), target)
+    return dimensions.version_changes(store.read_current(spark, target), days[1])
+
+
 def load_star_and_graph(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Store the star and the route graph, then reconcile dimension and vertex counts."""
     build_conformed(spark, root, f"{target}/star")

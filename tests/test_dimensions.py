@@ -1,4 +1,5 @@
 import datetime as dt
+import itertools
 
 from pyspark.sql import functions as F
 
@@ -68,15 +69,12 @@ def test_incremental_apply_agrees_with_closed_form(spark):
     closed = {(r.imo, r.effective_from, r.effective_to, r.vessel_name) for r in dimensions.vessel_dimension(snaps(spark, rows)).collect()}
     cur = None
     for d in (D1, D2, D3):
-        snap = spark.createDataFrame([(i, n, "real") for i, n, dd in rows if dd == d], "imo string, vessel_name string, provenance string")
-        if cur is None:
-            cur = dimensions.vessel_dimension(snaps(spark, [r for r in rows if r[2] == d]))
-        else:
-            cur = dimensions.scd2_apply(cur, snap, "imo", "vessel_name", d)
-    again = dimensions.scd2_apply(cur, snap, "imo", "vessel_name", D3)
+        snap = snaps(spark, [r for r in rows if r[2] == d])
+        cur = dimensions.vessel_dimension(snap, cur)
+    again = dimensions.vessel_dimension(snap, cur)
     inc = {(r.imo, r.effective_from, r.effective_to, r.vessel_name) for r in cur.collect()}
     assert inc == closed
-    assert {tuple(r) for r in again.collect()} == {tuple(r) for r in cur.collect()}
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, cur.collect()))
     assert cur.where("is_current").groupBy("imo").count().where("count > 1").count() == 0
 
 
@@ -85,13 +83,40 @@ def test_only_the_newest_snapshot_keeps_the_stored_history(spark):
     stored = dimensions.vessel_dimension(snaps(spark, [
         ("8123456", "HERON", D1), ("8123456", "EGRET", D2), ("7654329", "PLOVER", D1),
     ]))
-    before = {tuple(r) for r in stored.collect()}
+    before = {tuple(r) for r in stored.select(*dimensions.VESSEL_COLUMNS).collect()}
     newest = snaps(spark, [("8123456", "HERON", D3)])
     after = dimensions.vessel_dimension(newest, stored)
-    rows = {tuple(r) for r in after.collect()}
+    rows = {tuple(r) for r in after.select(*dimensions.VESSEL_COLUMNS).collect()}
     assert {r[:4] for r in before} < {r[:4] for r in rows} and len(rows) == 4
     assert {(r.imo, r.vessel_name) for r in after.where("is_current").collect()} == {("8123456", "HERON"), ("7654329", "PLOVER")}
-    assert {tuple(r) for r in dimensions.vessel_dimension(newest, after).collect()} == rows
+    again = dimensions.vessel_dimension(newest, after).select(*dimensions.VESSEL_COLUMNS)
+    assert {tuple(r) for r in again.collect()} == rows
+
+
+def test_extracts_merge_alike_in_any_order(spark):
+    # Registry rows made up for the test. The first hull is missing from the second extract, the last enters late.
+    extracts = {
+        D1: [("8123456", "HERON"), ("7654329", "PLOVER"), ("9000003", "TERN")],
+        D2: [("7654329", "DUNLIN"), ("9000003", "TERN"), ("9000015", "KNOT")],
+        D3: [("8123456", "EGRET"), ("7654329", "PLOVER"), ("9000003", "TERN"), ("9000015", "KNOT")],
+    }
+    ends = {D1: D2, D2: D3, D3: dimensions.OPEN_END}
+    want = {
+        ("8123456", "HERON", D1, D3), ("8123456", "EGRET", D3, ends[D3]),
+        ("7654329", "PLOVER", D1, D2), ("7654329", "DUNLIN", D2, D3), ("7654329", "PLOVER", D3, ends[D3]),
+        ("9000003", "TERN", D1, ends[D3]), ("9000015", "KNOT", D2, ends[D3]),
+    }
+    for order in itertools.permutations(extracts):
+        stored, keys = None, {}
+        for day in order:
+            stored = dimensions.vessel_dimension(snaps(spark, [(*row, day) for row in extracts[day]]), stored)
+            found = stored.collect()
+            now = {(r.imo, r.vessel_name, r.effective_from): r.surrogate_key for r in found}
+            assert len(set(now.values())) == len(found)
+            assert all(now[v] == keys[v] for v in now.keys() & keys.keys())
+            keys = now
+        assert {(r.imo, r.vessel_name, r.effective_from, r.effective_to) for r in found} == want
+        assert all(r.is_current == (r.effective_to == ends[D3]) for r in found)
 
 
 def test_operator_draw_ignores_partitioning(spark):

@@ -31,6 +31,25 @@ def test_newest_extract_is_merged_and_reported(spark, scratch):
     assert store.versions(spark, scratch) == [1, 2]
 
 
+def test_late_extract_is_spliced_into_the_stored_history(spark, scratch):
+    # Hull ids with matching check digits, made up for the test.
+    a, b, c, d, e = "9000003", "9000015", "9000027", "9000039", "9000041"
+    first = extract(spark, 1, (a, "Alpha"), (b, "Beta"), (c, "Gamma"), (d, "Delta"))
+    late = extract(spark, 2, (a, "Alpha"), (b, "Beta II"), (c, "Gamma II"), (d, "Delta"), (d, "Other"), (e, "New"))
+    last = extract(spark, 3, (a, "Alpha"), (b, "Beta"), (c, "Gamma II"), (d, "Delta"), (e, "New"))
+    d1, d2, d3, end = dt.date(2024, 1, 1), dt.date(2024, 2, 1), dt.date(2024, 3, 1), dt.date(9999, 12, 31)
+    want = {
+        (b, d1, "changed", "Beta", end, d2), (b, d2, "added", "Beta II", None, d3), (b, d3, "added", "Beta", None, end),
+        (c, d1, "changed", "Gamma", d3, d2), (c, d2, "added", "Gamma II", None, end), (c, d3, "removed", "Gamma II", end, None),
+        (e, d2, "added", "New", None, end), (e, d3, "removed", "New", end, None),
+    }
+    everything = first.union(late).union(last)
+    for _ in range(2):
+        assert {tuple(r) for r in warehouse.merge_late_snapshot(everything, scratch).collect()} == want
+    assert store.versions(spark, scratch) == [1, 2]
+    assert warehouse.merge_late_snapshot(first, f"{scratch}/single").collect() == []
+
+
 def test_star_names_lead_to_the_newest_complete_version(spark, scratch):
     def publish(rows):
         for name in warehouse.STAR_TABLES:
