@@ -109,7 +109,8 @@ def clean_vessel_ids(positions: DataFrame) -> DataFrame:
     )
 
 
-def _valid_identity_messages(positions: DataFrame) -> DataFrame:
+def valid_identity_messages(positions: DataFrame) -> DataFrame:
+    """Distinct, timed messages with a real radio id and a valid hull id: ``msg_id, mmsi, imo, base_date_time``."""
     ids = clean_imo(F.col("imo"))
     return (
         positions.where(mmsi_is_real(F.col("mmsi")) & F.col("base_date_time").isNotNull())
@@ -126,7 +127,7 @@ def resolve_identity(positions: DataFrame) -> DataFrame:
     Output: ``mmsi, imo, fixes, candidates``.
     """
     per_pair = (
-        _valid_identity_messages(positions)
+        valid_identity_messages(positions)
         .groupBy("mmsi", "imo")
         .agg(
             F.count("*").alias("fixes"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import (
     dimensions,
+    identity_periods,
     ingest,
     network,
     ports,
@@ -86,6 +87,16 @@ def rekey_fixes_job(spark: SparkSession, root: str) -> DataFrame:
     return Conformed(spark, root).rekeyed
 
 
+def identity_periods_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Find when radio ids passed between hulls, and store every position report under the hull of its own day."""
+    target = target or store.job_folder(spark, root, "identity_periods")
+    raw = Tables(spark, root).ais_positions
+    periods = store.checkpoint(identity_periods.identity_periods(raw))
+    fixes = identity_periods.fixes_by_period(raw, periods).withColumn("dt", F.to_date("base_date_time"))
+    store.overwrite_days(fixes, f"{target}/fixes", ["vessel_imo", "base_date_time"])
+    return identity_periods.with_report_counts(periods, store.read_landed(spark, f"{target}/fixes", fixes.schema))
+
+
 def port_fences_job(spark: SparkSession, root: str) -> DataFrame:
     return Conformed(spark, root).fences
 
