@@ -16,15 +16,16 @@ has to fit in one task.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import stored
+from quayside.llm.tables import small_side, stored
 
 MIN_DOCS = 30
 TOP_TERMS = 50
@@ -36,32 +37,38 @@ MATRIX_CELLS = 8_000_000
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
-def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term per group; a row without a term for each group itself."""
 
-    def rows() -> pd.DataFrame:
-        parts = [
-            pd.DataFrame(
-                {"lang": lang, "source": source, "term": [None, *n], "n": [0, *n.values()], "docs": [0, *map(docs.get, n)]}
-            )
-            for (lang, source), (n, docs) in held.items()
-        ]
-        return pd.concat(parts, ignore_index=True)
+    def rows() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (n, docs) in held.items():
+            columns = {
+                "lang": pa.repeat(lang, len(n) + 1),
+                "source": pa.repeat(source, len(n) + 1),
+                "term": pa.array([None, *n], pa.binary()),
+                "n": pa.array([0, *n.values()], pa.int64()),
+                "docs": pa.array([0, *map(docs.__getitem__, n)], pa.int64()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
     held, size = {}, 0
     for batch in batches:
-        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-            n, docs = held.setdefault((lang, source), (Counter(), Counter()))
+        # One group after the other: its counters then stay in the processor's cache.
+        texts = defaultdict(list)
+        for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text"))):
+            texts[lang, source].append(text)
+        for group, members in texts.items():
+            n, docs = held.setdefault(group, (Counter(), Counter()))
             size -= len(n)
-            terms = text.translate(_TERM_BYTES).split()
-            n.update(terms)
-            docs.update(set(terms))
+            for text in members:
+                terms = text.translate(_TERM_BYTES).split()
+                n.update(terms)
+                docs.update(set(terms))
             size += len(n)
             if size > COUNTED_TERMS:
-                yield rows()
+                yield from rows()
                 held, size = {}, 0
-    if held:
-        yield rows()
+    yield from rows()
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -157,24 +164,27 @@ def audit_sources(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TO
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     )
     counts = stored(
-        plain.mapInPandas(_count_terms, "lang string, source string, term binary, n long, docs long")
+        plain.mapInArrow(_count_terms, "lang string, source string, term binary, n long, docs long")
+        # Tasks have counted their own terms already, so rows are not merged again before they are dealt out.
+        .repartition("lang", "source", "term")
         .groupBy("lang", "source", "term")
         .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")),
         "term-counts",
     )
-    kept = (
+    kept = stored(
         counts.where("term is not null")
         .groupBy("lang", "term")
         .agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
         .where(F.col("docs") >= min_docs)
-        .drop("docs")
+        .drop("docs"),
+        "frequent-terms",
     )
-    used = stored(counts.drop("docs").join(kept, ["lang", "term"]), "kept-terms")
+    used = stored(counts.drop("docs").join(small_side(kept), ["lang", "term"]), "kept-terms")
     groups = (
         counts.where("term is null")
         .select("lang", "source")
         .join(used.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
-        .join(used.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.countDistinct("term").alias("terms")), "lang", "left")
+        .join(kept.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("terms")), "lang", "left")
         .fillna(0, ["total", "lang_total", "terms"])
         .withColumn("sources", F.count("*").over(Window.partitionBy("lang")))
         .withColumn("blocks", F.ceil((F.col("terms") * F.col("sources") + 1) / MATRIX_CELLS))
