@@ -3,18 +3,18 @@
 Two documents are linked if the Jaccard similarity of their sets of three-word
 shingles is at least 0.9; groups are the connected components of these links.
 
-Linked documents share at least ``T`` = 90% of the larger set. So if both list
-their shingles in one fixed order, rarest first, the beginnings of these lists
-(all but T - 1 entries) share a shingle. Documents meet in a bucket for each
-such shingle; buckets with equal members are kept once. In a bucket the
-documents are indexed by shingle, and each one searches for others that occur
-in T of its inverted lists (DivideSkip): its shorter lists are merged, and only
-what they hold often enough is looked up in its longest lists by binary search.
-Documents that are already connected are not compared again, so a bucket
-returns fewer links than it has members.
-
-Buckets with more shingles than one task should hold are dealt out in blocks;
-each block is searched by the rest of the bucket.
+Linked documents differ in a bounded number d of shingles. So if the hash range
+is cut into more than d slices, their sets agree on a whole slice. Documents of
+similar size that agree on one form a circle, and a circle meets in one bucket
+if a task can hold it, otherwise in a bucket for each slice content. In a bucket
+the documents are indexed by shingle, and each one searches for others that
+occur in the required number T of its inverted lists (DivideSkip): its shorter
+lists are merged, and only what they hold often enough is looked up in its
+longest lists by binary search. Documents that are already connected are not
+compared again, so a bucket returns fewer links than it has members.
+
+A bucket of one slice that is still too large for a task is dealt out in
+blocks; each block is searched by the rest of the bucket.
 """
 
 from __future__ import annotations
@@ -33,11 +33,8 @@ from quayside.llm.words import WordHashes, gram_hashes
 
 SHINGLE = 3
 SIMILARITY = 90
-# Shingles counted at once, and how many documents of such a part make one common.
-COUNTED_SHINGLES = 2_000_000
-COMMON_IN_PART = 4
-# Common shingles whose frequency orders the lists; others come first, by hash. Any fixed order gives the same links.
-COMMON_SHINGLES = 500_000
+# Slices beyond the number needed, so that a few empty ones don't matter.
+SPARE_SLICES = 2
 # Shingles indexed in one task; bytes of sets sent on at once.
 BLOCK_SHINGLES = 4_000_000
 SENT_BYTES = 32_000_000
@@ -57,59 +54,59 @@ def _least_overlap(size: int, similarity: int) -> int:
     return -(-similarity * size // 100)
 
 
-def _common_shingles(shingle: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def count() -> pd.DataFrame:
-            found, n = np.unique(np.concatenate(held), return_counts=True)
-            common = n >= COMMON_IN_PART
-            return pd.DataFrame({"shingle": found[common].view(np.int64), "n": n[common]})
-
-        hashes, held, size = WordHashes(), [], 0
-        for batch in batches:
-            for text in batch["text"]:
-                held.append(shingle_set(text, hashes, shingle))
-                size += len(held[-1])
-                if size >= COUNTED_SHINGLES:
-                    yield count()
-                    held, size = [], 0
-        if held:
-            yield count()
-
-    return run
-
+def slice_keys(found: np.ndarray, similarity: int) -> np.ndarray:
+    """Keys of the slices of a shingle set; any two different linked sets have one in common.
 
-def _describe(common: np.ndarray, counts: np.ndarray, shingle: int, similarity: int):
-    """A Spark function from a text to the size, digest and beginning of its ordered shingle list."""
-
-    @F.pandas_udf("n long, digest binary, beginning array<long>")
+    Sizes fall into classes so that linked sets are in the same or in
+    neighbouring ones. A set is sliced for its own class and for the one below,
+    each time finely enough for the largest set of the class and the next.
+    """
+    growth = 100 / similarity
+    own = int(np.log(len(found)) / np.log(growth))
+    keys = []
+    for level in (own - 1, own):
+        differing = int(2 * growth ** (level + 2) * (100 - similarity) / (100 + similarity))
+        if not differing:
+            continue  # Sets this small are linked only if they are equal.
+        slices = differing + 1 + SPARE_SLICES
+        place = (found >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)
+        first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+        salt = np.uint64(xxhash.xxh64_intdigest(b"", seed=level + 1))
+        keys.append(np.add.reduceat(found, first) ^ salt)
+        if slices - len(first) > SPARE_SLICES:
+            empty = np.setdiff1d(np.arange(slices, dtype=np.uint64), place)
+            keys.append(empty ^ salt)
+    return np.concatenate(keys) if keys else found[:0]
+
+
+def _describe(shingle: int, similarity: int):
+    """A Spark function from a text to the size, digest and slice keys of its shingle set."""
+
+    @F.pandas_udf("n long, digest binary, slices array<long>")
     def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for texts in batches:
             rows = []
             for text in texts:
                 found = shingle_set(text, hashes, shingle)
-                if not len(found):
+                if len(found):
+                    keys = slice_keys(found, similarity).view(np.int64)
+                    rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), keys))
+                else:
                     rows.append((0, None, None))
-                    continue
-                frequency = np.zeros(len(found), np.int64)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, found), len(common) - 1)
-                    frequency = np.where(common[at] == found, counts[at], 0)
-                order = np.argsort(frequency, kind="stable")[: len(found) - _least_overlap(len(found), similarity) + 1]
-                rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), found[order].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["n", "digest", "beginning"])
+            yield pd.DataFrame(rows, columns=["n", "digest", "slices"])
 
     return describe
 
 
 def _send_sets(shingle: int):
     """Each document's shingle set for every bucket and block in which it is indexed or searches."""
-    columns = ["bucket", "block", "searches", "doc", "shingles"]
+    columns = ["bucket", "block", "searches", "number", "shingles"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, rows, size = WordHashes(), [], 0
         for batch in batches:
-            for doc, digest, buckets, text in zip(batch["doc"], batch["digest"], batch["buckets"], batch["text"]):
+            for number, digest, buckets, text in zip(batch["number"], batch["digest"], batch["buckets"], batch["text"]):
                 found = shingle_set(text, hashes, shingle).tobytes()
                 # Another text under the same id has buckets of its own.
                 if xxhash.xxh3_128_digest(found) != digest:
@@ -117,7 +114,7 @@ def _send_sets(shingle: int):
                 for bucket in buckets:
                     own = int.from_bytes(digest[:4], "big") % bucket["blocks"]
                     for block in range(own + 1):
-                        rows.append((bucket["bucket"], block, block < own, doc, found))
+                        rows.append((bucket["bucket"], block, block < own, number, found))
                         size += len(found)
                         if size > SENT_BYTES:
                             yield pd.DataFrame(rows, columns=columns)
@@ -222,27 +219,29 @@ def _search_blocks(similarity: int):
     return run
 
 
-def _buckets(classes: DataFrame) -> DataFrame:
-    """``doc, digest, buckets``: where each set meets others that share a shingle of its beginning."""
-    meeting = classes.select("doc", "digest", "n", F.explode("beginning").alias("shingle"))
-    chosen = (
-        meeting.groupBy("shingle")
-        .agg(
-            F.count("*").alias("docs"),
-            F.sum("n").alias("size"),
-            F.bit_xor(F.xxhash64("digest")).alias("x"),
-            F.bit_xor(F.xxhash64("digest", F.lit(1))).alias("y"),
-        )
-        .where("docs > 1")
-        .groupBy("docs", "size", "x", "y")
-        .agg(F.min("shingle").alias("shingle"))
-        .select("shingle", F.ceil(F.col("size") / BLOCK_SHINGLES).alias("blocks"))
+def _buckets(sets: DataFrame) -> DataFrame:
+    """``digest, buckets``: where each distinct set meets those that agree with it on a slice."""
+    # Two digests that shorten to the same number only widen a circle.
+    slices = sets.select(F.xxhash64("digest").alias("set"), "digest", "n", F.explode("slices").alias("slice"))
+    shared = (
+        slices.groupBy("slice").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last").drop("last")
+    )
+    meeting = stored(slices.join(small_side(stored(shared, "shared-slices")), "slice").distinct(), "meetings")
+    circles = smallest_reachable(meeting.select(F.col("set").alias("a"), F.col("first").alias("b")))
+    members = meeting.select("set", "digest", "n").distinct().join(circles, F.col("set") == F.col("node"), "left")
+    members = stored(members.select("digest", "n", F.coalesce("root", "set").alias("circle")), "circles")
+    small = members.groupBy("circle").agg(F.sum("n").alias("size")).where(F.col("size") <= BLOCK_SHINGLES).select("circle")
+    together = members.join(small, "circle").select(
+        "digest", F.array(F.struct(F.col("circle").alias("bucket"), F.lit(1).cast("long").alias("blocks"))).alias("buckets")
     )
-    return (
-        meeting.join(chosen, "shingle")
-        .groupBy("doc", "digest")
-        .agg(F.collect_list(F.struct(F.col("shingle").alias("bucket"), "blocks")).alias("buckets"))
+    scattered = meeting.join(members.join(small, "circle", "left_anti").select("digest"), "digest")
+    blocks = scattered.groupBy("slice").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    apart = (
+        scattered.join(blocks, "slice")
+        .groupBy("digest")
+        .agg(F.collect_list(F.struct(F.col("slice").alias("bucket"), "blocks")).alias("buckets"))
     )
+    return together.unionByName(apart)
 
 
 def similar_documents(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
@@ -255,41 +254,27 @@ def similar_documents(docs: DataFrame, shingle: int = SHINGLE, similarity: int =
     component. Rows that share a ``doc_id`` are judged by their own text.
     Repeated rows stay; extra columns are ignored.
     """
-    texts = docs.select(F.col("text").cast("binary").alias("text"))
-    common = (
-        texts.mapInPandas(_common_shingles(shingle), "shingle long, n long")
-        .groupBy("shingle")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "shingle")
-        .limit(COMMON_SHINGLES)
-        .toArrow()
-    )
-    keys = common["shingle"].to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    describe = _describe(keys[order], common["n"].to_numpy().astype(np.int64)[order], shingle, similarity)
+    describe = _describe(shingle, similarity)
     sets = stored(
         docs.select("doc_id", describe(F.col("text").cast("binary")).alias("set")).select("doc_id", "set.*"), "shingle-sets"
     )
-    classes = stored(
-        sets.where("doc_id is not null and n > 0")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("beginning").alias("beginning")),
-        "distinct-sets",
-    )
-    buckets = small_side(stored(_buckets(classes), "buckets"))
+    known = sets.where("doc_id is not null and n > 0")
+    # Sets are numbered for the search for groups: rows that share an id may hold different texts.
+    classes = known.groupBy("digest").agg(F.min("doc_id").alias("doc")).withColumn("number", F.monotonically_increasing_id())
+    classes = stored(classes, "distinct-sets")
+    buckets = small_side(stored(_buckets(known).join(classes, "digest"), "buckets"))
     links = (
         docs.select(F.col("doc_id").alias("doc"), F.col("text").cast("binary").alias("text"))
         .join(buckets, "doc")
-        .mapInPandas(_send_sets(shingle), "bucket long, block long, searches boolean, doc long, shingles binary")
+        .mapInPandas(_send_sets(shingle), "bucket long, block long, searches boolean, number long, shingles binary")
         .repartition("bucket", "block")
         .sortWithinPartitions("bucket", "block", "searches")
         .mapInPandas(_search_blocks(similarity), "a long, b long")
     )
     roots = smallest_reachable(links)
-    named = stored(
-        classes.join(roots, F.col("doc") == F.col("node"), "left").select("digest", F.coalesce("root", "doc").alias("group")),
-        "groups",
-    )
+    rooted = classes.join(roots, F.col("number") == F.col("node"), "left").select("digest", "doc", F.coalesce("root", "number").alias("root"))
+    rooted = stored(rooted, "rooted-sets")
+    named = stored(rooted.join(rooted.groupBy("root").agg(F.min("doc").alias("group")), "root").select("digest", "group"), "groups")
     return sets.join(small_side(named), "digest", "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),

@@ -30,7 +30,9 @@ def corpus():
         (i * 2, t, rng.choice(["en", "en", "de", None, ""]), rng.choice(["hot", "hot", "b", "é", None]), 1, "c", "c", "c")
         for i, t in enumerate(texts)
     ]
-    return rows + [rows[5], rows[5], (None, texts[0], "en", "only here", 1, "c", "c", "c"), (900, "", "xx", "empty", 1, "c", "c", "c")]
+    # Two rows share the id of an edited copy and hold other texts.
+    shared = [(i * 2, sentence(60), "en", "b", 1, "c", "c", "c") for i in (175, 176)]
+    return rows + shared + [rows[5], rows[5], (None, texts[0], "en", "only here", 1, "c", "c", "c"), (900, "", "xx", "empty", 1, "c", "c", "c")]
 
 
 @pytest.fixture(scope="module")
