@@ -1,20 +1,25 @@
 """Main text of web pages by two-pass classification of their text blocks.
 
-First pass: each block is judged alone, by the page area it stands in, the
-share of its text inside links, its length, and its density of stop words.
-Second pass: blocks too short or too plain to judge take the label of their
-nearest decided neighbours, so a short paragraph between two good ones stays
-and a lone caption among menus goes.
-
-Class, id and role names tell furniture too, but layouts are also named after
-what stands beside the text. So no name counts that is on or around the page's
-main article, the ``article`` or ``main`` element with the most text of its own.
+First pass: each block is judged by the share of its text inside links, its
+length and its density of stop words. Long blocks full of stop words are prose,
+blocks made of links are menus, and the rest is undecided. Second pass:
+undecided blocks take the label of their nearest decided neighbours in the same
+area of the page, so a short paragraph between two good ones stays and a lone
+caption among menus goes. On a page in a language without known stop words,
+where nothing was found to be prose, length and links decide alone.
+
+Elements and names support these rules where text can't tell: a reader's comment
+or a notice is prose too, and goes because it stands in page furniture. Layouts
+are also named after what stands beside the text. So no name counts that is on
+or around the page's main article, the ``article`` or ``main`` element with the
+most text of its own.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -29,7 +34,7 @@ from quayside.llm.quality_votes import STOP_WORDS
 
 MAX_LINK_DENSITY = 0.33
 MIN_STOP_DENSITY = 0.2
-# Characters from which a block outside any marked area can be judged by its stop words.
+# Characters from which a block can be judged by its stop words.
 MIN_JUDGED_CHARS = 70
 
 # Elements whose content is never text, that hold page furniture, and that hold the article.
@@ -128,6 +133,7 @@ def _walk(page: str, ignored: frozenset[int]) -> tuple[list[Block], list[_Story]
     blocks, now, at = [], Block(None), 0
     stories: list[_Story] = []
     open_ = [_Open()]
+    counts: Counter[str] = Counter()
 
     def say(raw: str) -> None:
         top = open_[-1]
@@ -169,15 +175,24 @@ def _walk(page: str, ignored: frozenset[int]) -> tuple[list[Block], list[_Story]
             else:
                 turn(open_[-1].area)
             continue
-        depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), 0)
         before = open_[-1].area
         if token["end"]:
-            if depth:
-                del open_[depth:]
+            # Closing the nearest such element closes all that were left open inside it.
+            while counts[tag]:
+                closed = open_.pop().tag
+                counts[closed] -= 1
+                if closed == tag:
+                    break
         else:
-            if tag in _SELF_CLOSING and depth and all(o.tag in _INLINE for o in open_[depth + 1 :]):
-                del open_[depth:]
+            if tag in _SELF_CLOSING and counts[tag]:
+                depth = len(open_) - 1
+                while open_[depth].tag in _INLINE:
+                    depth -= 1
+                if open_[depth].tag == tag:
+                    counts.subtract(o.tag for o in open_[depth:])
+                    del open_[depth:]
             open_.append(opened(tag, token["attributes"], token.start()))
+            counts[tag] += 1
         if tag not in _INLINE or open_[-1].area != before:
             turn(open_[-1].area)
     say(page[at:])
@@ -193,39 +208,48 @@ def text_blocks(page: str) -> list[Block]:
 
 
 def judge_alone(block: Block) -> bool | None:
-    """True for article text, False for furniture, None if the block doesn't say."""
+    """True for prose, False for links and for prose in page furniture, None if the block doesn't say."""
     text = block.text
-    if block.area is False:
-        return False
     if block.linked > MAX_LINK_DENSITY * len(text):
+        # An article may cite a source in a line of its own.
         return None if block.area else False
-    if block.area:
-        return True
     if len(text) < MIN_JUDGED_CHARS:
         return None
     words = text.lower().split()
-    return True if sum(w in _STOPS for w in words) >= MIN_STOP_DENSITY * len(words) else None
+    return block.area is not False if sum(w in _STOPS for w in words) >= MIN_STOP_DENSITY * len(words) else None
+
+
+def _nearest(labels: list[bool | None]) -> list[bool | None]:
+    """Each label, or that of the nearest decided neighbour; equally near ones that disagree give False."""
+    decided = [i for i, label in enumerate(labels) if label is not None]
+    out, after = [], 0
+    for i, label in enumerate(labels):
+        while after < len(decided) and decided[after] < i:
+            after += 1
+        if label is None and decided:
+            sides = decided[max(after - 1, 0) : after + 1]
+            label = min((abs(j - i), labels[j]) for j in sides)[1]
+        out.append(label)
+    return out
+
+
+def classify(blocks: list[Block]) -> list[bool]:
+    """Whether each block is part of the article."""
+    labels = [judge_alone(b) for b in blocks]
+    if True not in labels:
+        labels = [len(b.text) >= MIN_JUDGED_CHARS or None if n is None and b.area is not False else n for b, n in zip(blocks, labels)]
+    for area in (True, False, None):
+        # An undecided block without any decided one in its area is what the area says.
+        inside = [i for i, b in enumerate(blocks) if b.area is area]
+        for i, label in zip(inside, _nearest([labels[i] for i in inside])):
+            labels[i] = area if label is None else label
+    return [bool(label) for label in labels]
 
 
 def main_text(page: str | None) -> str:
     """Article text of an HTML page, one line per block; empty for a null page or one without an article."""
     blocks = text_blocks(page or "")
-    alone = [judge_alone(b) for b in blocks]
-    decided = [i for i, label in enumerate(alone) if label is not None]
-    kept, after = [], 0
-    for i, block in enumerate(blocks):
-        while after < len(decided) and decided[after] < i:
-            after += 1
-        label = alone[i]
-        if label is None:
-            left = decided[after - 1] if after else None
-            right = decided[after] if after < len(decided) else None
-            sides = [(abs(j - i), alone[j]) for j in (left, right) if j is not None]
-            # Equally near neighbours that disagree leave it out.
-            label = bool(sides) and min(sides)[1]
-        if label:
-            kept.append(block.text)
-    return "\n".join(kept)
+    return "\n".join(b.text for b, kept in zip(blocks, classify(blocks)) if kept)
 
 
 @F.pandas_udf(StringType())

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import textwrap
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 import corpus_pipeline
 from quayside.llm import benchmark_leaks, license_scan, line_spread, quality_trees, quality_votes, repeated_passages
 from quayside.llm import simhash_groups, source_mix, web_archive
-from quayside.llm.article_text import extract_articles, main_text
+from quayside.llm.article_text import extract_articles, judge_alone, main_text, text_blocks
 from quayside.llm.links import smallest_reachable
 from quayside.llm.words import split_words
 
@@ -321,6 +322,31 @@ def test_short_blocks_follow_their_nearest_neighbours():
 PAGES = "page_id long, url string, html string"
 
 
+def test_articles_without_marked_areas_are_found_in_any_language():
+    # Sentences made up for the test; Russian has no stop words here, so length and links must do.
+    russian = "Весной суда стояли на рейде, и портовые краны работали без перерыва до самого позднего вечера."
+    english = "The ships lay at anchor in the spring, and all of the cranes in the port worked until it was late."
+    for prose_ in (russian, english):
+        page = f"<body><div><a href=/>Home</a> <a href=/p>Ports</a></div><div>{prose_}</div><div>1924</div><div>{prose_} 2</div><div><a href=/x>Next</a></div></body>"
+        assert main_text(page) == f"{prose_}\n1924\n{prose_} 2"
+
+
+def test_text_decides_before_names_do():
+    prose_ = "The ships lay at anchor in the spring, and all of the cranes in the port worked until it was late."
+    labels = [judge_alone(b) for b in text_blocks(f"<main><p>{prose_}<p>Short</main><div class=comments><p>{prose_}</div><div><a>{prose_}</a></div>")]
+    assert labels == [True, None, False, False]
+
+
+def test_time_grows_with_the_length_of_unclosed_markup():
+    def seconds(n):
+        start = time.perf_counter()
+        assert main_text("<main>" + "<div><p>a<b>b</i>" * n)
+        return time.perf_counter() - start
+
+    seconds(500)
+    assert seconds(16_000) < 12 * seconds(4_000)
+
+
 def test_archives_round_trip(spark, scratch):
     same = "<p>ü</p>" * 30
     rows = [(7, "http://a/x", same), (3, None, same), (9, "u", same + "!"), (4, "u", None), (5, "u", ""), (6, "u", "short"), (8, "u", "short")]
