@@ -210,6 +210,27 @@ def test_leaks_match_a_search_of_every_window(spark):
     assert clean == {r[0] for r in rows} - {d for d, _ in found}
 
 
+def test_item_index_visits_few_items_and_finds_all_within_the_radius():
+    rng = np.random.default_rng(9)
+    index = benchmark_leaks.ItemIndex(5, [(i, rng.integers(0, 2**63, 50).astype(np.uint64)) for i in range(5000)], benchmark_leaks.RADIUS)
+    visited = 0
+    for code in index.codes[:200].tolist():
+        for bit in rng.choice(64, benchmark_leaks.RADIUS, replace=False).tolist():
+            code ^= 1 << bit
+        distance = np.bitwise_count(index.codes ^ np.uint64(code))
+        assert index.within(code).tolist() == np.flatnonzero(distance <= benchmark_leaks.RADIUS).tolist()
+        visited += len(index.visited(code))
+    assert visited < 0.05 * 200 * 5000
+
+
+def test_long_benchmarks_are_searched_in_passes(spark, monkeypatch):
+    rng = random.Random(21)
+    items = [(i, prose(rng, 30)) for i in range(20)]
+    df, benchmark = spark.createDataFrame(items, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    monkeypatch.setattr(benchmark_leaks, "PASS_BYTES", 900)
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(df, benchmark).collect()} == {(i, i) for i in range(20)}
+
+
 def test_licenses_from_notices_and_wrapped_full_texts(spark):
     full = "\n".join(s.replace(" to ", " to\n  ") + "." for i, s in license_scan.SENTENCES if i.startswith("Mit") and "Notice" not in i[:9] or i == "MitNoticeKept")
     rows = [(1, full), (2, "Some prose.\nReleased under the MIT License."), (3, None), (4, ""), (5, "Licensed under the Foo License"), (6, "ALL RIGHTS\nRESERVED")]
