@@ -222,19 +222,22 @@ def _search_blocks(similarity: int):
 def _buckets(sets: DataFrame) -> DataFrame:
     """``digest, buckets``: where each distinct set meets those that agree with it on a slice."""
     # Two digests that shorten to the same number only widen a circle.
-    slices = sets.select(F.xxhash64("digest").alias("set"), "digest", "n", F.explode("slices").alias("slice"))
+    sets = sets.withColumn("set", F.xxhash64("digest"))
+    slices = sets.select("set", F.explode("slices").alias("slice"))
     shared = (
         slices.groupBy("slice").agg(F.min("set").alias("first"), F.max("set").alias("last")).where("first < last").drop("last")
     )
-    meeting = stored(slices.join(small_side(stored(shared, "shared-slices")), "slice").distinct(), "meetings")
+    # Shuffled at any size: what slices share grows with the documents.
+    meeting = stored(slices.join(shared.hint("merge"), "slice").distinct(), "meetings")
     circles = smallest_reachable(meeting.select(F.col("set").alias("a"), F.col("first").alias("b")))
-    members = meeting.select("set", "digest", "n").distinct().join(circles, F.col("set") == F.col("node"), "left")
-    members = stored(members.select("digest", "n", F.coalesce("root", "set").alias("circle")), "circles")
+    members = sets.select("set", "digest", "n").distinct().join(meeting.select("set").distinct(), "set", "left_semi")
+    members = members.join(circles, F.col("set") == F.col("node"), "left")
+    members = stored(members.select("set", "digest", "n", F.coalesce("root", "set").alias("circle")), "circles")
     small = members.groupBy("circle").agg(F.sum("n").alias("size")).where(F.col("size") <= BLOCK_SHINGLES).select("circle")
     together = members.join(small, "circle").select(
         "digest", F.array(F.struct(F.col("circle").alias("bucket"), F.lit(1).cast("long").alias("blocks"))).alias("buckets")
     )
-    scattered = meeting.join(members.join(small, "circle", "left_anti").select("digest"), "digest")
+    scattered = meeting.join(members.join(small, "circle", "left_anti").select("set", "digest", "n"), "set")
     blocks = scattered.groupBy("slice").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     apart = (
         scattered.join(blocks, "slice")
