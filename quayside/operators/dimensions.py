@@ -206,6 +206,21 @@ def vessel_dimension(snapshots: DataFrame, existing: DataFrame | None = None) ->
     return maintained_history(registered, "imo", "vessel_name", existing).select(*VESSEL_COLUMNS, "seen_on")
 
 
+def _current_versions(rows: DataFrame, key: str, attr: str) -> DataFrame:
+    newest = rows.groupBy(key).agg(F.max_by(attr, "snapshot_date").alias(attr))
+    return newest.withColumn("is_current", F.lit(True))
+
+
+def current_vessels(snapshots: DataFrame) -> DataFrame:
+    """``imo, vessel_name, is_current`` of each vessel's current version, without building its history."""
+    return _current_versions(clean_vessel_snapshots(snapshots)[0], "imo", "vessel_name")
+
+
+def current_carriers(carriers: DataFrame) -> DataFrame:
+    """``scac, carrier_name, is_current`` of each carrier's current version, without building its history."""
+    return _current_versions(clean_carrier_snapshots(carriers)[0], "scac", "carrier_name")
+
+
 def extract_changes(extract: DataFrame, dimension: DataFrame, day) -> DataFrame:
     """What the registry extract of ``day`` changed in the vessel dimension it was merged into.
 

@@ -1,9 +1,10 @@
 """Port calls and voyage legs derived from fence-tagged position reports.
 
 Port-call detection is a sequential state machine per vessel (exit
-debounce, minimum dwell, re-entry merging). It is expressed here as two
-gaps-and-islands passes over window functions: fixes become *stays*, stays
-become *chains*, and each chain with a long enough stay is one call.
+debounce, minimum dwell, re-entry merging). It is expressed here with window
+functions: one pass reduces the fixes of each day to *segments*, segments are
+joined across days to *stays* and stays to *chains*, and each chain with a long
+enough stay is one call.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ from pyspark.sql import functions as F
 
 from quayside.functions import clean_code, haversine_nm
 from quayside.operators.sizing import broadcast_if_small as _small
+from quayside.sources.store import checkpoint
 
 
 def _seconds_between(start: F.Column, end: F.Column) -> F.Column:
     return F.timestamp_diff("SECOND", start, end)
 
 
+SECONDS_PER_DAY = 86_400
 # Widest time chunk of a vessel's track for the chunked scans below.
-DEFAULT_CHUNK_SECONDS = 86_400
+DEFAULT_CHUNK_SECONDS = SECONDS_PER_DAY
 # Rows one chunk should hold at most on average; busier tracks get narrower chunks.
 DEFAULT_CHUNK_ROWS = 1_000_000
 # Narrowest chunk: report times have minute resolution.
@@ -31,7 +34,9 @@ def _epoch_seconds(ts: F.Column) -> F.Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
-def busy_track_widths(df: DataFrame, ts: str, chunk_seconds: int, chunk_rows: int) -> DataFrame:
+def busy_track_widths(
+    df: DataFrame, ts: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS, chunk_rows: int = DEFAULT_CHUNK_ROWS
+) -> DataFrame:
     """Chunk width in seconds (``vessel_imo, _width``) of each vessel with over ``chunk_rows`` rows.
 
     A busy vessel's chunks are narrowed (down to one minute) so that they
@@ -55,136 +60,165 @@ def busy_track_widths(df: DataFrame, ts: str, chunk_seconds: int, chunk_rows: in
 
 
 def with_track_chunks(df: DataFrame, ts: str, widths: DataFrame, chunk_seconds: int) -> DataFrame:
-    """Add ``_chunk``, the time chunk of each row within its vessel's track.
+    """Add ``chunk``, the start (epoch second) of each row's time chunk within its vessel's track.
 
+    Chunks begin anew at midnight, so none reaches over two days.
     ``widths`` lists busy vessels only. Each has over ``chunk_rows`` rows, so
     there are at most (all rows / ``chunk_rows``) of them: one for every
     million rows by default. That is safe to broadcast, and no row is shuffled
     on its vessel alone.
     """
+    second = _epoch_seconds(F.col(ts))
+    width = F.coalesce(F.col("_width"), F.lit(chunk_seconds))
     return (
         df.join(F.broadcast(widths), "vessel_imo", "left")
-        .withColumn(
-            "_chunk",
-            F.floor(_epoch_seconds(F.col(ts)) / F.coalesce(F.col("_width"), F.lit(chunk_seconds))).cast("long"),
-        )
+        .withColumn("chunk", (second - F.pmod(F.pmod(second, F.lit(SECONDS_PER_DAY)), width)).cast("long"))
         .drop("_width")
     )
 
 
-def detect_stays(
+def track_segments(
     tagged: DataFrame,
     debounce: int = 2,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
     widths: DataFrame | None = None,
 ) -> DataFrame:
-    """Maximal runs of inside fixes in one fence, per vessel.
-
-    Fixes are numbered per vessel by (time, msg_id), outside fixes included.
-    A new stay starts at an inside fix whose fence differs from the previous
-    inside fix or whose number is more than ``debounce`` ahead of it.
-    Output: ``vessel_imo, stay, unlocode, arrival_ts, departure_ts`` where
-    ``stay`` is the number of the stay's first fix.
-
-    The scan is segmented: windows run per (vessel, time chunk), with chunks
-    narrowed for busy tracks (``busy_track_widths``), so no task holds a
-    whole track, however many fixes one vessel has. Per-chunk
-    summaries (fix counts, last inside fix, last stay start) are prefix-
-    scanned per vessel in a small table and joined back to carry numbering
-    and state across chunk boundaries.
+    """Fence-tagged fixes reduced to the stays within each (vessel, time chunk).
+
+    One shuffle and one sort of the fixes, in order of (time, msg_id). A segment
+    starts at an inside fix whose fence differs from that of the previous inside
+    fix, or that comes more than ``debounce`` fixes after it. It also counts the
+    outside fixes that follow. Those before a chunk's first inside fix form a
+    segment without a fence.
+
+    Segments are all that ``stays_from_segments`` needs, and a chunk's segments
+    depend on its own fixes only. They can be stored, and replaced day by day.
+    Output: ``vessel_imo, chunk, first, unlocode, arrival_ts, departure_ts,
+    fixes, after``; ``first`` is the number in the chunk of the segment's first
+    inside fix, ``after`` the number of fixes since its last one.
     """
-    key = ["vessel_imo", "_chunk"]
-    local = Window.partitionBy(*key).orderBy("base_date_time", "msg_id")
     fixes = tagged.select("vessel_imo", "base_date_time", "msg_id", "unlocode")
     if widths is None:
         widths = busy_track_widths(fixes, "base_date_time", chunk_seconds, chunk_rows)
-    numbered = with_track_chunks(fixes, "base_date_time", widths, chunk_seconds).withColumn("_ln", F.row_number().over(local))
-    inside = numbered.where(F.col("unlocode").isNotNull()).select(
-        *key, "base_date_time", "msg_id", "unlocode", "_ln",
-        F.lag("_ln").over(local).alias("_prev_ln"),
-        F.lag("unlocode").over(local).alias("_prev_fence"),
-    )
-    per_chunk = numbered.groupBy(*key).agg(
-        F.count("*").alias("_n"),
-        F.max_by(
-            F.when(F.col("unlocode").isNotNull(), F.struct(F.col("_ln").alias("ln"), F.col("unlocode").alias("fence"))),
-            F.when(F.col("unlocode").isNotNull(), F.col("_ln")),
-        ).alias("_last_in"),
-    )
-    before = Window.partitionBy("vessel_imo").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(
-        *key,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-    ).join(per_chunk, key).select(
-        *key,
-        "_off",
-        F.when(
-            F.col("_last_in").isNotNull(),
-            F.struct((F.col("_off") + F.col("_last_in.ln")).alias("n"), F.col("_last_in.fence").alias("fence")),
-        ).alias("_last_in_global"),
-    )
-    carried = offsets.select(
-        *key, "_off", F.last("_last_in_global", ignorenulls=True).over(before).alias("_carry")
+    order = Window.partitionBy("vessel_imo", "chunk").orderBy("base_date_time", "msg_id")
+    inside = F.col("unlocode").isNotNull()
+    previous = F.last(F.when(inside, F.struct("_n", "unlocode")), ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, -1)
     )
-    with_prev = inside.join(carried, key).select(
-        *key, "base_date_time", "msg_id", "unlocode",
-        (F.col("_off") + F.col("_ln")).alias("n"),
-        F.when(F.col("_prev_ln").isNotNull(), F.col("_off") + F.col("_prev_ln")).otherwise(F.col("_carry.n")).alias("_pn"),
-        F.when(F.col("_prev_ln").isNotNull(), F.col("_prev_fence")).otherwise(F.col("_carry.fence")).alias("_pf"),
+    starts = inside & (
+        F.col("_previous").isNull()
+        | (F.col("_previous.unlocode") != F.col("unlocode"))
+        | (F.col("_n") - F.col("_previous._n") > debounce)
     )
-    starts = with_prev.withColumn(
-        "_start_n",
-        F.when(
-            F.col("_pn").isNull() | (F.col("_pf") != F.col("unlocode")) | ((F.col("n") - F.col("_pn")) > debounce),
-            F.col("n"),
-        ),
+    return (
+        with_track_chunks(fixes, "base_date_time", widths, chunk_seconds)
+        .withColumn("_n", F.row_number().over(order).cast("long"))
+        .withColumn("_previous", previous)
+        .withColumn(
+            "first",
+            F.max(F.when(starts, F.col("_n"))).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        )
+        .groupBy("vessel_imo", "chunk", "first")
+        .agg(
+            F.max("unlocode").alias("unlocode"),
+            F.min(F.when(inside, F.col("base_date_time"))).alias("arrival_ts"),
+            F.max(F.when(inside, F.col("base_date_time"))).alias("departure_ts"),
+            F.count("*").alias("fixes"),
+            (F.max("_n") - F.coalesce(F.max(F.when(inside, F.col("_n"))), F.lit(0))).alias("after"),
+        )
     )
-    run = Window.partitionBy(*key).orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_stay = starts.withColumn("_local_stay", F.max("_start_n").over(run))
-    last_start = local_stay.groupBy(*key).agg(F.max("_start_n").alias("_last_start"))
-    carry_start = last_start.select(*key, F.max("_last_start").over(before).alias("_carry_start"))
-    stays = local_stay.join(carry_start, key).withColumn(
-        "stay", F.coalesce(F.col("_local_stay"), F.col("_carry_start"))
+
+
+def stays_from_segments(segments: DataFrame, debounce: int = 2) -> DataFrame:
+    """Maximal runs of inside fixes in one fence, per vessel, from ``track_segments``.
+
+    Only the first stay of a chunk can go on from an earlier chunk. Whether it
+    does is settled in a table with one row per (vessel, chunk).
+    Output: ``vessel_imo, chunk, stay, unlocode, arrival_ts, departure_ts,
+    in_port``. ``stay`` is the number of the stay's first fix on the vessel's
+    track. ``in_port`` marks a stay that a next fix could still lengthen.
+    """
+    key = ["vessel_imo", "chunk"]
+    track = Window.partitionBy("vessel_imo").orderBy("chunk")
+    before = track.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("vessel_imo")
+    chunks = (
+        segments.groupBy(*key)
+        .agg(
+            F.sum("fixes").alias("_fixes"),
+            F.min_by(F.struct("first", "unlocode"), "first").alias("_head"),
+            F.max_by(F.struct("first", "unlocode", "after"), "first").alias("_tail"),
+        )
+        .withColumn("_offset", F.coalesce(F.sum("_fixes").over(before), F.lit(0)))
+        .withColumn(
+            "_last",
+            F.when(
+                F.col("_tail").isNotNull(),
+                F.struct(
+                    (F.col("_offset") + F.col("_fixes") - F.col("_tail.after")).alias("n"),
+                    F.col("_tail.unlocode").alias("unlocode"),
+                ),
+            ),
+        )
+        .withColumn("_carried", F.last("_last", ignorenulls=True).over(before))
+        .withColumn(
+            "_goes_on",
+            F.coalesce(
+                (F.col("_carried.unlocode") == F.col("_head.unlocode"))
+                & (F.col("_offset") + F.col("_head.first") - F.col("_carried.n") <= debounce),
+                F.lit(False),
+            ),
+        )
+        .withColumn(
+            "_own_start",
+            F.when(~F.col("_goes_on") | (F.col("_tail.first") > F.col("_head.first")), F.col("_offset") + F.col("_tail.first")),
+        )
+        .withColumn("_carried_start", F.last("_own_start", ignorenulls=True).over(before))
+        .withColumn("_final", F.max("_last.n").over(whole))
+        .withColumn(
+            "_open", (F.col("_last.n") == F.col("_final")) & (F.sum("_fixes").over(whole) - F.col("_final") < debounce)
+        )
     )
-    return stays.groupBy("vessel_imo", "stay").agg(
-        F.first("unlocode").alias("unlocode"),
-        F.min("base_date_time").alias("arrival_ts"),
-        F.max("base_date_time").alias("departure_ts"),
+    return (
+        segments.where(F.col("unlocode").isNotNull())
+        .join(chunks, key)
+        .withColumn(
+            "stay",
+            F.when(F.col("_goes_on") & (F.col("first") == F.col("_head.first")), F.col("_carried_start")).otherwise(
+                F.col("_offset") + F.col("first")
+            ),
+        )
+        .groupBy("vessel_imo", "stay")
+        .agg(
+            F.min("chunk").alias("chunk"),
+            F.max("unlocode").alias("unlocode"),
+            F.min("arrival_ts").alias("arrival_ts"),
+            F.max("departure_ts").alias("departure_ts"),
+            F.bool_or(F.col("_open") & (F.col("first") == F.col("_tail.first"))).alias("in_port"),
+        )
     )
 
 
-def chain_stays(
-    stays: DataFrame,
-    min_dwell_hours: float = 1.0,
-    reentry_gap_hours: float = 12.0,
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
-    widths: DataFrame | None = None,
-) -> DataFrame:
+def chain_stays(stays: DataFrame, min_dwell_hours: float = 1.0, reentry_gap_hours: float = 12.0) -> DataFrame:
     """Merge stays into calls.
 
     Consecutive stays in the same fence whose gap is at most
     ``reentry_gap_hours`` form a chain; short stays take part. A chain with a
     stay of at least ``min_dwell_hours`` is one call, arriving with its first
-    such stay and departing with its last stay.
+    such stay and departing with its last stay. It is ``in_port`` while its
+    last stay is.
 
-    Like ``detect_stays`` the scan is segmented by (vessel, time chunk of
-    arrival): the previous stay and the last chain start are carried across
-    chunk boundaries through a small per-chunk table, so a vessel with very
-    many stays is not scanned by one task.
+    The scan is segmented by the chunk in which a stay begins: the previous stay
+    and the last chain start are carried across chunk boundaries through a small
+    per-chunk table, so a vessel with very many stays is not scanned by one task.
     """
-    key = ["vessel_imo", "_chunk"]
-    if widths is None:
-        widths = busy_track_widths(stays, "arrival_ts", chunk_seconds, chunk_rows)
-    keyed = with_track_chunks(stays, "arrival_ts", widths, chunk_seconds)
-    local = Window.partitionBy(*key).orderBy("arrival_ts", "stay")
-    last_of_chunk = keyed.groupBy(*key).agg(
-        F.max_by(F.struct("departure_ts", "unlocode"), F.struct("arrival_ts", "stay")).alias("_last")
-    )
-    previous_chunk = Window.partitionBy("vessel_imo").orderBy("_chunk")
+    key = ["vessel_imo", "chunk"]
+    local = Window.partitionBy(*key).orderBy("stay")
+    last_of_chunk = stays.groupBy(*key).agg(F.max_by(F.struct("departure_ts", "unlocode"), "stay").alias("_last"))
+    previous_chunk = Window.partitionBy("vessel_imo").orderBy("chunk")
     carry = last_of_chunk.select(*key, F.lag("_last").over(previous_chunk).alias("_carry"))
-    with_prev = keyed.select(
+    with_prev = stays.select(
         "*",
         F.lag("departure_ts").over(local).alias("_ld"),
         F.lag("unlocode").over(local).alias("_lf"),
@@ -211,15 +245,23 @@ def chain_stays(
     return (
         chained.groupBy("vessel_imo", "chain")
         .agg(
-            F.first("unlocode").alias("unlocode"),
+            F.max("unlocode").alias("unlocode"),
             F.min(F.when(long_enough, F.col("arrival_ts"))).alias("arrival_ts"),
             F.max("departure_ts").alias("departure_ts"),
+            F.bool_or("in_port").alias("in_port"),
         )
         .where(F.col("arrival_ts").isNotNull())
-        .select("vessel_imo", "unlocode", "arrival_ts", "departure_ts")
+        .select("vessel_imo", "unlocode", "arrival_ts", "departure_ts", "in_port")
     )
 
 
+def calls_from_segments(
+    segments: DataFrame, debounce: int = 2, min_dwell_hours: float = 1.0, reentry_gap_hours: float = 12.0
+) -> DataFrame:
+    """Port calls, with whether the vessel is still ``in_port``, from ``track_segments``."""
+    return chain_stays(stays_from_segments(segments, debounce), min_dwell_hours, reentry_gap_hours)
+
+
 def detect_port_calls(
     tagged: DataFrame,
     debounce: int = 2,
@@ -227,21 +269,14 @@ def detect_port_calls(
     reentry_gap_hours: float = 12.0,
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    widths: DataFrame | None = None,
 ) -> DataFrame:
     """Port calls from fence-tagged fixes (``vessel_imo, base_date_time, msg_id, unlocode``).
 
-    Both scans share the chunk widths sized on the fixes: a vessel has no
-    more stays than fixes, so a chunk of stays is never larger.
+    The fixes are read once; their segments are stored, as several steps read them.
     """
-    widths = busy_track_widths(tagged, "base_date_time", chunk_seconds, chunk_rows)
-    return chain_stays(
-        detect_stays(tagged, debounce, chunk_seconds, chunk_rows, widths),
-        min_dwell_hours,
-        reentry_gap_hours,
-        chunk_seconds,
-        chunk_rows,
-        widths,
-    )
+    segments = checkpoint(track_segments(tagged, debounce, chunk_seconds, chunk_rows, widths))
+    return calls_from_segments(segments, debounce, min_dwell_hours, reentry_gap_hours).drop("in_port")
 
 
 def fact_port_call(calls: DataFrame, fences: DataFrame) -> DataFrame:

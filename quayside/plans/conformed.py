@@ -14,8 +14,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators import dimensions, ports, positions, reports, voyages
+from quayside.operators.sizing import broadcast_if_small
 from quayside.sources import Tables, store
 
 
@@ -54,11 +56,16 @@ class Conformed:
     def tagged(self) -> DataFrame:
         return positions.assign_geofence(self.rekeyed, self.fences, self.radius_nm)
 
+    @cached_property
+    def track_widths(self) -> DataFrame:
+        # Sized on the raw reports: two columns are read, and nothing is decoded.
+        hulls = broadcast_if_small(self.identity.select("mmsi", F.col("imo").alias("vessel_imo")))
+        return voyages.busy_track_widths(self.positions.select("mmsi", "base_date_time").join(hulls, "mmsi"), "base_date_time")
+
     @cached_property
     def calls(self) -> DataFrame:
-        # Call detection reads the fixes several times, and both facts and every report read the calls.
-        fixes = store.checkpoint(self.tagged.select("vessel_imo", "base_date_time", "msg_id", "unlocode"))
-        return store.checkpoint(voyages.detect_port_calls(fixes))
+        # Both facts and every report read the calls.
+        return store.checkpoint(voyages.detect_port_calls(self.tagged, widths=self.track_widths))
 
     @cached_property
     def fact_port_call(self) -> DataFrame:
@@ -77,10 +84,17 @@ class Conformed:
     def carrier_dimension(self) -> DataFrame:
         return dimensions.carrier_dimension(self.src.carriers)
 
+    @cached_property
+    def current_vessels(self) -> DataFrame:
+        return dimensions.current_vessels(self.src.vessel_snapshots)
+
+    @cached_property
+    def current_carriers(self) -> DataFrame:
+        return dimensions.current_carriers(self.src.carriers)
+
     @cached_property
     def operators(self) -> DataFrame:
-        current = self.carrier_dimension.where("is_current").select("scac")
-        return dimensions.assign_operators(self.identity.select("imo"), current)
+        return dimensions.assign_operators(self.identity.select("imo"), self.current_carriers.select("scac"))
 
     @cached_property
     def dim_port(self) -> DataFrame:
@@ -94,7 +108,7 @@ class Conformed:
     @cached_property
     def eta_reliability(self) -> DataFrame:
         return reports.eta_reliability(
-            self.legs, self.vessel_dimension, self.operators, self.carrier_dimension
+            self.legs, self.current_vessels, self.operators, self.current_carriers
         )
 
     @cached_property
