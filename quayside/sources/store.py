@@ -107,7 +107,7 @@ def land_once(df: DataFrame, path: str, column: str = "dt") -> DataFrame:
     return spark.createDataFrame([(len(landed), skipped)], "landed bigint, skipped bigint")
 
 
-def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_landed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The days landed at ``path``; an empty table of ``schema`` if there are none."""
     if not existing_partitions(spark, path):
         return spark.createDataFrame([], schema)

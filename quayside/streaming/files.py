@@ -13,19 +13,19 @@ def _fs_path(spark: SparkSession, source: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def follow_files(
+def follow_batches(
     spark: SparkSession,
     source: str,
     schema: str,
-    out_dir: str,
-    step: Callable[[DataFrame], DataFrame],
+    checkpoint: str,
+    handle: Callable[[DataFrame, int], None],
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Apply ``step`` to every batch of new files under ``source``, then stop.
+    """Call ``handle(batch, batch_id)`` for every batch of new files under ``source``, then stop.
 
-    Each result is written to ``out_dir/updates`` in a folder named by the
-    batch id, replacing it on replay. Running again resumes from the
-    checkpoint in ``out_dir`` and only processes new files.
+    Running again resumes from ``checkpoint``. A batch that was stopped midway
+    comes again with the same rows and the same id, so ``handle`` must write
+    over what it wrote before. Batch ids count up from zero without gaps.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
@@ -36,14 +36,31 @@ def follow_files(
     else:
         # A table stored as one file: watch its folder for that file name only.
         stream = reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        step(batch).write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id:012d}")
-
     query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def follow_files(
+    spark: SparkSession,
+    source: str,
+    schema: str,
+    out_dir: str,
+    step: Callable[[DataFrame], DataFrame],
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Apply ``step`` to every batch of new files under ``source``, then stop.
+
+    Each result is written to ``out_dir/updates`` in a folder named by the
+    batch id, replacing it on replay. Running again resumes from the
+    checkpoint in ``out_dir`` and only processes new files.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        step(batch).write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id:012d}")
+
+    follow_batches(spark, source, schema, f"{out_dir}/checkpoint", write_batch, max_files_per_trigger)
