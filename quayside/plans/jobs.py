@@ -28,7 +28,8 @@ from quayside.plans.conformed import Conformed
 from quayside.plans import warehouse
 from quayside.plans.routes import Routes
 from quayside.sources import Tables, scan_positions, store, table_path
-from quayside.streaming import booking_status, thinning
+from quayside.sources.file_days import days_by_file
+from quayside.streaming import booking_status, port_calls, position_landing, thinning
 
 POSITION_COLUMNS = list(positions.POSITION_COLUMNS)
 
@@ -370,26 +371,50 @@ def check_payloads_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Landing and ingestion -----------------------------------------------------
-def land_position_slice_job(
+def missing_position_days(
+    spark: SparkSession, root: str, target: str, start: str | None = None, end: str | None = None
+) -> tuple[DataFrame, int]:
+    """Position reports of the days that ``target`` lacks, and how many days in the range it has.
+
+    Only files that hold such a day are read.
+    """
+    source = table_path(root, "ais_positions")
+    scan_positions(spark, source, start, end)  # Refuses a reversed range and missing columns before anything is read.
+    present = store.existing_partitions(spark, target)
+    days = days_by_file(spark, source, f"{target}/_files", "base_date_time").where(F.col("dt").isNotNull())
+    if start is not None:
+        days = days.where(F.col("dt") >= F.lit(start).cast("date"))
+    if end is not None:
+        days = days.where(F.col("dt") <= F.lit(end).cast("date"))
+    landed = F.col("dt").cast("string").isin(present)
+    files = [r.path for r in days.where(~landed).select("path").distinct().collect()]
+    fixes = scan_positions(spark, source, start, end, files=files)
+    fixes = fixes.where(~F.to_date("base_date_time").cast("string").isin(present))
+    return fixes, days.where(landed).select("dt").distinct().count()
+
+
+def land_position_slice_report(
     spark: SparkSession, root: str, start: str | None = None, end: str | None = None, target: str | None = None
 ) -> DataFrame:
-    """Land the monitored-port slice by day; a rerun lands no day already present."""
+    """Land the monitored-port slice by day and return the counts of landed and skipped days.
+
+    A rerun lands no day already present, and reads only files with days that are not.
+    """
     target = target or store.job_folder(spark, root, "position_slice")
-    fixes = scan_positions(spark, table_path(root, "ais_positions"), start, end)
-    boxes = ports.port_boxes(Tables(spark, root).port_index)
-    landed = positions.landing_slice(fixes, boxes)
-    store.land_once(landed, target)
-    return store.read_landed(spark, target, landed.schema)
+    fixes, skipped = missing_position_days(spark, root, target, start, end)
+    landed = store.land_days(positions.landing_slice(fixes, ports.port_boxes(Tables(spark, root).port_index)), target)
+    return spark.createDataFrame([(landed, skipped)], "landed bigint, skipped bigint")
 
 
-def land_position_slice_report(
+def land_position_slice_job(
     spark: SparkSession, root: str, start: str | None = None, end: str | None = None, target: str | None = None
 ) -> DataFrame:
-    """Like ``land_position_slice_job`` but returns landed and skipped day counts."""
+    """Like ``land_position_slice_report`` but returns all landed reports."""
     target = target or store.job_folder(spark, root, "position_slice")
-    fixes = scan_positions(spark, table_path(root, "ais_positions"), start, end)
-    boxes = ports.port_boxes(Tables(spark, root).port_index)
-    return store.land_once(positions.landing_slice(fixes, boxes), target)
+    land_position_slice_report(spark, root, start, end, target)
+    tables = Tables(spark, root)
+    empty = positions.landing_slice(tables.ais_positions, ports.port_boxes(tables.port_index)).schema
+    return store.read_landed(spark, target, empty)
 
 
 def ingest_bookings_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -458,6 +483,21 @@ def stream_booking_status_job(spark: SparkSession, root: str, target: str | None
     return booking_status.read_booking_status(spark, target)
 
 
+def stream_port_calls_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """All port calls, and the vessels still in port, from position reports read as a stream."""
+    target = target or store.job_folder(spark, root, "stream_port_calls")
+    c = Conformed(spark, root)
+    port_calls.run_port_calls(spark, table_path(root, "ais_positions"), c.identity, c.fences, target)
+    return port_calls.read_port_calls(spark, target)
+
+
+def stream_land_positions_job(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Land position reports by day from a stream; reports taken in per day, and those that came too late."""
+    target = target or store.job_folder(spark, root, "stream_land_positions")
+    position_landing.run_position_landing(spark, table_path(root, "ais_positions"), target)
+    return position_landing.landing_counts(spark, target)
+
+
 def shipment_exposure_job(spark: SparkSession, root: str) -> DataFrame:
     """Shipments that pass each chokepoint, and those left without a route when it closes."""
     r = Routes(spark, root)

@@ -54,9 +54,12 @@ def scan_positions(
         "geometry",
         "msg_id",
     ),
+    files: list[str] | None = None,
 ) -> DataFrame:
     """Position reports for an inclusive date range, projected to ``columns``.
 
+    With ``files`` only these files of the table are read.
+
     Fails on a reversed range or when a required column is absent. The date
     predicate is on the report time so it reaches the Parquet scan.
     """
@@ -66,6 +69,8 @@ def scan_positions(
     missing = [c for c in REQUIRED_POSITION_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"position table lacks required columns: {missing}")
+    if files is not None:
+        df = spark.read.schema(df.schema).parquet(*files) if files else spark.createDataFrame([], df.schema)
     day = F.to_date("base_date_time")
     if start is not None:
         df = df.where(day >= F.lit(start).cast("date"))

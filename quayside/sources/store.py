@@ -82,20 +82,15 @@ def existing_partitions(spark: SparkSession, path: str, column: str = "dt") -> l
     return sorted(n[len(prefix):] for n in list_children(spark, path) if n.startswith(prefix))
 
 
-def land_once(df: DataFrame, path: str, column: str = "dt") -> DataFrame:
-    """Add the days of ``df`` (date column ``column``) that ``path`` does not hold yet.
+def land_days(df: DataFrame, path: str, column: str = "dt") -> int:
+    """Add the days of ``df`` (date column ``column``), none of which ``path`` holds yet; returns their number.
 
-    New days are written to a side folder, grouped by day, and moved in one by
-    one when complete, so a failed run leaves no half-written day behind. A first
-    landing computes the input once; a rerun also lists its days. Returns one
-    row with ``landed`` and ``skipped`` day counts. A rerun lands nothing.
+    They are written to a side folder, grouped by day, and moved in one by one
+    when complete, so a failed run leaves no half-written day behind.
     """
     spark = df.sparkSession
-    present = set(existing_partitions(spark, path, column))
-    day = F.col(column).cast("string")
-    new = df.where(~day.isin(sorted(present))) if present else df
     incoming = f"{path}/_incoming-{uuid.uuid4().hex}"
-    new.where(F.col(column).isNotNull()).hint("rebalance", column).write.partitionBy(column).parquet(incoming)
+    df.where(F.col(column).isNotNull()).hint("rebalance", column).write.partitionBy(column).parquet(incoming)
     fs, side = _fs(spark, incoming)
     landed = existing_partitions(spark, incoming, column)
     for value in landed:
@@ -103,8 +98,21 @@ def land_once(df: DataFrame, path: str, column: str = "dt") -> DataFrame:
         if not moved:
             raise OSError(f"could not move {column}={value} to {path}")
     fs.delete(side, True)
-    skipped = df.where(day.isin(sorted(present))).select(column).distinct().count() if present else 0
-    return spark.createDataFrame([(len(landed), skipped)], "landed bigint, skipped bigint")
+    return len(landed)
+
+
+def land_once(df: DataFrame, path: str, column: str = "dt") -> DataFrame:
+    """Add the days of ``df`` (date column ``column``) that ``path`` does not hold yet.
+
+    A first landing computes the input once; a rerun also lists its days.
+    Returns one row with ``landed`` and ``skipped`` day counts. A rerun lands nothing.
+    """
+    spark = df.sparkSession
+    present = existing_partitions(spark, path, column)
+    day = F.col(column).cast("string")
+    landed = land_days(df.where(~day.isin(present)) if present else df, path, column)
+    skipped = df.where(day.isin(present)).select(column).distinct().count() if present else 0
+    return spark.createDataFrame([(landed, skipped)], "landed bigint, skipped bigint")
 
 
 def read_landed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
