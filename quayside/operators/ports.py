@@ -72,15 +72,6 @@ def port_boxes(port_index: DataFrame) -> DataFrame:
     )
 
 
-def bbox_centroids(port_index: DataFrame) -> DataFrame:
-    """Centre of each monitoring box as the midpoint of its edges."""
-    return port_boxes(port_index).select(
-        "unlocode",
-        ((F.col("lat_min") + F.col("lat_max")) / 2).alias("lat"),
-        ((F.col("lon_min") + F.col("lon_max")) / 2).alias("lon"),
-    )
-
-
 def check_centroids(port_index: DataFrame) -> DataFrame:
     """Ports whose listed coordinates fall outside their own monitoring box."""
     latest = latest_port_records(port_index).where(_box_present())
