@@ -12,13 +12,19 @@ algorithms, ``cost`` as an exact long (hundredths of an hour).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.sources.store import checkpoint
+from quayside.sources.store import checkpoint, scratch_tables
 
 CHECKPOINT_EVERY = 4
+# (origin, port) rows that a search may store at once.
+HELD_PAIRS = 1_000_000
+Keep = Callable[[DataFrame], DataFrame]
 
 
 class _Rounds:
@@ -146,42 +152,165 @@ def reached_ports(edges: DataFrame, origins: DataFrame) -> DataFrame:
     (scenario, origin, vertex) rows. Returns ``closed, origin, vertex`` without
     the origins themselves.
     """
-    rounds = _Rounds()
-    e = checkpoint(edges.select("closed", F.col("src").alias("vertex"), "dst").distinct())
-    visited = frontier = checkpoint(origins.select("closed", "origin", F.col("origin").alias("vertex")))
-    while True:
-        reached = checkpoint(
-            frontier.join(e, ["closed", "vertex"])
-            .select("closed", "origin", F.col("dst").alias("vertex"))
-            .distinct()
-            .join(visited, ["closed", "origin", "vertex"], "left_anti")
+    with scratch_tables(edges.sparkSession) as keep:
+        e = keep(edges.select("closed", F.col("src").alias("vertex"), "dst").distinct())
+        reached = keep(origins.select("closed", "origin", F.col("origin").alias("vertex")))
+        visited = [reached]
+        while True:
+            reached = keep(
+                reached.join(e, ["closed", "vertex"])
+                .select("closed", "origin", F.col("dst").alias("vertex"))
+                .distinct()
+                .join(reduce(DataFrame.unionByName, visited), ["closed", "origin", "vertex"], "left_anti")
+            )
+            if reached.isEmpty():
+                break
+            visited.append(reached)
+        return checkpoint(reduce(DataFrame.unionByName, visited).where(F.col("vertex") != F.col("origin")))
+
+
+def _cyclic_part(edges: DataFrame, keep: Keep) -> DataFrame:
+    """Edges that may lie on a cycle: ports without a way in or a way out are taken off until none is left."""
+    edges = keep(edges)
+    n = edges.count()
+    while n:
+        entered = edges.select("closed", F.col("dst").alias("src")).distinct()
+        left_again = edges.select("closed", F.col("src").alias("dst")).distinct()
+        edges = keep(
+            edges.join(entered, ["closed", "src"], "left_semi")
+            .join(left_again, ["closed", "dst"], "left_semi")
+            .select("closed", "src", "dst")
         )
-        if reached.isEmpty():
+        before, n = n, edges.count()
+        if n == before:
             break
-        visited = rounds.grown(visited.unionByName(reached))
-        frontier = reached
-    result = checkpoint(visited.where(F.col("vertex") != F.col("origin")))
-    rounds.release()
-    return result
+    return edges
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Strongly connected components of the directed graph per scenario.
+
+    ``edges``: ``closed, src, dst``. One propagation finds the least port that
+    reaches each port and the least port it reaches. Where both are the same
+    port, they lie in one component; the least port of a connected graph always
+    gives one. These are taken off with all edges whose ends differ in either
+    port, and the rest is searched again. Returns ``closed, vertex, component``
+    for every port with an edge; a component is named after its least port.
+    """
+    ends = edges.select("closed", F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    live = edges.where(F.col("src") != F.col("dst")).select("closed", "src", "dst").distinct()
+    found = []
+    with scratch_tables(edges.sparkSession) as keep:
+        while True:
+            live = _cyclic_part(live, keep)
+            if live.isEmpty():
+                break
+            onwards = F.struct("closed", F.lit(True).alias("onwards")).alias("closed")
+            back = F.struct("closed", F.lit(False).alias("onwards")).alias("closed")
+            both_ways = live.select(onwards, "src", "dst").unionByName(
+                live.select(back, F.col("dst").alias("src"), F.col("src").alias("dst"))
+            )
+            labels = keep(
+                _least_labels(keep(both_ways), keep)
+                .groupBy("closed.closed", "vertex")
+                .agg(
+                    F.max(F.when(F.col("closed.onwards"), F.col("component"))).alias("above"),
+                    F.max(F.when(~F.col("closed.onwards"), F.col("component"))).alias("below"),
+                )
+            )
+            found.append(
+                labels.where(F.col("above") == F.col("below")).select("closed", "vertex", F.col("above").alias("component"))
+            )
+            rest = labels.where(F.col("above") != F.col("below"))
+            live = (
+                live.join(rest.withColumnRenamed("vertex", "src"), ["closed", "src"])
+                .join(rest.withColumnRenamed("vertex", "dst"), ["closed", "dst", "above", "below"])
+                .select("closed", "src", "dst")
+            )
+        if not found:
+            return checkpoint(ends.withColumn("component", F.col("vertex")))
+        return checkpoint(
+            ends.join(reduce(DataFrame.unionByName, found), ["closed", "vertex"], "left").select(
+                "closed", "vertex", F.coalesce("component", "vertex").alias("component")
+            )
+        )
+
 
+def _component_reach(edges: DataFrame, origins: DataFrame, held_pairs: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What origins reach, told by strongly connected components.
 
-def reachability(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    Ports of a component reach the same ports, so only components are
+    followed. Finding them costs more than it saves where origins and ports
+    make at most ``held_pairs`` pairs; there each port stands for itself. Returns the ``members`` (``closed, vertex, component``), the
+    ``starts`` (``closed, origin, component``; origins without edges are
+    absent) and the ``reach`` of each component with an origin (``closed,
+    component, other``, itself included).
+    """
+    ports = edges.select("closed", F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    few = origins.count() * ports.select("vertex").distinct().count() <= held_pairs
+    members = checkpoint(ports.withColumn("component", F.col("vertex"))) if few else strong_components(edges)
+    of_src = members.select("closed", F.col("vertex").alias("src"), F.col("component").alias("_from"))
+    of_dst = members.select("closed", F.col("vertex").alias("dst"), F.col("component").alias("_to"))
+    links = (
+        edges.select("closed", "src", "dst")
+        .join(of_src, ["closed", "src"])
+        .join(of_dst, ["closed", "dst"])
+        .where(F.col("_from") != F.col("_to"))
+        .select("closed", F.col("_from").alias("src"), F.col("_to").alias("dst"))
+    )
+    starts = checkpoint(origins.join(members.withColumnRenamed("vertex", "origin"), ["closed", "origin"]))
+    sources = starts.select("closed", F.col("component").alias("origin")).distinct()
+    reach = reached_ports(links, sources).unionByName(sources.withColumn("vertex", F.col("origin")))
+    return members, starts, reach.select("closed", F.col("origin").alias("component"), F.col("vertex").alias("other"))
+
+
+def reachability(edges: DataFrame, origins: DataFrame, held_pairs: int = HELD_PAIRS) -> DataFrame:
     """Sorted list and number of the ports each origin reaches, per scenario.
 
     Takes the inputs of ``reached_ports``. Returns ``closed, origin,
     reachable, reachable_count``; origins reaching nothing get an empty list.
+    Beyond ``held_pairs`` pairs of ports, each list is gathered once for all
+    ports of a strongly connected component.
     """
     origins = checkpoint(origins.select("closed", "origin"))
+    members, starts, reach = _component_reach(edges, origins, held_pairs)
     lists = (
-        reached_ports(edges, origins)
-        .groupBy("closed", "origin")
-        .agg(F.array_sort(F.collect_list("vertex")).alias("reachable"))
+        reach.join(members.withColumnRenamed("component", "other"), ["closed", "other"])
+        .groupBy("closed", "component")
+        .agg(F.array_sort(F.collect_list("vertex")).alias("ports"))
+    )
+    reachable = F.coalesce(
+        F.filter("ports", lambda port: port != F.col("origin")), F.array().cast("array<string>")
+    )
+    return (
+        origins.join(starts.distinct(), ["closed", "origin"], "left")
+        .join(lists, ["closed", "component"], "left")
+        .select("origin", "closed", reachable.alias("reachable"))
+        .select("origin", "closed", F.size("reachable").cast("long").alias("reachable_count"), "reachable")
+    )
+
+
+def reach_totals(edges: DataFrame, origins: DataFrame, held_pairs: int = HELD_PAIRS) -> DataFrame:
+    """How many ports the origins of a scenario reach in all, and how many origins reach any.
+
+    Takes the inputs of ``reached_ports``. Beyond ``held_pairs`` pairs of ports,
+    counts by strongly connected component, without a row per pair. Returns
+    ``closed, total, origins``; scenarios in which no origin has an edge are absent.
+    """
+    members, starts, reach = _component_reach(edges, origins, held_pairs)
+    sizes = members.groupBy("closed", F.col("component").alias("other")).agg(F.count("*").alias("size"))
+    reached = (
+        reach.join(sizes, ["closed", "other"]).groupBy("closed", "component").agg((F.sum("size") - 1).alias("reached"))
     )
-    return origins.join(lists, ["closed", "origin"], "left").select(
-        "origin",
-        "closed",
-        F.coalesce(F.size("reachable"), F.lit(0)).cast("long").alias("reachable_count"),
-        F.coalesce(F.col("reachable"), F.array().cast("array<string>")).alias("reachable"),
+    return (
+        starts.groupBy("closed", "component")
+        .agg(F.count("*").alias("starts"))
+        .join(reached, ["closed", "component"])
+        .groupBy("closed")
+        .agg(
+            F.sum(F.col("starts") * F.col("reached")).alias("total"),
+            F.sum(F.when(F.col("reached") > 0, F.col("starts")).otherwise(0)).alias("origins"),
+        )
     )
 
 
@@ -293,73 +422,84 @@ def undirected_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
-def betweenness(edges: DataFrame) -> DataFrame:
+def _dependencies(adj: DataFrame, sources: DataFrame, keep: Keep) -> DataFrame:
+    """Share of the shortest paths from ``sources`` that pass each port: ``v, raw`` rows to be summed.
+
+    A forward breadth-first pass counts shortest paths per (source, vertex)
+    level by level; a backward pass accumulates dependencies from the deepest
+    level up. Each level is stored with ``keep``.
+    """
+    levels = [keep(sources.select(F.col("v").alias("s"), "v", F.lit(1.0).alias("sigma")))]
+    while True:
+        step = levels[-1].join(adj, F.col("v") == F.col("src")).select("s", F.col("dst").alias("v"), "sigma")
+        # A neighbour of a level lies in it, in the one before or in the next.
+        for known in levels[-2:]:
+            step = step.join(known.select("s", "v"), ["s", "v"], "left_anti")
+        level = keep(step.groupBy("s", "v").agg(F.sum("sigma").alias("sigma")))
+        if level.isEmpty():
+            break
+        levels.append(level)
+    # delta(s, v) = sigma(s, v) * sum over successors w of (1 + delta(s, w)) / sigma(s, w).
+    deltas = [keep(levels[-1].select("s", "v", F.lit(0.0).alias("delta")))]
+    for level, above in zip(levels[:1:-1], levels[-2:0:-1]):
+        shares = (
+            level.join(deltas[-1], ["s", "v"], "left")
+            .select("s", F.col("v").alias("w"), ((1.0 + F.coalesce("delta", F.lit(0.0))) / F.col("sigma")).alias("c"))
+            .join(adj, F.col("w") == F.col("src"))
+            .select("s", F.col("dst").alias("v"), "c")
+        )
+        deltas.append(
+            keep(above.join(shares, ["s", "v"]).groupBy("s", "v").agg((F.first("sigma") * F.sum("c")).alias("delta")))
+        )
+    return reduce(DataFrame.unionByName, deltas).groupBy("v").agg(F.sum("delta").alias("raw"))
+
+
+def betweenness(edges: DataFrame, held_pairs: int = 100_000_000) -> DataFrame:
     """Exact normalized betweenness on the undirected, unweighted graph (Brandes).
 
-    A forward breadth-first pass from every source at once counts shortest
-    paths per (source, vertex) level by level; a backward pass accumulates
-    dependencies from the deepest level up. Scores sum over ordered pairs and
-    are divided by (n-1)(n-2) over the n vertices that have an edge.
+    Sources are taken in batches of about ``held_pairs`` (source, port) pairs.
+    What a batch stores is removed once its part is added to the scores, so
+    storage does not grow with the square of the ports. Scores sum over ordered
+    pairs and are divided by (n-1)(n-2) over the n vertices that have an edge.
     Returns ``port, score``.
     """
     adj = checkpoint(undirected_pairs(edges.select("src", "dst")))
-    vertices = adj.select(F.col("src").alias("v")).distinct()
+    vertices = checkpoint(adj.select(F.col("src").alias("v")).distinct())
     n = vertices.count()
-    rounds = _Rounds()
-    level = checkpoint(
-        vertices.select(F.col("v").alias("s"), "v", F.lit(0).alias("d"), F.lit(1.0).alias("sigma"))
+    batches = -(-n * n // held_pairs)
+    scores = vertices.withColumn("raw", F.lit(0.0))
+    for batch in range(batches):
+        sources = vertices.where(F.pmod(F.xxhash64("v"), F.lit(batches)) == batch)
+        with scratch_tables(edges.sparkSession) as keep:
+            part = _dependencies(adj, sources, keep)
+            scores = checkpoint(scores.unionByName(part).groupBy("v").agg(F.sum("raw").alias("raw")))
+    norm = float((n - 1) * (n - 2))
+    return scores.select(F.col("v").alias("port"), (F.col("raw") / norm if n > 2 else F.lit(0.0)).alias("score"))
+
+
+def _least_labels(adj: DataFrame, keep: Keep) -> DataFrame:
+    """The least port that reaches each port along ``adj`` (``closed, src, dst``), itself included.
+
+    Every port of ``adj`` must be a ``src``. Returns ``closed, vertex, component``, stored with ``keep``.
+    """
+    labels = changed = keep(
+        adj.select("closed", F.col("src").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
     )
-    levels = [level]
-    visited = level.select("s", "v")
-    depth = 0
     while True:
-        nxt = (
-            level.join(adj, level["v"] == adj["src"])
-            .select("s", F.col("dst").alias("v"), "sigma")
-            .join(visited, ["s", "v"], "left_anti")
-            .groupBy("s", "v")
-            .agg(F.sum("sigma").alias("sigma"))
-            .withColumn("d", F.lit(depth + 1))
-        )
-        nxt = checkpoint(nxt.select("s", "v", "d", "sigma"))
-        if nxt.isEmpty():
-            break
-        depth += 1
-        levels.append(nxt)
-        visited = rounds.grown(visited.unionByName(nxt.select("s", "v")))
-        level = nxt
-    # Backward: delta(s, v) = sigma(s, v) * sum over successors w of (1 + delta(s, w)) / sigma(s, w).
-    spark = edges.sparkSession
-    below = spark.createDataFrame([], "s string, v string, delta double")
-    scores = None
-    for d in range(depth, 0, -1):
-        cur = levels[d].join(below, ["s", "v"], "left").select(
-            "s", "v", "sigma", F.coalesce(F.col("delta"), F.lit(0.0)).alias("delta")
-        )
-        contrib = (
-            cur.select("s", F.col("v").alias("w"), ((1.0 + F.col("delta")) / F.col("sigma")).alias("c"))
-            .join(adj, F.col("w") == adj["src"])
-            .select("s", F.col("dst").alias("v"), "c")
-            .join(levels[d - 1].select("s", "v", "sigma"), ["s", "v"])
-            .groupBy("s", "v")
-            .agg((F.first("sigma") * F.sum("c")).alias("delta"))
+        proposals = (
+            changed.withColumnRenamed("vertex", "src")
+            .join(adj, ["closed", "src"])
+            .groupBy("closed", F.col("dst").alias("vertex"))
+            .agg(F.min("component").alias("least"))
         )
-        part = cur.select("s", "v", "delta")
-        scores = part if scores is None else scores.unionByName(part)
-        below = checkpoint(contrib)
-    norm = (n - 1) * (n - 2)
-    if scores is None:
-        totals = vertices.select(F.col("v").alias("port"), F.lit(0.0).alias("raw"))
-    else:
-        totals = (
-            vertices.join(
-                scores.where(F.col("s") != F.col("v")).groupBy("v").agg(F.sum("delta").alias("raw")), "v", "left"
-            ).select(F.col("v").alias("port"), F.coalesce(F.col("raw"), F.lit(0.0)).alias("raw"))
+        changed = keep(
+            proposals.join(labels, ["closed", "vertex"])
+            .where(F.col("least") < F.col("component"))
+            .select("closed", "vertex", F.col("least").alias("component"))
         )
-    result = totals.select("port", (F.col("raw") / F.lit(float(norm)) if n > 2 else F.lit(0.0)).alias("score"))
-    result = checkpoint(result)
-    rounds.release()
-    return result
+        if changed.isEmpty():
+            return labels
+        labels = keep(labels.unionByName(changed).groupBy("closed", "vertex").agg(F.min("component").alias("component")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -369,30 +509,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     takes the least label among itself and its neighbours until nothing
     changes. Returns ``closed, vertex, component``.
     """
-    adj = checkpoint(undirected_pairs(edges.select("closed", "src", "dst")))
-    rounds = _Rounds()
-    labels = checkpoint(
-        adj.select("closed", F.col("src").alias("vertex")).distinct().withColumn("component", F.col("vertex"))
-    )
-    changed = labels
-    while True:
-        proposals = (
-            changed.join(adj, (changed["closed"] == adj["closed"]) & (changed["vertex"] == adj["src"]))
-            .select(changed["closed"], F.col("dst").alias("vertex"), "component")
-            .groupBy("closed", "vertex")
-            .agg(F.min("component").alias("cand"))
-        )
-        improved = checkpoint(
-            proposals.join(labels, ["closed", "vertex"])
-            .where(F.col("cand") < F.col("component"))
-            .select("closed", "vertex", F.col("cand").alias("component"))
-        )
-        if improved.isEmpty():
-            break
-        labels = rounds.grown(
-            labels.join(improved.select("closed", "vertex"), ["closed", "vertex"], "left_anti").unionByName(improved)
-        )
-        changed = improved
-    result = checkpoint(labels)
-    rounds.release()
-    return result
+    with scratch_tables(edges.sparkSession) as keep:
+        return checkpoint(_least_labels(keep(undirected_pairs(edges.select("closed", "src", "dst"))), keep))

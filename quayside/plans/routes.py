@@ -191,11 +191,10 @@ class Routes:
 
     def closure_matrix(self) -> DataFrame:
         used = self.lane_cp.select(F.col("chokepoint_key").alias("closed")).distinct()
-        reached = graph.reached_ports(self.open_edges.select("closed", "src", "dst"), self.origins)
-        sums = F.count("*").alias("total"), F.count_distinct("origin").alias("origins")
-        totals = reached.groupBy("closed").agg(*sums)
-        open_t = reached.where(F.col("closed") == OPEN).agg(*sums).select(
-            F.col("total").alias("open_reachable_total"), F.col("origins").alias("open_origins")
+        totals = store.checkpoint(graph.reach_totals(self.open_edges.select("closed", "src", "dst"), self.origins))
+        open_t = totals.where(F.col("closed") == OPEN).agg(
+            F.coalesce(F.sum("total"), F.lit(0)).alias("open_reachable_total"),
+            F.coalesce(F.sum("origins"), F.lit(0)).alias("open_origins"),
         )
         reroutes = self._reroutes(used)
         # ``open_t`` is a single row (the open network's totals).

@@ -16,6 +16,8 @@ import hashlib
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -251,3 +253,23 @@ def upsert_by_key(current: DataFrame, updates: DataFrame, key: str, update_only:
         else:
             cols.append(F.col(c))
     return merged.select(*cols)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores a table in the shared folder and reads it back.
+
+    The tables cut lineage like checkpoints, but are removed when the block ends.
+    """
+    folder = f"{shared_dir(spark)}/scratch-{uuid.uuid4().hex}"
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        fs, made = _fs(spark, folder)
+        fs.delete(made, True)

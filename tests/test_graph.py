@@ -1,7 +1,9 @@
 """Graph operators against brute force on small hand-built graphs."""
 
 import itertools
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import graph
@@ -95,6 +97,52 @@ def test_reachability_and_cut_off_origin(spark):
     assert got[("x", "C")] == (0, [])
 
 
+def ports_reached(edges, origin):
+    seen, todo = set(), [origin]
+    while todo:
+        at = todo.pop()
+        for s, d in edges:
+            if s == at and d not in seen:
+                seen.add(d)
+                todo.append(d)
+    return seen - {origin}
+
+
+# Two cycles joined one way, a port between them, a chain behind, a self-loop and a cycle whose least port comes last.
+DIRECTED = [
+    ("F", "G"), ("G", "F"), ("F", "D"), ("D", "A"), ("A", "B"), ("B", "C"), ("C", "A"), ("C", "H"), ("H", "I"),
+    ("J", "J"), ("M", "L"), ("L", "K"), ("K", "M"), ("K", "G"),
+]
+
+
+def random_edges(seed):
+    rng = random.Random(seed)
+    return [(f"p{rng.randrange(14)}", f"p{rng.randrange(14)}") for _ in range(17)]
+
+
+@pytest.mark.parametrize("drawn, held_pairs", [(DIRECTED, 0), (random_edges(1), 0), (DIRECTED, 1_000_000)])
+def test_components_lists_and_totals_match_a_search_from_every_port(spark, drawn, held_pairs):
+    scenarios = {"none": drawn, "x": drawn[::2], "y": []}
+    edges = spark.createDataFrame(
+        [(c, s, d) for c, es in scenarios.items() for s, d in es], "closed string, src string, dst string"
+    )
+    ports = sorted({p for e in drawn for p in e}) + ["alone"]
+    origins = spark.createDataFrame([(c, p) for c in scenarios for p in ports], "closed string, origin string")
+    reached = {(c, p): ports_reached(es, p) for c, es in scenarios.items() for p in ports}
+
+    strong = {(r.closed, r.vertex): r.component for r in graph.strong_components(edges).collect()}
+    assert strong == {
+        (c, p): min([p] + [q for q in reached[c, p] if p in reached[c, q]])
+        for c, es in scenarios.items() for p in {q for e in es for q in e}
+    }
+    lists = {(r.closed, r.origin): (r.reachable_count, list(r.reachable)) for r in graph.reachability(edges, origins, held_pairs).collect()}
+    assert lists == {k: (len(v), sorted(v)) for k, v in reached.items()}
+    totals = {r.closed: (r.total, r.origins) for r in graph.reach_totals(edges, origins, held_pairs).collect()}
+    for c in scenarios:
+        sizes = [len(reached[c, p]) for p in ports]
+        assert totals.get(c, (0, 0)) == (sum(sizes), sum(n > 0 for n in sizes))
+
+
 def brute_betweenness(pairs):
     nodes = sorted({v for p in pairs for v in p})
     adj = {v: set() for v in nodes}
@@ -131,10 +179,11 @@ def brute_betweenness(pairs):
     return {v: (score[v] / norm if n > 2 else 0.0) for v in nodes}
 
 
-def test_betweenness_matches_brute_force(spark):
+@pytest.mark.parametrize("held_pairs", [100_000_000, 20])
+def test_betweenness_matches_brute_force(spark, held_pairs):
     pairs = [("A", "B"), ("B", "C"), ("C", "D"), ("B", "E"), ("E", "D"), ("D", "F"), ("F", "G"), ("C", "B")]
     df = spark.createDataFrame(pairs, "src string, dst string")
-    got = {r.port: r.score for r in graph.betweenness(df).collect()}
+    got = {r.port: r.score for r in graph.betweenness(df, held_pairs).collect()}
     want = brute_betweenness(pairs)
     assert set(got) == set(want)
     for v in want:
