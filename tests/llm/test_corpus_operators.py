@@ -241,6 +241,29 @@ def test_licenses_from_notices_and_wrapped_full_texts(spark):
     assert out[6].licenses == ["all-rights-reserved"]
 
 
+def test_licenses_named_in_tags_sentences_and_titles(spark):
+    cases = [
+        ("// SPDX-License-Identifier: MIT", ["MIT"], 0),
+        ("# SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], 0),
+        ("SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"], 0),
+        ("License: ISC", ["ISC"], 0),
+        ("License: MIT or Apache-2.0", ["Apache-2.0", "MIT"], 0),
+        ("License plates at MIT.", [], 1),
+        ("Foo is released under the MIT license.", ["MIT"], 0),
+        ("Distributed under the terms of the MIT License. See below.", ["MIT"], 0),
+        ("You may use it under the GNU Lesser General Public License.", ["LGPL"], 0),
+        ("Our code is under GPLv3.", ["GPL-3.0"], 0),
+        ("        Apache License\n   Version 2.0, January 2004\n", ["Apache-2.0"], 0),
+        ("It is not released under the MIT license.", [], 1),
+        ("They study under a teacher at MIT.", [], 0),
+        ("Ask us for a license.", [], 1),
+        ("Data under CC0.", ["CC0-1.0"], 0),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: (r.licenses, r.n_unknown) for r in license_scan.scan_licenses(docs).collect()}
+    assert got == {i: (names, unknown) for i, (_, names, unknown) in enumerate(cases)}
+
+
 def test_short_items_do_not_remove_unrelated_documents(spark):
     benchmark = spark.createDataFrame([(1, "Paris"), (2, "a question of six words here")], "item_id long, text string")
     rows = [(1, "We flew to Paris in the spring."), (2, "Paris!"), (3, "In Paris: a question of six words here"), (4, None), (5, "")]
