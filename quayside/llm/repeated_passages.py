Repeated passages (op4): read and hash each text once to find shared anchors

Symptom: The job spent 874 CPU seconds per GB of text and shuffled 5.5 times its input.
Evidence: Two of the longest stages (95 and 88 task seconds over 0.51 GB) split and hashed the same texts, once to count anchors and once to join the counts back; word windows were also shuffled twice.
Fix: Window functions over one shuffle of the anchors, and one of the word windows, replace the two aggregates that were joined back.
Effect: at 0.6 GB of input CPU 1048 -> 790 s, shuffle 3.40 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.74 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 352 -> 201 MB; at 6 GB of input CPU 8453 -> 5610 s, shuffle 36.75 -> 26.07 GB, spill 7.37 -> 0.00 GB, read 36.10 -> 27.74 GB, longest task 43 -> 35 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 0.6 GB of input CPU 491 -> 507 s, shuffle 1.07 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 0.85 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 155 -> 69 MB.

@@ -14,8 +14,8 @@ and extend:
 4. Overlapping matched windows together are the maximal repeats. Their words
    are removed in every document but the first.
 
-No step forms pairs of documents: each anchor and window is reduced to its
-smallest document before it is joined back.
+No step forms pairs of documents: each row is only compared with the smallest
+and largest one of its anchor or window.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import stored
@@ -159,9 +159,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     )
 
     anchors = known.mapInPandas(_anchors_of(length), "copy long, anchor long")
-    shared = anchors.groupBy("anchor").agg(F.min("copy").alias("low"), F.max("copy").alias("high")).where("low < high")
+    # Window functions need each text hashed and each row shuffled once; joining an aggregate back would take both twice.
+    same_anchor, same_window = Window.partitionBy("anchor"), Window.partitionBy("window")
     seeds = stored(
-        anchors.join(shared.select("anchor"), "anchor")
+        anchors.withColumn("low", F.min("copy").over(same_anchor))
+        .withColumn("high", F.max("copy").over(same_anchor))
+        .where("low < high")
         .groupBy("copy")
         .agg(F.collect_set("anchor").alias("_anchors"))
         .join(firsts, "copy")
@@ -176,10 +179,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
         .mapInPandas(_windows_of(length), "first_doc long, window long"),
         "seeded-windows",
     )
-    owners = windows.groupBy("window").agg(F.min("first_doc").alias("owner"), F.max("first_doc").alias("last"))
     repeated = (
-        windows.join(owners.where("owner < last").select("window", "owner"), "window")
-        .where(F.col("owner") < F.col("first_doc"))
+        windows.withColumn("owner", F.min("first_doc").over(same_window))
+        .where("owner < first_doc")
         .groupBy("first_doc")
         .agg(F.collect_list("window").alias("_windows"))
     )

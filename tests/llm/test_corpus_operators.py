@@ -68,6 +68,22 @@ def test_a_copy_does_not_remove_other_text_under_its_id(spark):
     assert out == sorted([(1, 0, old), (2, 40, ""), (2, 0, new), (2, 40, new)])
 
 
+def test_texts_are_searched_for_anchors_once(spark, docs, monkeypatch):
+    searched, anchors_of = spark.sparkContext.accumulator(0), repeated_passages._anchors_of
+
+    def counting(length):
+        def anchors(batches):
+            for batch in batches:
+                searched.add(len(batch))
+                yield from anchors_of(length)(iter([batch]))
+
+        return anchors
+
+    monkeypatch.setattr(repeated_passages, "_anchors_of", counting)
+    repeated_passages.remove_repeated_passages(docs).collect()
+    assert searched.value == docs.where("text IS NOT NULL").count()
+
+
 @pytest.mark.parametrize("bucket_rows", [20_000, 4])
 def test_near_duplicate_groups_match_all_pairs(docs, monkeypatch, bucket_rows):
     monkeypatch.setattr(simhash_groups, "BUCKET_ROWS", bucket_rows)
